@@ -28,7 +28,8 @@ from pyspark.sql import types as T
 
 from featurelake.functions.text import python_float_text, slug
 
-_EMPTY = F.array().cast("array<string>")
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 # --------------------------------------------------------------------------
@@ -76,7 +77,7 @@ def _value_keys_native(prefix: Column, c: Column, dtype: T.DataType) -> Column:
         et = dtype.elementType
         items = F.filter(F.coalesce(c, F.array().cast(dtype)), lambda e: e.isNotNull())
         return F.transform(items, lambda e: F.concat(prefix, _render_native(e, et)))
-    return F.when(c.isNotNull(), F.array(F.concat(prefix, _render_native(c, dtype)))).otherwise(_EMPTY)
+    return F.when(c.isNotNull(), F.array(F.concat(prefix, _render_native(c, dtype)))).otherwise(_empty())
 
 
 def _object_keys_native(prefix: str | Column, c: Column, dtype: T.StructType) -> Column:
@@ -86,8 +87,8 @@ def _object_keys_native(prefix: str | Column, c: Column, dtype: T.StructType) ->
         _value_keys_native(F.concat(pre, F.lit(f.name + "_")), c[f.name], f.dataType) for f in dtype.fields
     ]
     if not parts:
-        return _EMPTY
-    return F.when(c.isNotNull(), F.concat(*parts)).otherwise(_EMPTY)
+        return _empty()
+    return F.when(c.isNotNull(), F.concat(*parts)).otherwise(_empty())
 
 
 def _rule_keys_native(r: Column, rule_type: T.StructType) -> Column:
@@ -110,8 +111,8 @@ def _rule_keys_native(r: Column, rule_type: T.StructType) -> Column:
             untyped_parts.append(_object_keys_native(f.name + "_", r[f.name], f.dataType))
         else:
             untyped_parts.append(_value_keys_native(F.lit(f.name + "_"), r[f.name], f.dataType))
-    untyped_keys = F.concat(*untyped_parts) if untyped_parts else _EMPTY
-    return F.when(r.isNull(), _EMPTY).when(typed, typed_keys).otherwise(untyped_keys)
+    untyped_keys = F.concat(*untyped_parts) if untyped_parts else _empty()
+    return F.when(r.isNull(), _empty()).when(typed, typed_keys).otherwise(untyped_keys)
 
 
 def access_keys_native(c: Column, dtype: T.DataType) -> Column:
@@ -192,8 +193,8 @@ def _value_keys_json(prefix: Column, raw: Column, var: Column) -> Column:
         lambda k: k.isNotNull(),
     )
     return (
-        F.when(var.isNull() | (kind == "VOID"), _EMPTY)
-        .when(kind == "ARRAY", F.coalesce(items, _EMPTY))
+        F.when(var.isNull() | (kind == "VOID"), _empty())
+        .when(kind == "ARRAY", F.coalesce(items, _empty()))
         .otherwise(F.array(F.concat(prefix, _render_json(raw, var))))
     )
 
@@ -210,7 +211,7 @@ def _object_keys_json(prefix: Column, raw: Column, var: Column) -> Column:
             ),
         )
     )
-    return F.coalesce(keys, _EMPTY)
+    return F.coalesce(keys, _empty())
 
 
 def _rule_keys_json(raw: Column, var: Column) -> Column:
@@ -238,9 +239,9 @@ def _rule_keys_json(raw: Column, var: Column) -> Column:
         )
     )
     return (
-        F.when(_kind(var) != "OBJECT", _EMPTY)
+        F.when(_kind(var) != "OBJECT", _empty())
         .when(typed, typed_keys)
-        .otherwise(F.coalesce(untyped_keys, _EMPTY))
+        .otherwise(F.coalesce(untyped_keys, _empty()))
     )
 
 
@@ -256,7 +257,7 @@ def parse_rule_text(text: Column) -> tuple[Column, Column, Column]:
     raw_rules = (
         F.when(kind == "ARRAY", F.from_json(text, _LIST))
         .when(kind == "OBJECT", F.array(text))
-        .otherwise(_EMPTY)
+        .otherwise(_empty())
     )
     var_rules = (
         F.when(kind == "ARRAY", F.try_variant_get(var, "$", "array<variant>"))
@@ -269,7 +270,7 @@ def access_keys_json(text: Column) -> Column:
     """Sorted distinct slugged keys of access rules stored as JSON text; [] when none."""
     raw_rules, var_rules, _ = parse_rule_text(text)
     raw = F.flatten(F.transform(raw_rules, lambda r, i: _rule_keys_json(r, F.get(var_rules, i))))
-    return F.array_sort(F.array_distinct(F.transform(F.coalesce(raw, _EMPTY), slug)))
+    return F.array_sort(F.array_distinct(F.transform(F.coalesce(raw, _empty()), slug)))
 
 
 def has_rule_list_json(text: Column) -> Column:

@@ -97,3 +97,59 @@ def website_coverage_by_category(spark: SparkSession, folder: str) -> DataFrame:
             "n_with_name",
         )
     )
+
+
+# Reference SQL (DuckDB) stating what the attribute queries return.
+
+_PY_STRIP = r"regexp_replace({x}, '^[\s\x0b]+|[\s\x0b]+$', '', 'g')"
+
+
+def _strip_sql(x: str) -> str:
+    return _PY_STRIP.format(x=x)
+
+
+_PRIMARY_CATEGORY = "CASE WHEN categories.primary IN ('None', 'none', '') THEN NULL ELSE categories.primary END"
+_ALT_JOINED = "array_to_string(list_filter(categories.alternate, lambda x: x IS NOT NULL), ', ')"
+_ALTERNATE_CATEGORY = f"CASE WHEN {_ALT_JOINED} IN ('None', 'none', '') THEN NULL ELSE {_ALT_JOINED} END"
+_WEBSITE = (
+    "CASE WHEN websites[1] IS NOT NULL AND length(websites[1]) BETWEEN 1 AND 255 "
+    f"AND lower({_strip_sql('websites[1]')}) <> 'none' THEN websites[1] END"
+)
+
+PRIMARY_NAME_SQL = "SELECT id, release, version, names.primary AS primary_name FROM place_features"
+
+TRAIL_FLAG_SQL = """
+SELECT id, release, version, class,
+       CAST(CASE WHEN class IN ('track', 'path', 'footway', 'trail', 'cycleway') THEN 1 END AS SMALLINT) AS trail
+FROM segment_features
+"""
+
+PRIMARY_CATEGORY_SQL = f"SELECT id, release, version, {_PRIMARY_CATEGORY} AS primary_category FROM place_features"
+
+ALTERNATE_CATEGORY_SQL = f"SELECT id, release, version, {_ALTERNATE_CATEGORY} AS alternate_category FROM place_features"
+
+WEBSITE_SQL = f"SELECT id, release, version, {_WEBSITE} AS website FROM place_features"
+
+ATTRIBUTE_FILL_REPORT_SQL = f"""
+SELECT release, count(*) AS n_places, count(names.primary) AS n_name,
+       count({_PRIMARY_CATEGORY}) AS n_primary_category,
+       count({_ALTERNATE_CATEGORY}) AS n_alternate_category,
+       count({_WEBSITE}) AS n_website
+FROM place_features GROUP BY release
+"""
+
+
+def _current_cte() -> str:
+    from featurelake.plans.catalog_reports import DATA_FILES_CTE
+
+    return DATA_FILES_CTE
+
+
+WEBSITE_COVERAGE_BY_CATEGORY_SQL = _current_cte() + f"""
+SELECT {_PRIMARY_CATEGORY} AS primary_category, count(*) AS n_places,
+       count({_WEBSITE}) AS n_with_website,
+       count({_WEBSITE}) / count(*) AS website_share,
+       count(CASE WHEN names.primary IS NOT NULL AND {_strip_sql('names.primary')} <> '' THEN 1 END) AS n_with_name
+FROM place_features WHERE release = (SELECT release FROM cur)
+GROUP BY 1
+"""

@@ -177,3 +177,51 @@ def extract_all_types(spark: SparkSession, folder: str, window=STUDY_WINDOW, out
         )
         counts = c if counts is None else counts.unionByName(c)
     return counts
+
+
+# Reference SQL (DuckDB) stating what the window and split queries return.
+
+
+def _cte() -> str:
+    from featurelake.plans.catalog_reports import DATA_FILES_CTE
+
+    return DATA_FILES_CTE
+
+
+_IN_WINDOW = "bbox.xmin < 9.70 AND bbox.xmax > 9.55 AND bbox.ymin < 44.47 AND bbox.ymax > 44.35"
+
+BBOX_FILTER_SQL = f"SELECT id, release, version FROM place_features WHERE {_IN_WINDOW}"
+
+DISTINCT_VALUES_SQL = "SELECT DISTINCT class FROM segment_features"
+
+WINDOW_COUNTS_BY_TYPE_SQL = _cte() + f"""
+SELECT t.type, coalesce(c.n_rows, 0) AS n_rows, coalesce(c.n_ids, 0) AS n_ids
+FROM (VALUES ('place'), ('segment'), ('building')) t(type)
+LEFT JOIN (
+    SELECT type, count(*) AS n_rows, count(DISTINCT id) AS n_ids FROM (
+        SELECT 'place' AS type, id FROM place_features WHERE release = (SELECT release FROM cur) AND {_IN_WINDOW}
+        UNION ALL
+        SELECT 'segment', id FROM segment_features WHERE release = (SELECT release FROM cur) AND {_IN_WINDOW}
+        UNION ALL
+        SELECT 'building', id FROM building_features WHERE release = (SELECT release FROM cur) AND {_IN_WINDOW}
+    ) GROUP BY type
+) c ON c.type = t.type
+"""
+
+EXTRACT_ALL_TYPES_SQL = WINDOW_COUNTS_BY_TYPE_SQL.replace(
+    "SELECT t.type, coalesce(c.n_rows, 0) AS n_rows, coalesce(c.n_ids, 0) AS n_ids",
+    "SELECT t.type, coalesce(c.n_rows, 0) AS rows_written",
+)
+
+SEGMENT_CLASS_COUNTS_IN_WINDOW_SQL = _cte() + f"""
+SELECT subtype, class, count(*) AS n_segments,
+       CAST(CASE WHEN class IN ('track', 'path', 'footway', 'trail', 'cycleway') THEN 1 END AS SMALLINT) AS trail
+FROM segment_features WHERE release = (SELECT release FROM cur) AND {_IN_WINDOW}
+GROUP BY subtype, class
+"""
+
+SPLIT_BY_VALUE_SQL = _cte() + """
+SELECT 'class_' || coalesce(class, 'None') AS layer, class, count(*) AS row_count
+FROM segment_features WHERE release = (SELECT release FROM cur)
+GROUP BY class
+"""

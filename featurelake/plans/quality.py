@@ -87,3 +87,25 @@ def release_changes(spark: SparkSession, folder: str) -> DataFrame:
     return versions.select("id", change.alias("change"), "old_version", "new_version").where(
         F.col("change").isNotNull()
     )
+
+
+# Reference SQL (DuckDB) stating what the release comparison returns.
+
+RELEASE_CHANGES_SQL = r"""
+WITH files AS (
+    SELECT regexp_extract(path, '^(.*)/release/([^/]+)/theme=([^/]+)/type=([^/]+)/([^/]*\.parquet)$', 2) AS release,
+           regexp_extract(path, '^(.*)/release/([^/]+)/theme=([^/]+)/type=([^/]+)/([^/]*\.parquet)$', 3) AS theme
+    FROM release_files
+    WHERE regexp_matches(path, '^(.*)/release/([^/]+)/theme=([^/]+)/type=([^/]+)/([^/]*\.parquet)$')
+),
+complete AS (SELECT release FROM files GROUP BY release HAVING count(DISTINCT theme) >= 5),
+cur AS (SELECT max(release) AS r FROM complete),
+prev AS (SELECT max(release) AS r FROM complete WHERE release < (SELECT r FROM cur)),
+o AS (SELECT id, max(version) AS v FROM place_features WHERE release = (SELECT r FROM prev) GROUP BY id),
+n AS (SELECT id, max(version) AS v FROM place_features WHERE release = (SELECT r FROM cur) GROUP BY id)
+SELECT coalesce(n.id, o.id) AS id,
+       CASE WHEN o.id IS NULL THEN 'added' WHEN n.id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.v AS old_version, n.v AS new_version
+FROM o FULL OUTER JOIN n ON o.id = n.id
+WHERE o.id IS NULL OR n.id IS NULL OR o.v <> n.v
+"""
