@@ -195,3 +195,123 @@ def decode_wkb(c: Column) -> Column:
     if _decode_udf is None:
         _decode_udf = F.arrow_udf(decode_wkb_arrow, SHAPE_TYPE)
     return _decode_udf(c)
+
+
+# ---------------------------------------------------------------- centroids
+
+
+def _ring_sums(xs: np.ndarray, ys: np.ndarray, ox: float, oy: float):
+    """Twice the signed area and the first moments of a ring, relative to (ox, oy)."""
+    x = xs - ox
+    y = ys - oy
+    xn = np.roll(x, -1)
+    yn = np.roll(y, -1)
+    cross = x * yn - xn * y
+    return cross.sum(), ((x + xn) * cross).sum(), ((y + yn) * cross).sum()
+
+
+def _length_sums(segments, ox: float, oy: float):
+    total = mx = my = 0.0
+    for xs, ys, closed in segments:
+        x = xs - ox
+        y = ys - oy
+        if closed:
+            x2, y2 = np.roll(x, -1), np.roll(y, -1)
+        else:
+            x, y, x2, y2 = x[:-1], y[:-1], x[1:], y[1:]
+        length = np.hypot(x2 - x, y2 - y)
+        total += length.sum()
+        mx += (length * (x + x2) / 2).sum()
+        my += (length * (y + y2) / 2).sum()
+    return total, mx, my
+
+
+def shape_centroid(tname: str, members) -> tuple[float, float] | None:
+    """Planar centroid of a decoded shape.
+
+    Points: mean.  Lines: edge midpoints weighted by edge length (first
+    vertex when the length is 0).  Polygons: area-weighted over outer rings
+    minus holes, ring orientation ignored; a zero-area polygon falls back to
+    the length-weighted centroid of its rings, then its first vertex.  Sums
+    are taken relative to the first vertex to keep full precision.
+    """
+    rings = [r for m in members for r in m]
+    if not rings or len(rings[0][0]) == 0:
+        return None
+    ox, oy = float(rings[0][0][0]), float(rings[0][1][0])
+    if tname in ("Point", "MultiPoint"):
+        xs = np.concatenate([r[0] for r in rings])
+        ys = np.concatenate([r[1] for r in rings])
+        return float(xs.mean()), float(ys.mean())
+    if tname in ("Polygon", "MultiPolygon"):
+        a = mx = my = 0.0
+        for m in members:
+            for i, (xs, ys) in enumerate(m):
+                ra, rmx, rmy = _ring_sums(xs, ys, ox, oy)
+                sign = 1.0 if i == 0 else -1.0
+                s = 1.0 if ra > 0 else (-1.0 if ra < 0 else 0.0)
+                a += sign * abs(ra)
+                mx += sign * s * rmx
+                my += sign * s * rmy
+        if a != 0:
+            return ox + mx / (3 * a), oy + my / (3 * a)
+        total, lmx, lmy = _length_sums([(xs, ys, True) for xs, ys in rings], ox, oy)
+    else:
+        total, lmx, lmy = _length_sums([(xs, ys, False) for xs, ys in rings], ox, oy)
+    if total > 0:
+        return ox + lmx / total, oy + lmy / total
+    return ox, oy
+
+
+def _centroids(values: pa.Array, lines_only: bool) -> pa.Array:
+    """Vectorised centroid of a WKB array as ``struct<x, y>``; NULL for bad or empty geometry."""
+    n = len(values)
+    xs = np.full(n, np.nan)
+    ys = np.full(n, np.nan)
+    valid = np.zeros(n, dtype=bool)
+    for i, buf in enumerate(values.to_pylist()):
+        if buf is None:
+            continue
+        try:
+            tname, members = parse_wkb(buf)
+        except ValueError:
+            continue
+        if lines_only and tname not in ("LineString", "MultiLineString"):
+            tname = "LineString"
+        c = shape_centroid(tname, members)
+        if c is not None:
+            xs[i], ys[i] = c
+            valid[i] = True
+    mask = pa.array(~valid)
+    return pa.StructArray.from_arrays(
+        [pa.array(xs, pa.float64()), pa.array(ys, pa.float64())], names=["x", "y"], mask=mask
+    )
+
+
+_centroid_udf = None
+_line_centroid_udf = None
+
+
+def wkb_centroid(c: Column) -> Column:
+    """Planar centroid (struct<x, y>) of WKB geometry, by dimension."""
+    global _centroid_udf
+    if _centroid_udf is None:
+        _centroid_udf = F.arrow_udf(centroid_arrow, POINT_TYPE)
+    return _centroid_udf(c)
+
+
+def centroid_arrow(values: pa.Array) -> pa.Array:
+    """Centroid by dimension of each WKB value."""
+    return _centroids(values, False)
+
+
+def _line_centroid_arrow(values: pa.Array) -> pa.Array:
+    return _centroids(values, True)
+
+
+def wkb_line_centroid(c: Column) -> Column:
+    """Length-weighted centroid (struct<x, y>) of WKB geometry read as lines."""
+    global _line_centroid_udf
+    if _line_centroid_udf is None:
+        _line_centroid_udf = F.arrow_udf(_line_centroid_arrow, POINT_TYPE)
+    return _line_centroid_udf(c)

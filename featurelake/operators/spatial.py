@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from featurelake.functions import geometry as G
-from featurelake.functions.wkb import decode_wkb
+from featurelake.functions.wkb import decode_wkb, wkb_centroid, wkb_line_centroid
 
 SHAPE = "shape"
 
@@ -139,22 +139,21 @@ GEOMETRY_METADATA_DECODED = {"encoding": "shape", "crs": "EPSG:4326", "srid": 43
 
 
 def add_centroid(df: DataFrame, geometry: str = "geometry", x: str = "cx", y: str = "cy") -> DataFrame:
-    """Add the planar centroid (x, y) of each feature; NULL for NULL or undecodable geometry."""
-    decoded = df.withColumn("__shape", decode_wkb(F.col(geometry)))
-    c = G.centroid(F.col("__shape"))
-    return decoded.withColumn("__centroid", c).drop("__shape").withColumn(x, F.col("__centroid.x")).withColumn(
-        y, F.col("__centroid.y")
-    ).drop("__centroid")
+    """Add the planar centroid (x, y) of each feature; NULL for NULL or undecodable geometry.
+
+    Area-weighted for polygons (holes subtracted), length-weighted for lines,
+    the mean for points; computed straight from the WKB bytes.
+    """
+    return df.withColumn("__centroid", wkb_centroid(F.col(geometry))).withColumn(
+        x, F.col("__centroid.x")
+    ).withColumn(y, F.col("__centroid.y")).drop("__centroid")
 
 
 def add_line_centroid(df: DataFrame, geometry: str = "geometry", x: str = "cx", y: str = "cy") -> DataFrame:
-    """Add the length-weighted centroid of line features."""
-    decoded = df.withColumn("__shape", decode_wkb(F.col(geometry)))
-    shape = F.col("__shape")
-    c = F.when(shape.isNotNull() & (F.size(G.vertices(shape)) > 0), G.line_centroid(shape))
-    return decoded.withColumn("__centroid", c).drop("__shape").withColumn(x, F.col("__centroid.x")).withColumn(
-        y, F.col("__centroid.y")
-    ).drop("__centroid")
+    """Add the length-weighted centroid of line features (first vertex for zero length)."""
+    return df.withColumn("__centroid", wkb_line_centroid(F.col(geometry))).withColumn(
+        x, F.col("__centroid.x")
+    ).withColumn(y, F.col("__centroid.y")).drop("__centroid")
 
 
 # ------------------------------------------------------------------- areas
