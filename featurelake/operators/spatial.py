@@ -52,11 +52,14 @@ def validate_window(bbox) -> tuple[float, float, float, float]:
 
 
 def window_predicate(bbox_col: str, window) -> Column:
-    """Strict envelope overlap; NULL envelopes fail.  Float fields widen exactly to double."""
+    """Strict envelope overlap for use in a filter; NULL envelopes fail (NULL is not true).
+
+    Float fields widen exactly to double.  The bare comparisons are what the
+    Parquet reader can push down and check against row-group statistics.
+    """
     xmin, ymin, xmax, ymax = window
     b = F.col(bbox_col)
-    cond = (b["xmin"] < F.lit(xmax)) & (b["xmax"] > F.lit(xmin)) & (b["ymin"] < F.lit(ymax)) & (b["ymax"] > F.lit(ymin))
-    return F.coalesce(cond, F.lit(False))
+    return (b["xmin"] < F.lit(xmax)) & (b["xmax"] > F.lit(xmin)) & (b["ymin"] < F.lit(ymax)) & (b["ymax"] > F.lit(ymin))
 
 
 def bbox_filter(df: DataFrame, window, bbox_col: str = "bbox", validate: bool = True) -> DataFrame:
