@@ -216,27 +216,34 @@ class GridPlan:
     """Cell size and broadcast decision for one prepared area table, from one small aggregate."""
 
     def __init__(self, prepared: DataFrame, cells_per_area: int = CELLS_PER_AREA):
-        def cells(k: int) -> Column:
-            scale = F.lit(2.0**k)
-            nx = F.floor(F.col("__a_xmax") * scale) - F.floor(F.col("__a_xmin") * scale) + 1
-            ny = F.floor(F.col("__a_ymax") * scale) - F.floor(F.col("__a_ymin") * scale) + 1
-            return nx * ny
-
-        aggs = [F.count(F.lit(1)).alias("n")]
-        for k in _CELL_EXPONENTS:
-            aggs.append(F.sum(cells(k)).alias(f"c{k}"))
-            aggs.append(F.sum(cells(k) * F.col("__a_nverts")).alias(f"v{k}"))
-        row = prepared.agg(*aggs).collect()[0]
-        self.n_areas = int(row["n"])
+        k = F.col("__k")
+        scale = F.pow(F.lit(2.0), k)
+        nx = F.floor(F.col("__a_xmax") * scale) - F.floor(F.col("__a_xmin") * scale) + 1
+        ny = F.floor(F.col("__a_ymax") * scale) - F.floor(F.col("__a_ymin") * scale) + 1
+        per_size = (
+            prepared.select(
+                F.explode(F.sequence(F.lit(_CELL_EXPONENTS[0]), F.lit(_CELL_EXPONENTS[-1]))).alias("__k"),
+                "__a_xmin", "__a_ymin", "__a_xmax", "__a_ymax", "__a_nverts",
+            )
+            .groupBy("__k")
+            .agg(
+                F.count(F.lit(1)).alias("n"),
+                F.sum(nx * ny).alias("cells"),
+                F.sum(nx * ny * F.col("__a_nverts")).alias("verts"),
+            )
+            .collect()
+        )
+        stats = {r["__k"]: r for r in per_size}
+        self.n_areas = int(stats[_CELL_EXPONENTS[0]]["n"]) if stats else 0
         budget = max(10_000, cells_per_area * self.n_areas)
         chosen = _CELL_EXPONENTS[0]
-        for k in _CELL_EXPONENTS:
-            if row[f"c{k}"] is not None and row[f"c{k}"] <= budget:
-                chosen = k
+        for e in _CELL_EXPONENTS:
+            if e in stats and stats[e]["cells"] <= budget:
+                chosen = e
         self.exponent = chosen
         self.cell_size = 2.0**-chosen
-        self.index_cells = int(row[f"c{chosen}"] or 0)
-        self.index_bytes = int(row[f"v{chosen}"] or 0) * 32 + self.index_cells * 64
+        self.index_cells = int(stats[chosen]["cells"]) if chosen in stats else 0
+        self.index_bytes = (int(stats[chosen]["verts"]) * 32 if chosen in stats else 0) + self.index_cells * 64
         self.broadcast = self.index_bytes <= BROADCAST_MAX_BYTES
 
 

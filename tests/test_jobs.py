@@ -110,3 +110,32 @@ def test_stream_complete_releases_matches_batch(spark, sf001):
 
     got = {r["release"]: r["n_themes"] for r in J.stream_complete_releases(spark, sf001).collect()}
     assert got == {r["release"]: r["n_themes"] for r in complete_releases(spark, sf001).collect()}
+
+
+def _canon(v):
+    if isinstance(v, dict):
+        return tuple(sorted((k, _canon(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)):
+        return tuple(_canon(x) for x in v)
+    if hasattr(v, "asDict"):
+        return _canon(tuple(v))
+    if isinstance(v, (bytes, bytearray)):
+        return bytes(v)
+    return v
+
+
+def test_duplicate_rows_match_brute_force(spark, odd):
+    from collections import defaultdict
+
+    from featurelake.plans import quality
+
+    got = {(r.table_name, r.release, r.id): (r.n_rows, r.n_distinct) for r in quality.duplicate_feature_rows(spark, odd).collect()}
+    expected = {}
+    for t in ["place_features", "segment_features", "building_features"]:
+        groups = defaultdict(list)
+        for r in spark.read.parquet(f"{odd}/{t}.parquet").collect():
+            groups[(r["release"], r["id"])].append(_canon(r))
+        for (rel, i), rows in groups.items():
+            if len(rows) > 1:
+                expected[(t, rel, i)] = (len(rows), len(set(rows)))
+    assert got == expected
