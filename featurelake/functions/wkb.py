@@ -193,7 +193,9 @@ def decode_wkb(c: Column) -> Column:
     """Column expression decoding WKB into the shape struct; bad input gives NULL."""
     global _decode_udf
     if _decode_udf is None:
-        _decode_udf = F.arrow_udf(decode_wkb_arrow, SHAPE_TYPE)
+        # Marked nondeterministic only so that Catalyst never copies the call into
+        # each place the shape is used (which would decode every row several times).
+        _decode_udf = F.arrow_udf(decode_wkb_arrow, SHAPE_TYPE).asNondeterministic()
     return _decode_udf(c)
 
 
@@ -296,7 +298,7 @@ def wkb_centroid(c: Column) -> Column:
     """Planar centroid (struct<x, y>) of WKB geometry, by dimension."""
     global _centroid_udf
     if _centroid_udf is None:
-        _centroid_udf = F.arrow_udf(centroid_arrow, POINT_TYPE)
+        _centroid_udf = F.arrow_udf(centroid_arrow, POINT_TYPE).asNondeterministic()
     return _centroid_udf(c)
 
 
@@ -313,5 +315,5 @@ def wkb_line_centroid(c: Column) -> Column:
     """Length-weighted centroid (struct<x, y>) of WKB geometry read as lines."""
     global _line_centroid_udf
     if _line_centroid_udf is None:
-        _line_centroid_udf = F.arrow_udf(_line_centroid_arrow, POINT_TYPE)
+        _line_centroid_udf = F.arrow_udf(_line_centroid_arrow, POINT_TYPE).asNondeterministic()
     return _line_centroid_udf(c)

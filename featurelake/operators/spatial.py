@@ -99,7 +99,8 @@ def geometry_type_label(geometry: Column, shape: Column) -> Column:
 def geometry_quality(df: DataFrame, table_name: str, geometry: str = "geometry") -> DataFrame:
     """Rows per decoded geometry type of one table (with 'null' and 'invalid')."""
     return (
-        df.select(geometry_type_label(F.col(geometry), decode_wkb(F.col(geometry))).alias("geometry_type"))
+        df.select(F.col(geometry), decode_wkb(F.col(geometry)).alias("__shape"))
+        .select(geometry_type_label(F.col(geometry), F.col("__shape")).alias("geometry_type"))
         .groupBy("geometry_type")
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(table_name).alias("table_name"), "geometry_type", "rows")
@@ -168,9 +169,10 @@ def prepare_areas(areas: DataFrame, geometry: str = "geometry", srid: str = "sri
     Rows with NULL or undecodable geometry are dropped; an srid other than
     4326 or 3857 fails the job.
     """
-    shape = G.to_degrees(decode_wkb(F.col(geometry)), F.col(srid))
     keep = [c for c in areas.columns if c != geometry]
-    prepared = areas.select(*keep, shape.alias("__a_shape")).where(
+    decoded = areas.select(*keep, decode_wkb(F.col(geometry)).alias("__a_raw"))
+    shape = G.to_degrees(F.col("__a_raw"), F.col(srid))
+    prepared = decoded.select(*keep, shape.alias("__a_shape")).where(
         F.col("__a_shape").isNotNull() & (F.size(G.vertices(F.col("__a_shape"))) > 0)
     )
     env = G.envelope(F.col("__a_shape"))
@@ -188,10 +190,11 @@ def prepare_areas(areas: DataFrame, geometry: str = "geometry", srid: str = "sri
 
 def area_envelopes(areas: DataFrame, geometry: str = "geometry", srid: str = "srid") -> DataFrame:
     """Per area: its envelope in degrees (NULL when the geometry is NULL or undecodable)."""
-    shape = G.to_degrees(decode_wkb(F.col(geometry)), F.col(srid))
-    env = G.envelope(shape)
     keep = [c for c in areas.columns if c != geometry]
-    return areas.select(*keep, *[env[k].alias(k) for k in ("xmin", "ymin", "xmax", "ymax")])
+    decoded = areas.select(*keep, decode_wkb(F.col(geometry)).alias("__raw"))
+    shaped = decoded.select(*keep, G.to_degrees(F.col("__raw"), F.col(srid)).alias("__shape"))
+    env = G.envelope(F.col("__shape"))
+    return shaped.select(*keep, *[env[k].alias(k) for k in ("xmin", "ymin", "xmax", "ymax")])
 
 
 def area_extent(areas: DataFrame, geometry: str = "geometry", srid: str = "srid") -> DataFrame:
