@@ -228,3 +228,29 @@ def stream_complete_releases(spark: SparkSession, folder: str) -> DataFrame:
     schema = release_theme_firsts(spark.read.parquet(table_path(folder, LISTING_TABLE))).schema
     state = latest_by_key(_read_log(spark, out, schema), ["release", "theme"], ["batch_id"]).drop("batch_id")
     return completed_releases(state)
+
+
+# Reference SQL (DuckDB) stating the final results of two streaming jobs.
+
+STREAM_SPLIT_BY_CLASS_SQL = """
+SELECT 'class_' || coalesce(class, 'None') AS layer, class, count(*) AS row_count
+FROM segment_features GROUP BY class
+"""
+
+STREAM_COMPLETE_RELEASES_SQL = r"""
+WITH files AS (
+    SELECT regexp_extract(path, '^(.*)/release/([^/]+)/theme=([^/]+)/type=([^/]+)/([^/]*\.parquet)$', 2) AS release,
+           regexp_extract(path, '^(.*)/release/([^/]+)/theme=([^/]+)/type=([^/]+)/([^/]*\.parquet)$', 3) AS theme,
+           modified
+    FROM release_files
+    WHERE regexp_matches(path, '^(.*)/release/([^/]+)/theme=([^/]+)/type=([^/]+)/([^/]*\.parquet)$')
+),
+firsts AS (SELECT release, theme, min(modified) AS m FROM files GROUP BY release, theme),
+ranked AS (
+    SELECT release, m, row_number() OVER (PARTITION BY release ORDER BY m) AS rn,
+           count(*) OVER (PARTITION BY release) AS n
+    FROM firsts
+)
+SELECT release, CAST(max(n) AS INTEGER) AS n_themes, max(CASE WHEN rn = 5 THEN m END) AS became_complete
+FROM ranked GROUP BY release HAVING max(n) >= 5
+"""
