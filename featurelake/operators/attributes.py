@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featurelake.functions.jsontext import get_text, get_text_list, parse_text, variant_kind
-from featurelake.functions.text import TRAIL_CLASSES, is_missing_text, placeholder_to_null, strip
+from featurelake.functions.text import TRAIL_CLASSES, placeholder_to_null, strip
 
 MAX_TEXT_LENGTH = 255
 
@@ -85,10 +85,8 @@ def website_expr(df: DataFrame, websites: str = "websites") -> Column:
     is too long is dropped rather than cut.
     """
     if _is_text(df, websites):
+        # '$[0]' yields NULL unless the parsed value is a list.
         first = get_text(parse_text(F.col(websites)), "$[0]")
-        first = F.when(
-            variant_kind(F.try_variant_get(parse_text(F.col(websites)), "$", "variant")) == "ARRAY", first
-        )
     else:
         first = F.get(F.col(websites), 0)
     ok = first.isNotNull() & F.length(first).between(1, MAX_TEXT_LENGTH) & (F.lower(strip(first)) != "none")
@@ -128,7 +126,3 @@ def usable_name_expr(df: DataFrame, names: str = "names") -> Column:
     n = primary_name_expr(df, names)
     return n.isNotNull() & (strip(n) != "")
 
-
-def missing_text(c: Column) -> Column:
-    """Re-export of the missing-text guard for callers that build their own expressions."""
-    return is_missing_text(c)

@@ -33,13 +33,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def check_feature_type(feature_type: str, known: list[str] | None = None) -> str:
+def check_feature_type(feature_type: str) -> str:
     """Return the type, or raise ValueError listing the valid types."""
-    valid = sorted(known if known is not None else FEATURE_TABLES)
-    if feature_type not in valid or feature_type not in FEATURE_TABLES:
-        raise ValueError(
-            f"unknown feature type {feature_type!r}; valid types are: {', '.join(sorted(set(valid) & set(FEATURE_TABLES)) or valid)}"
-        )
+    if feature_type not in FEATURE_TABLES:
+        raise ValueError(f"unknown feature type {feature_type!r}; valid types are: {', '.join(sorted(FEATURE_TABLES))}")
     return feature_type
 
 
