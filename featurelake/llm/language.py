@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelake.llm.quality import held_out
+from featurelake.llm.text_quality import held_out
 from featurelake.sources.tables import read_table
 
 ORDER = 4
