@@ -64,10 +64,32 @@ def groups_of(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa
 
 def roots(linked: np.ndarray) -> np.ndarray:
     """For a symmetric link matrix, the smallest index that each row is connected to."""
-    label = np.arange(len(linked))
+    n = len(linked)
+    label = np.arange(n, dtype=np.int32)
     while True:
-        near = np.minimum(label, np.where(linked, label, len(linked)).min(1, initial=len(linked)))
+        near = label.copy()
+        for start in range(0, n, 256):
+            rows = slice(start, start + 256)
+            near[rows] = np.minimum(near[rows], np.where(linked[rows], label, n).min(1))
         near = near[near]
         if (near == label).all():
             return label
         label = near
+
+
+def in_tiles(rows: DataFrame, keys: list[str], size: str, most: int, identity: str) -> DataFrame:
+    """Deal groups of rows out so that any two rows of a group meet in one task, at most about ``2 * most`` at a time.
+
+    Each group is cut into parts by the hash of ``identity``; a tile holds one part (``low`` = ``high``) or two.
+    The column ``size`` has the number of rows in the row's group.  Tiles come whole and sorted, for ``groups_of``.
+    """
+    parts = F.ceil(F.col(size) / most).cast("int")
+    return (
+        rows.withColumn("part", F.pmod(F.xxhash64(identity), parts).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .withColumn("low", F.least("part", "other"))
+        .withColumn("high", F.greatest("part", "other"))
+        .drop("other", size)
+        .repartition(*keys, "low", "high")
+        .sortWithinPartitions(*keys, "low", "high")
+    )

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelake.llm.graphs import connected_components, groups_of, roots
+from featurelake.llm.graphs import connected_components, groups_of, in_tiles, roots
 from featurelake.llm.storage import stored
 from featurelake.sources.tables import read_table
 
@@ -204,18 +204,10 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY, recal
             (F.col("text_key") == F.col("key")) & F.col("first_id").eqNullSafe(F.col("id")),
         ).select("text_key", "copies", "buckets", "text")
     )
-    parts = F.ceil(F.col("own.size") / TILE).cast("int")
-    tiles = (
-        sets.select("text_key", "copies", "shingles", F.col("buckets.bucket").alias("buckets"), F.explode("buckets").alias("own"))
-        .withColumn("part", F.pmod(F.hash("text_key"), parts))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .select(
-            F.col("own.bucket").alias("bucket"), F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
-            "part", "text_key", "copies", "buckets", "shingles",
-        )
-        .repartition("bucket", "low", "high")
-        .sortWithinPartitions("bucket", "low", "high")
+    members = sets.select("text_key", "copies", "shingles", F.col("buckets.bucket").alias("buckets"), F.explode("buckets").alias("own")).select(
+        F.col("own.bucket").alias("bucket"), F.col("own.size").alias("size"), "text_key", "copies", "buckets", "shingles"
     )
+    tiles = in_tiles(members, ["bucket"], "size", TILE, "text_key")
 
     def run(batches):
         for rows in groups_of(batches, ["bucket", "low", "high"]):
