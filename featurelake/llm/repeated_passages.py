@@ -10,7 +10,7 @@ contexts of an anchor differ, as at the borders of copied passages, their window
 array: breadth-first backward extension on its Burrows-Wheeler transform finds common prefixes by
 increasing length and stops at 100 bytes; rows not separated by then hold equal windows.
 
-A null text counts as empty.  Rows of one doc_id with the same text count as one document.  Texts of fewer than 100
+A null text counts as empty.  Rows without a doc_id stay whole.  Rows of one doc_id with the same text count as one document.  Texts of fewer than 100
 bytes stay whole.
 """
 
@@ -27,9 +27,9 @@ from featurelake.llm.graphs import groups_of
 from featurelake.llm.storage import stored
 from featurelake.sources.tables import read_table
 
-LENGTH, ANCHOR = 100, 16
+LENGTH, ANCHOR = 100, 32
 # Windows hashed at once, and those of a differing context that are compared under one key.
-SEGMENT, NEIGHBOURS = 1 << 18, 16
+SEGMENT, NEIGHBOURS = 1 << 18, 32
 # Bytes of one suffix array, about, and anchors of one map-side collapse.
 BLOCK, COLLAPSE = 1 << 20, 500_000
 
@@ -236,6 +236,11 @@ def covered_windows(pieces: list[pa.Table]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), pa.array(start, pa.int32()), pa.array(np.ones(len(doc)), pa.int32())], names=["doc_id", "start", "windows"])
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """doc_id and text of the rows with an id.  Both joins with texts use this, so Spark shuffles the texts once for both."""
+    return docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
+
+
 def compare_contexts(docs: DataFrame, contexts: DataFrame) -> DataFrame:
     """Covered windows of the open contexts (anchor, doc_id, start, windows, place)."""
     wanted = contexts.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("anchor", "start", "windows", "place")).alias("wanted"))
@@ -258,7 +263,7 @@ def compare_contexts(docs: DataFrame, contexts: DataFrame) -> DataFrame:
             types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=[c.split()[0] for c in PIECE.split(", ")])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, F.col("doc_id") == F.col("id")).select("doc_id", "text", "wanted")
+    texts = keyed_texts(docs).join(wanted, F.col("doc_id") == F.col("id")).select("doc_id", "text", "wanted")
     pieces = texts.mapInArrow(cut, PIECE).repartition("key").sortWithinPartitions("key")
 
     def run(batches):
@@ -318,7 +323,13 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
             )
 
     spans = repeated_spans(docs).withColumnRenamed("doc_id", "id")
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(spans, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "runs")
+    without_id = docs.where(F.col("doc_id").isNull()).select(F.lit(None).cast("long").alias("doc_id"), "text")
+    rows = (
+        keyed_texts(docs)
+        .join(spans, F.col("doc_id") == F.col("id"), "left")
+        .select("doc_id", "text", "runs")
+        .unionByName(without_id, allowMissingColumns=True)
+    )
     return rows.mapInArrow(run, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
 
 
