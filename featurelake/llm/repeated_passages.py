@@ -211,10 +211,17 @@ def equal_runs(text: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.n
 PIECE = "key long, doc_id long, start int, windows int, bytes binary"
 
 
-def covered_windows(pieces: list[pa.Table]) -> pa.RecordBatch:
-    """Windows of the pieces that equal an earlier one, as (doc_id, start, windows)."""
-    rows = pa.concat_tables(pieces)
-    texts = [np.frombuffer(b, np.uint8) for b in rows.column("bytes").to_pylist()]
+def covered_windows(pieces: list[pa.Table]) -> list[pa.RecordBatch]:
+    """Windows of the pieces that equal an earlier one, as (doc_id, start, windows).
+
+    Equal pieces enter the suffix array once, as the earliest; the later ones are covered whole.
+    """
+    rows = pa.concat_tables(pieces).sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    place, contents, first = list(zip(rows.column("doc_id").to_pylist(), rows.column("start").to_pylist(), strict=True)), rows.column("bytes").to_pylist(), {}
+    copies = [i for i, b in enumerate(contents) if place[first.setdefault(b, i)] != place[i]]
+    whole = rows.take(copies).select(["doc_id", "start", "windows"]).combine_chunks()
+    rows = rows.take(list(first.values()))
+    texts = [np.frombuffer(b, np.uint8) for b in first]
     lengths = np.array([len(t) + 1 for t in texts])
     begins = np.concatenate([[0], lengths.cumsum()[:-1]])
     text = np.zeros(lengths.sum(), np.int16)
@@ -233,7 +240,8 @@ def covered_windows(pieces: list[pa.Table]) -> pa.RecordBatch:
     leader = np.maximum.accumulate(np.where(first, np.arange(len(run)), 0))
     later = (doc != doc[leader]) | (start != start[leader])
     doc, start = doc[later], start[later]
-    return pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), pa.array(start, pa.int32()), pa.array(np.ones(len(doc)), pa.int32())], names=["doc_id", "start", "windows"])
+    single = pa.table([pa.array(doc, pa.int64()), pa.array(start, pa.int32()), pa.array(np.ones(len(doc), np.int32))], names=["doc_id", "start", "windows"])
+    return pa.concat_tables([whole, single]).combine_chunks().to_batches()
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -273,10 +281,10 @@ def compare_contexts(docs: DataFrame, contexts: DataFrame) -> DataFrame:
                 held.append(group)
                 size += group.num_rows * (LENGTH + NEIGHBOURS)
             if size > BLOCK:
-                yield covered_windows(held)
+                yield from covered_windows(held)
                 held, size = [], 0
         if held:
-            yield covered_windows(held)
+            yield from covered_windows(held)
 
     return pieces.mapInArrow(run, "doc_id long, start int, windows int")
 
