@@ -4,8 +4,8 @@ Key sets are computed per row with built-in expressions
 (:mod:`featurelake.functions.access`).  The vocabulary is a distinct over the
 exploded keys, which shuffles only distinct keys after a map-side partial
 aggregation.  Flag columns need the vocabulary before the plan exists, so
-:func:`add_access_flags` runs one small action, checks its size, then adds
-every flag in a single projection.  When the vocabulary is too large for
+:func:`add_access_flags` runs one small action, then adds every flag in a
+single projection.  When the vocabulary is too large for
 columns, :func:`access_key_maps` (one sparse map per row) is the form to use.
 """
 
@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from featurelake.functions.access import access_keys, has_rule_list_json
 
 ACCESS_COLUMN = "access_restrictions"
-# Largest vocabulary turned into flag columns.
-MAX_FLAG_COLUMNS = 2000
 
 
 def add_access_keys(df: DataFrame, column: str = ACCESS_COLUMN, name: str = "access_keys") -> DataFrame:
@@ -70,32 +68,27 @@ def add_access_flags(
     df: DataFrame,
     column: str = ACCESS_COLUMN,
     vocabulary: list[str] | None = None,
-    max_columns: int = MAX_FLAG_COLUMNS,
 ) -> DataFrame:
     """Add one smallint 0/1 column per access key, named by slug in ascending order.
 
     Without an explicit vocabulary, the keys of the whole table are collected
-    first (bounded by ``max_columns``; beyond it a ValueError points to
-    :func:`access_key_maps`).  A NULL or empty rule list gives 0 everywhere,
-    never NULL.  Two raw keys with the same slug share one column.
+    first; they are the names of the result's own columns.  A NULL or empty
+    rule list gives 0 everywhere, never NULL.  Two raw keys with the same slug
+    share one column.  Flags replace columns of their name, such as those of an
+    earlier run, but never the rules: a key of that name gets the suffix ``_flag``.
     """
     if vocabulary is None:
-        rows = access_vocabulary(df, column).limit(max_columns + 1).collect()
-        if len(rows) > max_columns:
-            raise ValueError(
-                f"more than {max_columns} distinct access keys; use access_key_maps for a sparse form"
-            )
-        vocabulary = [r["access_key"] for r in rows]
+        vocabulary = [r["access_key"] for r in access_vocabulary(df, column).collect()]
     vocabulary = sorted(set(vocabulary))
     if not vocabulary:
         return df
     keys = access_keys(df.schema, column)
     keyed = df.withColumn("__access_keys", keys)
-    existing = [c for c in df.columns if c not in vocabulary]
+    existing = [c for c in df.columns if c == column or c not in vocabulary]
     return keyed.select(
         *existing,
         *[
-            F.coalesce(F.array_contains(F.col("__access_keys"), F.lit(k)), F.lit(False)).cast("smallint").alias(k)
+            F.coalesce(F.array_contains(F.col("__access_keys"), F.lit(k)), F.lit(False)).cast("smallint").alias(f"{k}_flag" if k == column else k)
             for k in vocabulary
         ],
     )

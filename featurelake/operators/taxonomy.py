@@ -2,10 +2,8 @@
 
 The taxonomy is a small dimension (one row per category code).  Its level
 columns are laid out once as ``category_01..NN``; the lookup is a left
-equi-join from features to that dimension.  The dimension is broadcast only
-after its row count has been checked, so a feature table of any size joins
-without shuffling; a taxonomy beyond the limit falls back to a shuffle join
-(AQE splits a hot category such as a very common code).
+equi-join from features to that dimension.  Spark broadcasts the dimension when
+its size allows, and otherwise shuffles and splits hot categories.
 """
 
 from __future__ import annotations
@@ -16,9 +14,6 @@ from pyspark.sql import functions as F
 from featurelake.functions.text import is_missing_text
 from featurelake.sources.taxonomy import taxonomy_depth, unique_codes
 
-# Largest taxonomy (distinct codes) that is broadcast to every task.
-BROADCAST_MAX_CODES = 2_000_000
-
 
 def level_name(prefix: str, level: int) -> str:
     return f"{prefix}_{level:02d}"
@@ -78,21 +73,19 @@ def taxonomy_join(
     """Add ``<prefix>_code`` and ``<prefix>_01..NN``: the matched code and its ancestry.
 
     By default the key is ``categories.primary`` and the prefix
-    ``primary_category``; given a column, the key is that column and the
-    prefix its slug.  A missing key or one equal to no code (exact,
+    ``primary_category``; a caller that names another column names the prefix too.  A missing key or one equal to no code (exact,
     case-sensitive, untrimmed) gives NULL code and levels; rows are never
     dropped or repeated, because the dimension has one row per code.
     """
     if prefix is None:
-        prefix = "primary_category" if category_column is None else _slug_text(category_column)
-    stats = parsed.agg(F.max("list_length").alias("d"), F.count_distinct("code").alias("n")).collect()[0]
-    depth = int(stats["d"] or 0) if depth is None else depth
+        if category_column is not None:
+            raise ValueError("a category column needs a prefix for the new columns")
+        prefix = "primary_category"
+    depth = taxonomy_depth(parsed) if depth is None else depth
     codes = unique_codes(parsed).select(
         F.col("code").alias("__tx_code"),
         *[F.get(F.col("path"), k).alias(f"__tx_{k + 1:02d}") for k in range(depth)],
     )
-    if stats["n"] <= BROADCAST_MAX_CODES:
-        codes = F.broadcast(codes)
     keyed = df.withColumn("__tx_key", lookup_key(df, category_column))
     out_cols = [level_name(prefix, k + 1) for k in range(depth)]
     replaced = {f"{prefix}_code", *out_cols}
@@ -102,9 +95,3 @@ def taxonomy_join(
         F.col("__tx_code").alias(f"{prefix}_code"),
         *[F.col(f"__tx_{k + 1:02d}").alias(level_name(prefix, k + 1)) for k in range(depth)],
     )
-
-
-def _slug_text(value: str) -> str:
-    value = value.lower().replace(".", "_").replace(" ", "_")
-    return "".join(ch for ch in value if ch.isalnum() or ch == "_")
-

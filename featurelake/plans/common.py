@@ -18,19 +18,14 @@ from featurelake.sources.taxonomy import parse_taxonomy
 # Default bounding window of the window jobs: (xmin, ymin, xmax, ymax) in degrees.
 STUDY_WINDOW = (9.55, 44.35, 9.70, 44.47)
 
-_release_cache: dict[tuple[str, str], str] = {}
-
 
 def catalog_files(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.catalog_scan(read_table(spark, folder, LISTING_TABLE))
 
 
 def current_release(spark: SparkSession, folder: str) -> str:
-    """The current release of the folder's catalog, resolved once per application."""
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _release_cache:
-        _release_cache[key] = catalog.current_release(catalog_files(spark, folder))
-    return _release_cache[key]
+    """The current release of the folder's catalog, as it is now."""
+    return catalog.current_release(catalog_files(spark, folder))
 
 
 def current_features(spark: SparkSession, folder: str, feature_type: str) -> DataFrame:

@@ -40,12 +40,13 @@ def _has_map(dtype: T.DataType) -> bool:
 def duplicate_rows(df: DataFrame, table_name: str, keys=("release", "id")) -> DataFrame:
     """Keys occurring in more than one row, with the number of rows and of distinct rows.
 
-    Rows are compared on every column (NULLs equal, maps by content).  Exact
-    copies collapse in the first, map-side-combined aggregation, so the
-    second shuffle only moves distinct rows of each key.
+    Keys are counted first, which reads and shuffles nothing else.  Only the rows
+    of repeated keys are compared on every column (NULLs equal, maps by content).
     """
+    repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows")).where(F.col("__rows") > 1).select(*keys)
     canon = [_canonical(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in df.schema.fields]
-    per_row = df.select(*canon).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    suspects = df.join(repeated, list(keys), "left_semi")
+    per_row = suspects.select(*canon).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
     return (
         per_row.groupBy(*keys)
         .agg(F.sum("__n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))

@@ -68,6 +68,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
 def publish(spark: SparkSession, staged: str, target: str) -> None:
     """Move a fully written staging folder to its final name with one rename."""
     fs, src = _fs(spark, staged)

@@ -26,30 +26,28 @@ from featurelake.operators.spatial import validate_window, window_predicate
 from featurelake.operators.taxonomy import taxonomy_join
 from featurelake.plans.common import STUDY_WINDOW, current_release, parsed_taxonomy
 from featurelake.sources import catalog
-from featurelake.sources.sinks import layer_name, new_output_dir, path_exists, write_published
+from featurelake.sources.sinks import layer_name, is_folder, new_output_dir, path_exists, write_published
 from featurelake.sources.tables import LISTING_TABLE, PLACE_EXPORTS_TABLE, table_path
 
-# Files handed to one micro-batch; bounds the work of each batch.
-MAX_FILES_PER_TRIGGER = 16
-
-
 # ------------------------------------------------------------------ helpers
 
 
-def stream_table(spark: SparkSession, folder: str, table: str, max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """A table of the folder read as a file stream (schema taken from the stored table)."""
-    schema = spark.read.parquet(table_path(folder, table)).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
-    )
+def stream_table(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
+    """A table of the folder read as a file stream (schema taken from the stored table).
+
+    The table is a folder of part files, or a single file beside the others.
+    """
+    path = table_path(folder, table)
+    schema = spark.read.parquet(path).schema
+    if is_folder(spark, path):
+        return stream_files(spark, path, schema, max_files)
+    return stream_files(spark, folder, schema, max_files, f"{table}.parquet")
 
 
-def stream_files(spark: SparkSession, source: str, schema, max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """Every Parquet file arriving in a folder, as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)
+def stream_files(spark: SparkSession, source: str, schema, max_files: int | None = None, names: str | None = None) -> DataFrame:
+    """Every Parquet file arriving in a folder, as a stream; ``max_files`` bounds the files of one micro-batch."""
+    options = {"maxFilesPerTrigger": max_files, "pathGlobFilter": names}
+    return spark.readStream.schema(schema).options(**{k: v for k, v in options.items() if v is not None}).parquet(source)
 
 
 def _run(writer, trigger: dict | None) -> None:

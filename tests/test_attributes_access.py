@@ -19,53 +19,6 @@ def missing(v) -> bool:
     return v is None or py_strip(v) in ("", "None") or py_strip(v).lower() == "null"
 
 
-def slug(v: str) -> str:
-    v = v.lower().replace(".", "_").replace(" ", "_")
-    return "".join(ch for ch in v if ch.isalnum() or ch == "_")
-
-
-def rule_keys(rules) -> list[str]:
-    out = set()
-    for d in rules:
-        if not isinstance(d, dict):
-            continue
-        t = d.get("access_type")
-        if t:
-            p = f"access_{t}"
-            w = d.get("when")
-            if isinstance(w, dict):
-                for k, v in w.items():
-                    for it in (v if isinstance(v, list) else [v]):
-                        if it is not None:
-                            out.add(f"{p}_when_{k}_{it}")
-            else:
-                out.add(p)
-        else:
-            for k, v in d.items():
-                if isinstance(v, dict):
-                    for sk, sv in v.items():
-                        for it in (sv if isinstance(sv, list) else [sv]):
-                            if it is not None:
-                                out.add(f"{k}_{sk}_{it}")
-                else:
-                    for it in (v if isinstance(v, list) else [v]):
-                        if it is not None:
-                            out.add(f"{k}_{it}")
-    return sorted({slug(k) for k in out})
-
-
-def keys_from_text(text):
-    if missing(text):
-        return []
-    try:
-        parsed = json.loads(text)
-    except ValueError:
-        return []
-    if parsed is None:
-        return []
-    return rule_keys(parsed if isinstance(parsed, list) else [parsed])
-
-
 def alt_join(v):
     if v is None:
         return None
@@ -82,36 +35,32 @@ def website(ws):
     return w
 
 
-@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-def test_access_keys_match_python_rules(spark, folder_name):
-    import os
-
-    folder = f"{os.environ['TEST_DATA_DIR']}/{folder_name}"
-    df = read_features(spark, folder, "segment")
-    got = AC.add_access_keys(df).select("access_restrictions", "access_keys").collect()
-    for r in got:
-        ar = r["access_restrictions"]
-        expected = rule_keys([x.asDict(recursive=True) if x is not None else None for x in ar]) if ar else []
-        assert list(r["access_keys"]) == expected, ar
-
-
-@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-def test_access_keys_from_text_match_python_rules(spark, folder_name):
-    import os
-
-    folder = f"{os.environ['TEST_DATA_DIR']}/{folder_name}"
-    got = access_reports.access_keys_from_text(spark, folder).collect()
-    texts = {r["object_id"]: r["access_restrictions"] for r in read_table(spark, folder, "segment_exports").collect()}
-    for r in got:
-        text = texts[r["object_id"]]
-        assert list(r["access_keys"]) == keys_from_text(text), text
-        is_list = False
-        if not missing(text):
-            try:
-                is_list = isinstance(json.loads(text), list)
-            except ValueError:
-                is_list = False
-        assert r["has_rule_list"] == is_list
+# Rules made up for the test, as JSON text, with the keys that they must give.
+RULE_KEYS = [
+    ('[{"access_type": "denied"}]', ["access_denied"]),
+    ('[{"access_type": "denied", "when": {"mode": ["motor vehicle", "bus"]}}]', ["access_denied_when_mode_bus", "access_denied_when_mode_motor_vehicle"]),
+    ('[{"access_type": "allowed", "when": {"during": "Mo-Fr 07:00"}}]', ["access_allowed_when_during_mofr_0700"]),
+    ('[{"access_type": "denied", "when": {}}]', []),
+    ('{"access_type": "denied", "when": {"heading": "forward"}}', ["access_denied_when_heading_forward"]),
+    ("[]", []),
+    ("null", []),
+    ("{'access_type': 'denied'}", []),
+    ('[{"access_type": "den', []),
+]
+
+
+def test_access_keys_of_each_rule_shape(spark):
+    table = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(RULE_KEYS)], "i int, r string")
+    got = {row["i"]: list(row["access_keys"]) for row in AC.add_access_keys(table, "r").collect()}
+    assert got == {i: keys for i, (_, keys) in enumerate(RULE_KEYS)}
+
+
+def test_flags_have_no_limit_and_keep_the_rules(spark):
+    rules = [{"access_type": f"t{i:04d}"} for i in range(2001)] + [{"access_type": "restrictions"}]
+    table = spark.createDataFrame([(rules,)], "access_restrictions array<struct<access_type: string>>")
+    flagged = AC.add_access_flags(table)
+    assert len(flagged.columns) == 2003
+    assert "access_restrictions" in flagged.columns and "access_restrictions_flag" in flagged.columns
 
 
 def test_native_and_text_rules_agree(spark):

@@ -139,3 +139,24 @@ def test_duplicate_rows_match_brute_force(spark, odd):
             if len(rows) > 1:
                 expected[(t, rel, i)] = (len(rows), len(set(rows)))
     assert got == expected
+
+
+def test_a_table_of_part_files_streams_whole(spark, sf001, tmp_path):
+    spark.read.parquet(f"{sf001}/release_files.parquet").repartition(3).write.parquet(f"{tmp_path}/release_files.parquet")
+    one, parts = J.stream_complete_releases(spark, sf001), J.stream_complete_releases(spark, str(tmp_path))
+    assert one.count() > 0
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, parts.collect()))
+
+
+def test_a_newer_release_is_read_within_the_session(spark, tmp_path):
+    from featurelake.plans.common import current_release
+
+    def publish(release):
+        rows = [(f"s3://c/release/{release}/theme=t{i}/type=x{i}/a.parquet", 1) for i in range(5)]
+        listing = spark.createDataFrame(rows, "path string, size_bytes long").selectExpr("*", "timestamp'2026-01-01' AS modified")
+        listing.write.mode("append").parquet(f"{tmp_path}/release_files.parquet")
+
+    publish("2026-01-01.0")
+    assert current_release(spark, str(tmp_path)) == "2026-01-01.0"
+    publish("2026-02-01.0")
+    assert current_release(spark, str(tmp_path)) == "2026-02-01.0"
