@@ -16,16 +16,19 @@ field order with NULL as ``None``; numbers use Python's shortest float form.
 Every key is then slugged (see :func:`featurelake.functions.text.slug`).
 
 Two builders produce the same keys: one walks a native ``array<struct>``
-column by its schema, the other parses JSON text.  Both are pure Spark SQL
-expressions (higher-order functions), so no Python runs per row.
+column by its schema with Spark expressions alone, the other first parses
+JSON text in Arrow batches.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
+from featurelake.functions.jsontext import parse_strict, valid_text
 from featurelake.functions.text import python_float_text, slug
 
 def _empty() -> Column:
@@ -128,159 +131,69 @@ def access_keys_native(c: Column, dtype: T.DataType) -> Column:
 # JSON text input
 # --------------------------------------------------------------------------
 #
-# Text is parsed level by level into map<string,string>, which keeps the
-# stored field order and the raw text of nested values.  The exact JSON kind
-# of a value (string, number, list, object, null) comes from a parallel
-# VARIANT parse, so a string that merely looks like a list is still a string.
-
-_MAP = "map<string,string>"
-_LIST = "array<string>"
-
-
-def _kind(v: Column) -> Column:
-    """JSON kind of a variant value: OBJECT, ARRAY, VOID (null) or a scalar type name."""
-    return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
-
-
-def _render_json(raw: Column, var: Column, depth: int = 2) -> Column:
-    """Text of a JSON value as the key builder prints it (objects as field_value pairs)."""
-    kind = _kind(var)
-    scalar = F.when(kind == "BOOLEAN", F.initcap(raw)).otherwise(raw)
-    if depth == 0:
-        return F.when(kind != "VOID", scalar)
-    obj_map = F.from_json(raw, _MAP)
-    obj_var = F.try_variant_get(var, "$", "map<string,variant>")
-    obj = F.array_join(
-        F.transform(
-            F.map_entries(obj_map),
-            lambda e: F.concat(
-                e["key"],
-                F.lit("_"),
-                F.coalesce(_render_json(e["value"], F.element_at(obj_var, e["key"]), depth - 1), F.lit("None")),
-            ),
-        ),
-        "_",
-    )
-    lst_raw = F.from_json(raw, _LIST)
-    lst_var = F.try_variant_get(var, "$", "array<variant>")
-    lst = F.array_join(
-        F.transform(
-            lst_raw,
-            lambda e, i: F.coalesce(_render_json(e, F.get(lst_var, i), depth - 1), F.lit("None")),
-        ),
-        "_",
-    )
-    return (
-        F.when(kind == "VOID", F.lit(None).cast("string"))
-        .when(kind == "OBJECT", obj)
-        .when(kind == "ARRAY", lst)
-        .otherwise(scalar)
-    )
-
-
-def _value_keys_json(prefix: Column, raw: Column, var: Column) -> Column:
-    """Keys ``<prefix><value>``; one per non-null item when the value is a list."""
-    kind = _kind(var)
-    lst_raw = F.from_json(raw, _LIST)
-    lst_var = F.try_variant_get(var, "$", "array<variant>")
-    items = F.filter(
-        F.transform(
-            lst_raw,
-            lambda e, i: F.when(
-                _kind(F.get(lst_var, i)) != "VOID", F.concat(prefix, _render_json(e, F.get(lst_var, i)))
-            ),
-        ),
-        lambda k: k.isNotNull(),
-    )
-    return (
-        F.when(var.isNull() | (kind == "VOID"), _empty())
-        .when(kind == "ARRAY", F.coalesce(items, _empty()))
-        .otherwise(F.array(F.concat(prefix, _render_json(raw, var))))
-    )
-
-
-def _object_keys_json(prefix: Column, raw: Column, var: Column) -> Column:
-    """Keys ``<prefix><field>_<value>`` for every non-null field of a JSON object, in stored order."""
-    m = F.from_json(raw, _MAP)
-    vm = F.try_variant_get(var, "$", "map<string,variant>")
-    keys = F.flatten(
-        F.transform(
-            F.map_entries(m),
-            lambda e: _value_keys_json(
-                F.concat(prefix, e["key"], F.lit("_")), e["value"], F.element_at(vm, e["key"])
-            ),
-        )
-    )
-    return F.coalesce(keys, _empty())
-
-
-def _rule_keys_json(raw: Column, var: Column) -> Column:
-    rule = F.from_json(raw, _MAP)
-    vrule = F.try_variant_get(var, "$", "map<string,variant>")
-    atype = rule["access_type"]
-    atype_kind = _kind(F.element_at(vrule, F.lit("access_type")))
-    typed = atype.isNotNull() & (atype != "") & (atype_kind != "VOID")
-    when_raw = rule["when"]
-    when_var = F.element_at(vrule, F.lit("when"))
-    prefix = F.concat(F.lit("access_"), atype)
-    typed_keys = F.when(
-        _kind(when_var) == "OBJECT",
-        _object_keys_json(F.concat(prefix, F.lit("_when_")), when_raw, when_var),
-    ).otherwise(F.array(prefix))
-    untyped_keys = F.flatten(
-        F.transform(
-            F.map_entries(rule),
-            lambda e: F.when(
-                _kind(F.element_at(vrule, e["key"])) == "OBJECT",
-                _object_keys_json(F.concat(e["key"], F.lit("_")), e["value"], F.element_at(vrule, e["key"])),
-            ).otherwise(
-                _value_keys_json(F.concat(e["key"], F.lit("_")), e["value"], F.element_at(vrule, e["key"]))
-            ),
-        )
-    )
-    return (
-        F.when(_kind(var) != "OBJECT", _empty())
-        .when(typed, typed_keys)
-        .otherwise(F.coalesce(untyped_keys, _empty()))
-    )
+# Each text is parsed once, in Arrow batches, into the fields of its rules with
+# their values as text.  The keys are then put together by Spark expressions.
+
+_FIELD = pa.struct([("parent", pa.string()), ("path", pa.string()), ("values", pa.list_(pa.string()))])
+_RULE = pa.struct([("type", pa.string()), ("has_when", pa.bool_()), ("fields", pa.list_(_FIELD))])
+_RULES = pa.struct([("is_list", pa.bool_()), ("rules", pa.list_(_RULE))])
+
+
+def value_text(v) -> str:
+    """Text of a JSON value of any depth: objects as field_value pairs, lists item by item."""
+    if isinstance(v, dict):
+        return "_".join(f"{name}_{value_text(x)}" for name, x in v.items())
+    if isinstance(v, list):
+        return "_".join(value_text(x) for x in v)
+    return str(v)
+
 
+def _field(parent: str, path: str, v) -> dict:
+    items = [x for x in (v if isinstance(v, list) else [v]) if x is not None]
+    return {"parent": parent, "path": valid_text(path), "values": [valid_text(value_text(x)) for x in items]}
 
-def parse_rule_text(text: Column) -> tuple[Column, Column, Column]:
-    """Split JSON rule text into (raw rule texts, rule variants, is_list).
+
+def _rule(rule: dict) -> dict:
+    nested = [_field(k, f"{k}_{sub}", x) for k, v in rule.items() if isinstance(v, dict) for sub, x in v.items()]
+    flat = [_field("", k, v) for k, v in rule.items() if not isinstance(v, dict)]
+    kind = rule.get("access_type")
+    return {
+        "type": None if kind is None else valid_text(value_text(kind)),
+        "has_when": isinstance(rule.get("when"), dict),
+        "fields": nested + flat,
+    }
+
+
+def _rules_arrow(texts: pa.Array) -> pa.Array:
+    out = []
+    for text in texts.to_pylist():
+        value = parse_strict(text)
+        rules = value if isinstance(value, list) else [value]
+        out.append({"is_list": isinstance(value, list), "rules": [_rule(r) for r in rules if isinstance(r, dict)]})
+    return pa.array(out, _RULES)
+
+
+def parse_rule_text(text: Column) -> Column:
+    """``is_list`` and the rules of JSON rule text.
 
     A JSON list is the rule list; one JSON object is a one-rule list.  NULL,
     ``null``, unparseable or single-quoted text gives no rules.  ``is_list`` is
     true only when the text is a JSON list (an empty one included).
     """
-    var = F.try_parse_json(text)
-    kind = _kind(var)
-    raw_rules = (
-        F.when(kind == "ARRAY", F.from_json(text, _LIST))
-        .when(kind == "OBJECT", F.array(text))
-        .otherwise(_empty())
-    )
-    var_rules = (
-        F.when(kind == "ARRAY", F.try_variant_get(var, "$", "array<variant>"))
-        .when(kind == "OBJECT", F.array(var))
-    )
-    return raw_rules, var_rules, F.coalesce(kind == "ARRAY", F.lit(False))
-
-
-def access_keys_json(text: Column) -> Column:
-    """Sorted distinct slugged keys of access rules stored as JSON text; [] when none."""
-    raw_rules, var_rules, _ = parse_rule_text(text)
-    raw = F.flatten(F.transform(raw_rules, lambda r, i: _rule_keys_json(r, F.get(var_rules, i))))
-    return F.array_sort(F.array_distinct(F.transform(F.coalesce(raw, _empty()), slug)))
-
-
-def has_rule_list_json(text: Column) -> Column:
-    """True when JSON rule text parses to a list (an empty list included)."""
-    return parse_rule_text(text)[2]
-
-
-def access_keys(df_schema: T.StructType, column: str = "access_restrictions") -> Column:
-    """Key-set expression for ``column``, native nested or JSON text, chosen from the schema."""
-    dtype = df_schema[column].dataType
-    if isinstance(dtype, T.StringType):
-        return access_keys_json(F.col(column))
-    return access_keys_native(F.col(column), dtype)
+    # Nondeterministic only so that Catalyst keeps one call instead of copying it into every use.
+    return F.arrow_udf(_rules_arrow, from_arrow_type(_RULES)).asNondeterministic()(text)
+
+
+def access_keys_parsed(rules: Column) -> Column:
+    """Sorted distinct slugged keys of parsed rules (see :func:`parse_rule_text`)."""
+
+    def keys_of(fields: Column, prefix: Column) -> Column:
+        return F.flatten(F.transform(fields, lambda f: F.transform(f["values"], lambda v: F.concat(prefix, f["path"], F.lit("_"), v))))
+
+    def keys(r: Column) -> Column:
+        prefix = F.concat(F.lit("access_"), r["type"])
+        conditions = F.filter(r["fields"], lambda f: f["parent"] == "when")
+        typed = F.when(r["has_when"], keys_of(conditions, F.concat(prefix, F.lit("_")))).otherwise(F.array(prefix))
+        return F.when(r["type"] != "", typed).otherwise(keys_of(r["fields"], F.lit("")))
+
+    return F.array_sort(F.array_distinct(F.transform(F.flatten(F.transform(rules, keys)), slug)))

@@ -13,36 +13,45 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from featurelake.functions.access import access_keys, has_rule_list_json
+from featurelake.functions.access import access_keys_native, access_keys_parsed, parse_rule_text
 
 ACCESS_COLUMN = "access_restrictions"
 
 
-def add_access_keys(df: DataFrame, column: str = ACCESS_COLUMN, name: str = "access_keys") -> DataFrame:
-    """Add the sorted distinct slugged key set of each row ([] when no rules)."""
-    return df.withColumn(name, access_keys(df.schema, column))
+def _with_keys(df: DataFrame, column: str) -> DataFrame:
+    """Adds ``__keys``, the key set, and ``__is_list``, whether the rules are a list (an empty one included)."""
+    dtype = df.schema[column].dataType
+    if isinstance(dtype, StringType):
+        parsed = df.withColumn("__rules", parse_rule_text(F.col(column)))
+        keyed = parsed.withColumns({"__keys": access_keys_parsed(F.col("__rules.rules")), "__is_list": F.col("__rules.is_list")})
+        return keyed.drop("__rules")
+    return df.withColumns({"__keys": access_keys_native(F.col(column), dtype), "__is_list": F.col(column).isNotNull()})
 
 
-def has_rule_list(df: DataFrame, column: str = ACCESS_COLUMN):
-    """True when the row's rules are a list (an empty list included)."""
-    if df.schema[column].dataType.simpleString() == "string":
-        return has_rule_list_json(F.col(column))
-    return F.col(column).isNotNull()
+def add_access_keys(
+    df: DataFrame, column: str = ACCESS_COLUMN, name: str = "access_keys", is_list: str | None = None
+) -> DataFrame:
+    """Add the sorted distinct slugged key set of each row ([] when no rules), and on request whether its rules are a list."""
+    added = {name: F.col("__keys")} | ({is_list: F.col("__is_list")} if is_list else {})
+    return _with_keys(df, column).withColumns(added).drop("__keys", "__is_list")
 
 
 def access_key_maps(df: DataFrame, column: str = ACCESS_COLUMN, name: str = "access_map") -> DataFrame:
     """Rows whose rules are a list, each with a sparse ``map<key, 1>``; other rows are dropped."""
-    keys = access_keys(df.schema, column)
-    return df.where(has_rule_list(df, column)).withColumn(
-        name, F.map_from_arrays(keys, F.transform(keys, lambda _: F.lit(1).cast("smallint")))
-    )
+    entries = F.transform("__keys", lambda k: F.struct(k, F.lit(1).cast("smallint")))
+    return _with_keys(df, column).where("__is_list").withColumn(name, F.map_from_entries(entries)).drop("__keys", "__is_list")
+
+
+def _keys_by_row(df: DataFrame, column: str, name: str) -> DataFrame:
+    return _with_keys(df.select(column), column).select(F.explode("__keys").alias(name))
 
 
 def access_vocabulary(df: DataFrame, column: str = ACCESS_COLUMN) -> DataFrame:
     """Distinct access keys of a table as slugs, ascending: the column list of the flag job."""
     return (
-        df.select(F.explode(access_keys(df.schema, column)).alias("access_key"))
+        _keys_by_row(df, column, "access_key")
         .distinct()
         .orderBy("access_key")
     )
@@ -51,7 +60,7 @@ def access_vocabulary(df: DataFrame, column: str = ACCESS_COLUMN) -> DataFrame:
 def access_key_counts(df: DataFrame, column: str = ACCESS_COLUMN) -> DataFrame:
     """Number of rows carrying each key (repeated rows counted)."""
     return (
-        df.select(F.explode(access_keys(df.schema, column)).alias("access_key"))
+        _keys_by_row(df, column, "access_key")
         .groupBy("access_key")
         .agg(F.count(F.lit(1)).alias("n_segments"))
     )
@@ -59,7 +68,7 @@ def access_key_counts(df: DataFrame, column: str = ACCESS_COLUMN) -> DataFrame:
 
 def approx_vocabulary_size(df: DataFrame, column: str = ACCESS_COLUMN, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of the number of distinct keys (one row, ``approx_keys``)."""
-    return df.select(F.explode(access_keys(df.schema, column)).alias("k")).agg(
+    return _keys_by_row(df, column, "k").agg(
         F.approx_count_distinct("k", rsd).cast("double").alias("approx_keys")
     )
 
@@ -82,13 +91,12 @@ def add_access_flags(
     vocabulary = sorted(set(vocabulary))
     if not vocabulary:
         return df
-    keys = access_keys(df.schema, column)
-    keyed = df.withColumn("__access_keys", keys)
+    keyed = _with_keys(df, column)
     existing = [c for c in df.columns if c == column or c not in vocabulary]
     return keyed.select(
         *existing,
         *[
-            F.coalesce(F.array_contains(F.col("__access_keys"), F.lit(k)), F.lit(False)).cast("smallint").alias(f"{k}_flag" if k == column else k)
+            F.coalesce(F.array_contains(F.col("__keys"), F.lit(k)), F.lit(False)).cast("smallint").alias(f"{k}_flag" if k == column else k)
             for k in vocabulary
         ],
     )

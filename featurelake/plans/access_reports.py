@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from featurelake.functions.access import access_keys_json, has_rule_list_json
 from featurelake.operators import access as AC
 from featurelake.plans.common import current_features
 from featurelake.sources.sinks import flat_features, new_output_dir, write_published
@@ -49,10 +47,7 @@ def access_flags_job(spark: SparkSession, folder: str) -> DataFrame:
 def access_keys_from_text(spark: SparkSession, folder: str) -> DataFrame:
     """Access key sets of the stored segment table, whose rules are JSON text."""
     df = read_table(spark, folder, SEGMENT_EXPORTS_TABLE)
-    text = F.col("access_restrictions")
-    return df.select(
-        "object_id", has_rule_list_json(text).alias("has_rule_list"), access_keys_json(text).alias("access_keys")
-    )
+    return AC.add_access_keys(df, is_list="has_rule_list").select("object_id", "has_rule_list", "access_keys")
 
 
 def access_key_counts(spark: SparkSession, folder: str) -> DataFrame:

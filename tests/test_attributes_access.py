@@ -8,6 +8,7 @@ import pytest
 
 from featurelake.plans import access_reports, attribute_reports, taxonomy_reports
 from featurelake.operators import access as AC
+from featurelake.operators import attributes
 from featurelake.sources.tables import read_features, read_table
 
 
@@ -46,9 +47,20 @@ RULE_KEYS = [
     ("null", []),
     ("{'access_type': 'denied'}", []),
     ('[{"access_type": "den', []),
+    ('[{"access_type": "denied"}] trailing', []),
+    ('[{"access_type": "denied", "access_type": "allowed"}]', ["access_allowed"]),
+    ('[{"limit": [1e7, 10.50, 15.0, 3, true, null]}]', ["limit_10000000_0", "limit_10_5", "limit_15_0", "limit_3", "limit_true"]),
+    ('[{"limit": {"a": {"b": {"c": {"d": 1}}}}}]', ["limit_a_b_c_d_1"]),
 ]
 
 
+def test_attribute_text_must_be_strict_json(spark):
+    # Texts made up for the test.
+    texts = [('{"primary": "x"} trailing',), ('{"primary": "x", "primary": "y"}',), ('{"primary": "z"}',), ("{'primary': 'x'}",), (None,)]
+    names = attributes.add_primary_name(spark.createDataFrame(texts, "names string")).collect()
+    assert [r["primary_name"] for r in names] == [None, "y", "z", None, None]
+
+
 def test_access_keys_of_each_rule_shape(spark):
     table = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(RULE_KEYS)], "i int, r string")
     got = {row["i"]: list(row["access_keys"]) for row in AC.add_access_keys(table, "r").collect()}
