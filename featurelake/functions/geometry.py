@@ -27,10 +27,6 @@ def vertices(shape: Column) -> Column:
     return F.flatten(F.flatten(shape["parts"]))
 
 
-def first_vertex(shape: Column) -> Column:
-    return F.get(vertices(shape), 0)
-
-
 def envelope(shape: Column) -> dict[str, Column]:
     """Min and max of the vertex coordinates: keys xmin, ymin, xmax, ymax."""
     pts = vertices(shape)
@@ -113,122 +109,6 @@ def shape_edges(shape: Column) -> Column:
     )
 
 
-# ---------------------------------------------------------------- centroids
-
-
-def _ring_moments(ring: Column, ox: Column, oy: Column) -> Column:
-    """Signed area and first moments of a ring, in coordinates relative to (ox, oy)."""
-
-    def step(acc, e):
-        ax, ay, bx, by = e["ax"] - ox, e["ay"] - oy, e["bx"] - ox, e["by"] - oy
-        cross = ax * by - bx * ay
-        return F.struct(
-            (acc["a"] + cross).alias("a"),
-            (acc["mx"] + (ax + bx) * cross).alias("mx"),
-            (acc["my"] + (ay + by) * cross).alias("my"),
-        )
-
-    zero = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
-    return F.aggregate(closed_edges(ring), zero, step)
-
-
-def _polygon_sums(shape: Column, ox: Column, oy: Column) -> Column:
-    """Net area and moments over all members: outer rings add, holes subtract, orientation ignored."""
-
-    def ring_term(r, i):
-        m = _ring_moments(r, ox, oy)
-        sign = F.when(i == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
-        s = F.signum(m["a"])
-        return F.struct(
-            (sign * F.abs(m["a"])).alias("a"),
-            (sign * s * m["mx"]).alias("mx"),
-            (sign * s * m["my"]).alias("my"),
-        )
-
-    terms = F.flatten(F.transform(shape["parts"], lambda mem: F.transform(mem, ring_term)))
-    zero = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
-    return F.aggregate(
-        terms,
-        zero,
-        lambda acc, t: F.struct(
-            (acc["a"] + t["a"]).alias("a"), (acc["mx"] + t["mx"]).alias("mx"), (acc["my"] + t["my"]).alias("my")
-        ),
-    )
-
-
-def _length_sums(edges: Column, ox: Column, oy: Column) -> Column:
-    zero = F.struct(F.lit(0.0).alias("l"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
-
-    def step(acc, e):
-        ax, ay, bx, by = e["ax"] - ox, e["ay"] - oy, e["bx"] - ox, e["by"] - oy
-        length = F.hypot(bx - ax, by - ay)
-        return F.struct(
-            (acc["l"] + length).alias("l"),
-            (acc["mx"] + length * (ax + bx) / 2).alias("mx"),
-            (acc["my"] + length * (ay + by) / 2).alias("my"),
-        )
-
-    return F.aggregate(edges, zero, step)
-
-
-def line_centroid(shape: Column) -> Column:
-    """Length-weighted centroid of a (multi)line: edge midpoints weighted by edge length.
-
-    A line of total length 0 gives its first vertex.
-    """
-    o = first_vertex(shape)
-    ox, oy = o["x"], o["y"]
-    edges = F.flatten(F.flatten(F.transform(shape["parts"], lambda m: F.transform(m, open_edges))))
-    s = _length_sums(edges, ox, oy)
-    return F.when(
-        s["l"] > 0, F.struct((ox + s["mx"] / s["l"]).alias("x"), (oy + s["my"] / s["l"]).alias("y"))
-    ).otherwise(F.struct(ox.alias("x"), oy.alias("y")))
-
-
-def polygon_centroid(shape: Column) -> Column:
-    """Area-weighted centroid of a (multi)polygon with holes subtracted.
-
-    Sums are taken relative to the first vertex to keep full precision for
-    small shapes far from the origin.  A shape of zero net area falls back to
-    the length-weighted centroid of its rings, then to its first vertex.
-    """
-    o = first_vertex(shape)
-    ox, oy = o["x"], o["y"]
-    s = _polygon_sums(shape, ox, oy)
-    ring_edges = F.flatten(member_edges(shape))
-    ls = _length_sums(ring_edges, ox, oy)
-    return (
-        F.when(
-            s["a"] != 0,
-            F.struct((ox + s["mx"] / (3 * s["a"])).alias("x"), (oy + s["my"] / (3 * s["a"])).alias("y")),
-        )
-        .when(ls["l"] > 0, F.struct((ox + ls["mx"] / ls["l"]).alias("x"), (oy + ls["my"] / ls["l"]).alias("y")))
-        .otherwise(F.struct(ox.alias("x"), oy.alias("y")))
-    )
-
-
-def point_centroid(shape: Column) -> Column:
-    pts = vertices(shape)
-    n = F.size(pts)
-    zero = F.struct(F.lit(0.0).alias("x"), F.lit(0.0).alias("y"))
-    total = F.aggregate(
-        pts, zero, lambda acc, p: F.struct((acc["x"] + p["x"]).alias("x"), (acc["y"] + p["y"]).alias("y"))
-    )
-    return F.when(n > 0, F.struct((total["x"] / n).alias("x"), (total["y"] / n).alias("y")))
-
-
-def centroid(shape: Column) -> Column:
-    """Planar centroid by dimension: mean of points, length-weighted for lines, area-weighted for polygons."""
-    t = shape["type"]
-    empty = F.size(vertices(shape)) == 0
-    return (
-        F.when(shape.isNull() | empty, F.lit(None).cast("struct<x:double,y:double>"))
-        .when(t.isin(*_AREA_TYPES), polygon_centroid(shape))
-        .when(t.isin(*_LINE_TYPES), line_centroid(shape))
-        .otherwise(point_centroid(shape))
-    )
-
-
 # ------------------------------------------------------------- intersection
 
 

@@ -5,19 +5,16 @@ and are pushed into the Parquet scan.  Geometry is decoded once by a
 vectorised Arrow UDF; everything after that (centroids, envelopes,
 intersection) is JVM-side higher-order functions.
 
-Matching features against areas of interest is a grid join: both sides are
-assigned to square cells of a power-of-two size, the join is an equi-join on
-the cell, and an exact intersection test filters the candidates.  A feature
-and an area that share several cells are tested only in the cell holding the
-lower-left corner of their envelope overlap, so each pair is produced once
-without a distinct.  The area side is broadcast only when its measured size
-is under a limit; otherwise both sides shuffle on the cell and AQE splits hot
-cells.
+Matching features against areas of interest is a join on grid cells of several
+levels.  Every geometry lies on the level where it spans about four cells, so
+small areas and long lines give few rows alike.  A pair meets in the cells of the
+coarser of its two levels, and only in the one holding the lower-left corner
+of the overlap of both envelopes, so that it is produced once without a distinct.
+An exact intersection test then filters the candidates.
 """
 
 from __future__ import annotations
 
-import math
 from numbers import Real
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -166,15 +163,13 @@ def add_line_centroid(df: DataFrame, geometry: str = "geometry", x: str = "cx",
 def prepare_areas(areas: DataFrame, geometry: str = "geometry", srid: str = "srid") -> DataFrame:
     """Areas in degrees, ready for joins: envelope, per-member edges and one probe vertex per member.
 
-    Rows with NULL or undecodable geometry are dropped; an srid other than
-    4326 or 3857 fails the job.
+    Rows with NULL or undecodable geometry are dropped; empty geometries stay and
+    meet nothing.  An srid other than 4326 or 3857 fails the job.
     """
     keep = [c for c in areas.columns if c != geometry]
     decoded = areas.select(*keep, decode_wkb(F.col(geometry)).alias("__a_raw"))
     shape = G.to_degrees(F.col("__a_raw"), F.col(srid))
-    prepared = decoded.select(*keep, shape.alias("__a_shape")).where(
-        F.col("__a_shape").isNotNull() & (F.size(G.vertices(F.col("__a_shape"))) > 0)
-    )
+    prepared = decoded.select(*keep, shape.alias("__a_shape")).where(F.col("__a_shape").isNotNull())
     env = G.envelope(F.col("__a_shape"))
     return prepared.select(
         *keep,
@@ -184,7 +179,7 @@ def prepare_areas(areas: DataFrame, geometry: str = "geometry", srid: str = "sri
         env["ymax"].alias("__a_ymax"),
         G.member_edges(F.col("__a_shape")).alias("__a_members"),
         F.transform(F.col("__a_shape")["parts"], lambda m: F.get(F.get(m, 0), 0)).alias("__a_probes"),
-        F.size(G.vertices(F.col("__a_shape"))).alias("__a_nverts"),
+        _grid_level(env).alias("__a_level"),
     )
 
 
@@ -207,149 +202,112 @@ def area_extent(areas: DataFrame, geometry: str = "geometry", srid: str = "srid"
 
 # ---------------------------------------------------------------- grid join
 
-# Candidate cell sizes are 2**-k degrees; powers of two keep x / size exact.
-_CELL_EXPONENTS = list(range(-4, 17))
-# Average number of cells an area may cover at the chosen size.
-CELLS_PER_AREA = 64
-# Largest area index (cells x vertices x 32 bytes) that is broadcast.
-BROADCAST_MAX_BYTES = 64 * 1024 * 1024
-
-
-class GridPlan:
-    """Cell size and broadcast decision for one prepared area table, from one small aggregate."""
-
-    def __init__(self, prepared: DataFrame, cells_per_area: int = CELLS_PER_AREA):
-        k = F.col("__k")
-        scale = F.pow(F.lit(2.0), k)
-        nx = F.floor(F.col("__a_xmax") * scale) - F.floor(F.col("__a_xmin") * scale) + 1
-        ny = F.floor(F.col("__a_ymax") * scale) - F.floor(F.col("__a_ymin") * scale) + 1
-        per_size = (
-            prepared.select(
-                F.explode(F.sequence(F.lit(_CELL_EXPONENTS[0]), F.lit(_CELL_EXPONENTS[-1]))).alias("__k"),
-                "__a_xmin", "__a_ymin", "__a_xmax", "__a_ymax", "__a_nverts",
-            )
-            .groupBy("__k")
-            .agg(
-                F.count(F.lit(1)).alias("n"),
-                F.sum(nx * ny).alias("cells"),
-                F.sum(nx * ny * F.col("__a_nverts")).alias("verts"),
-            )
-            .collect()
-        )
-        stats = {r["__k"]: r for r in per_size}
-        self.n_areas = int(stats[_CELL_EXPONENTS[0]]["n"]) if stats else 0
-        budget = max(10_000, cells_per_area * self.n_areas)
-        chosen = _CELL_EXPONENTS[0]
-        for e in _CELL_EXPONENTS:
-            if e in stats and stats[e]["cells"] <= budget:
-                chosen = e
-        self.exponent = chosen
-        self.cell_size = 2.0**-chosen
-        self.index_cells = int(stats[chosen]["cells"]) if chosen in stats else 0
-        self.index_bytes = (int(stats[chosen]["verts"]) * 32 if chosen in stats else 0) + self.index_cells * 64
-        self.broadcast = self.index_bytes <= BROADCAST_MAX_BYTES
-
-
-def _cell_range(lo: Column, hi: Column, scale: float) -> Column:
-    return F.sequence(F.floor(lo * F.lit(scale)), F.floor(hi * F.lit(scale)))
-
-
-def area_index(prepared: DataFrame, plan: GridPlan) -> DataFrame:
-    """One row per (cell, area) the area's envelope touches."""
-    scale = 2.0**plan.exponent
-    idx = prepared.withColumn("__gx", F.explode(_cell_range(F.col("__a_xmin"), F.col("__a_xmax"), scale))).withColumn(
-        "__gy", F.explode(_cell_range(F.col("__a_ymin"), F.col("__a_ymax"), scale))
-    )
-    return F.broadcast(idx) if plan.broadcast else idx
+# Grid levels: cells of level k have edges of 2**-k degrees, which keeps x * 2**k exact.
+GRID_LEVELS = list(range(-10, 25, 2))
 
 
-def _feature_cells(df: DataFrame, shape: str, scale: float) -> DataFrame:
-    env = G.envelope(F.col(shape))
-    with_env = df.select(
-        "*",
-        env["xmin"].alias("__f_xmin"),
-        env["ymin"].alias("__f_ymin"),
-        env["xmax"].alias("__f_xmax"),
-        env["ymax"].alias("__f_ymax"),
-    )
-    cells = F.flatten(
-        F.transform(
-            _cell_range(F.col("__f_xmin"), F.col("__f_xmax"), scale),
-            lambda gx: F.transform(
-                _cell_range(F.col("__f_ymin"), F.col("__f_ymax"), scale), lambda gy: F.struct(gx.alias("x"), gy.alias("y"))
-            ),
-        )
-    )
-    return with_env.select("*", F.explode_outer(cells).alias("__cell")).select(
-        "*", F.col("__cell.x").alias("__fgx"), F.col("__cell.y").alias("__fgy")
-    ).drop("__cell")
+def _on_grid(c: Column) -> Column:
+    """A coordinate kept within one coarsest cell of the origin, so that broken ones cannot span many cells."""
+    return F.greatest(F.least(c, F.lit(1024.0)), F.lit(-1024.0))
 
 
-def _join_condition(f: DataFrame, a: DataFrame, shape: str, scale: float, dedupe: bool) -> Column:
-    overlap = (
-        (f["__f_xmin"] <= a["__a_xmax"]) & (f["__f_xmax"] >= a["__a_xmin"])
-        & (f["__f_ymin"] <= a["__a_ymax"]) & (f["__f_ymax"] >= a["__a_ymin"])
-    )
-    cond = (f["__fgx"] == a["__gx"]) & (f["__fgy"] == a["__gy"]) & overlap
-    if dedupe:
-        ref_x = F.floor(F.greatest(f["__f_xmin"], a["__a_xmin"]) * F.lit(scale))
-        ref_y = F.floor(F.greatest(f["__f_ymin"], a["__a_ymin"]) * F.lit(scale))
-        cond = cond & (ref_x == a["__gx"]) & (ref_y == a["__gy"])
-    exact = G.shape_intersects_area(f[shape], a["__a_members"], a["__a_probes"])
-    return cond & exact
+def _grid_level(env: dict[str, Column]) -> Column:
+    """The finest level whose cells are no smaller than an envelope; NULL for an empty one."""
+    size = F.greatest(_on_grid(env["xmax"]) - _on_grid(env["xmin"]), _on_grid(env["ymax"]) - _on_grid(env["ymin"]))
+    fitting = F.filter(F.array(*map(F.lit, GRID_LEVELS)), lambda k: F.pow(F.lit(2.0), -k) >= size)
+    return F.when(size.isNotNull(), F.coalesce(F.array_max(fitting), F.lit(GRID_LEVELS[0])))
+
+
+def _cell(c: Column, level: Column) -> Column:
+    return F.floor(_on_grid(c) * F.pow(F.lit(2.0), level))
+
+
+def _in_cells(df: DataFrame, side: str, places: Column) -> DataFrame:
+    """One row per cell that the envelope touches on each of ``places`` (coarse, level)."""
+    at = df.withColumn("__at", F.explode(places)).select("*", F.col("__at.coarse").alias("__coarse"), F.col("__at.level").alias("__level"))
+    for axis in "xy":
+        low, high = (_cell(F.col(f"__{side}_{axis}{end}"), F.col("__level")) for end in ("min", "max"))
+        at = at.withColumn(f"__cell_{axis}", F.explode(F.sequence(low, high)))
+    return at.drop("__at")
 
 
-def _internal(df: DataFrame) -> list[str]:
-    return [c for c in df.columns if c.startswith("__f") or c.startswith("__a_") or c in ("__gx", "__gy")]
+def _place(coarse: bool, level: Column) -> Column:
+    return F.struct(F.lit(coarse).alias("coarse"), level.alias("level"))
+
+
+def area_index(prepared: DataFrame, key: str, points: bool = False) -> DataFrame:
+    """Cells of each area: those of its own level and, unless all features are points, of every coarser one.
+
+    Holds the area's key and envelope, not its outline.
+    """
+    own = F.array(_place(False, F.col("__a_level")))
+    coarser = F.filter(F.array(*map(F.lit, GRID_LEVELS)), lambda k: k < F.col("__a_level"))
+    places = own if points else F.concat(own, F.transform(coarser, lambda k: _place(True, k)))
+    areas = prepared.where(F.col("__a_level").isNotNull())
+    envelope = ["__a_xmin", "__a_ymin", "__a_xmax", "__a_ymax"]
+    return _in_cells(areas.select(F.col(key).alias("__a_key"), "__a_level", *envelope), "a", places).drop("__a_level")
+
+
+def feature_cells(features: DataFrame, shape: str, area_levels: list[int]) -> DataFrame:
+    """Cells in which each feature looks for areas: of areas no finer than itself, and of its own level for finer ones."""
+    env = G.envelope(F.col(shape))
+    finest = F.lit(max(area_levels))
+    sized = features.select("*", *[c.alias(f"__f_{name}") for name, c in env.items()], F.least(_grid_level(env), finest).alias("__f_level"))
+    sized = sized.where(F.col("__f_xmin").isNotNull())
+    levels = F.filter(F.array(*map(F.lit, sorted(area_levels))), lambda k: k <= F.col("__f_level"))
+    finer = F.when(F.col("__f_level") < finest, F.array(_place(True, F.col("__f_level"))))
+    places = F.concat(F.transform(levels, lambda k: _place(False, k)), F.coalesce(finer, F.array().cast("array<struct<coarse:boolean,level:int>>")))
+    return _in_cells(sized, "f", places)
 
 
 def intersecting_pairs(
-    features: DataFrame, prepared_areas: DataFrame, shape: str = SHAPE, plan: GridPlan | None = None,
-    area_columns: tuple[str, ...] = ("area_id",),
+    features: DataFrame, prepared_areas: DataFrame, shape: str = SHAPE,
+    area_columns: tuple[str, ...] = ("area_id",), key: str = "area_id", points: bool = False,
 ) -> DataFrame:
     """Every (feature row, area) pair that shares at least one point, each pair exactly once.
 
     ``features`` must carry a decoded shape in degrees.  Repeated feature rows
-    give repeated pairs, as they are separate rows.
+    give repeated pairs, as they are separate rows.  ``key`` is unique among the
+    areas; ``points`` says that all features are points, which needs a smaller index.
     """
-    plan = plan or GridPlan(prepared_areas)
-    scale = 2.0**plan.exponent
-    f = _feature_cells(features, shape, scale)
-    a = area_index(prepared_areas, plan).select(
-        *area_columns, "__a_xmin", "__a_ymin", "__a_xmax", "__a_ymax", "__a_members", "__a_probes", "__gx", "__gy"
+    levels = [r[0] for r in prepared_areas.select("__a_level").distinct().collect() if r[0] is not None]
+    cells = feature_cells(features, shape, levels or GRID_LEVELS[:1])
+    index = area_index(prepared_areas, key, points)
+    corner = [
+        F.col(f"__cell_{axis}") == _cell(F.greatest(f"__f_{axis}min", f"__a_{axis}min"), F.col("__level")) for axis in "xy"
+    ]
+    candidates = cells.join(index, ["__coarse", "__level", "__cell_x", "__cell_y"]).where(
+        (F.col("__f_xmin") <= F.col("__a_xmax")) & (F.col("__f_xmax") >= F.col("__a_xmin"))
+        & (F.col("__f_ymin") <= F.col("__a_ymax")) & (F.col("__f_ymax") >= F.col("__a_ymin"))
+        & corner[0] & corner[1]
+    )
+    outlines = prepared_areas.select(F.col(key).alias("__key"), "__a_members", "__a_probes", *area_columns)
+    exact = G.shape_intersects_area(F.col(shape), F.col("__a_members"), F.col("__a_probes"))
+    return (
+        candidates.select(*features.columns, "__a_key")
+        .join(outlines, F.col("__a_key") == F.col("__key"))
+        .where(exact)
+        .select(*features.columns, *area_columns)
     )
-    pairs = f.join(a, _join_condition(f, a, shape, scale, dedupe=True), "inner")
-    return pairs.drop(*[c for c in _internal(pairs)])
 
 
 def semi_join_areas(
     features: DataFrame, prepared_areas: DataFrame, shape: str = SHAPE, how: str = "left_semi",
-    points: bool = True, plan: GridPlan | None = None,
+    geometry: str = "geometry", key: str = "area_id", points: bool = False,
 ) -> DataFrame:
     """Features that intersect at least one area (``left_semi``) or none (``left_anti``).
 
     Every input row appears at most once however many areas it meets.  Rows
     with NULL or undecodable geometry never match: they are absent from the
     semi side and present in the anti side, so semi plus anti is the input.
-
-    Point features fall in exactly one cell, so the semi join runs directly
-    on the cell.  Other shapes may span several cells; their matching row
-    ids are deduplicated first and joined back.
+    Whether a row matches depends on its stored geometry alone, so the distinct
+    matching ones are found first and select the rows.
     """
     if how not in ("left_semi", "left_anti"):
         raise ValueError("how must be 'left_semi' or 'left_anti'")
-    plan = plan or GridPlan(prepared_areas)
-    scale = 2.0**plan.exponent
-    if not points:
-        keyed = features.withColumn("__row_id", F.monotonically_increasing_id())
-        hits = intersecting_pairs(keyed, prepared_areas, shape, plan, area_columns=()).select("__row_id").distinct()
-        return keyed.join(hits, "__row_id", how).drop("__row_id")
-    f = _feature_cells(features, shape, scale)
-    a = area_index(prepared_areas, plan).select(
-        "__a_xmin", "__a_ymin", "__a_xmax", "__a_ymax", "__a_members", "__a_probes", "__gx", "__gy"
-    )
-    out = f.join(a, _join_condition(f, a, shape, scale, dedupe=False), how)
-    return out.drop(*[c for c in _internal(out)])
+    pairs = intersecting_pairs(features.select(geometry, shape), prepared_areas, shape, (), key, points)
+    hits = pairs.select(F.col(geometry).alias("__hit")).distinct()
+    return features.join(hits, F.col(geometry) == F.col("__hit"), how)
 
 
 def area_counts(prepared_areas: DataFrame, pairs: DataFrame, name: str, area_columns=("area_id",)) -> DataFrame:

@@ -9,7 +9,9 @@ from featurelake.operators import spatial as S
 from featurelake.operators.attributes import trail_expr
 from featurelake.plans.common import areas as read_areas
 from featurelake.plans.common import current_features
+from featurelake.plans.quality import changed_places
 from featurelake.sources.sinks import new_output_dir, write_features
+from featurelake.sources.tables import read_features
 
 
 def area_envelopes(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,22 +36,21 @@ def _places(spark: SparkSession, folder: str) -> DataFrame:
 
 def intersects_semi_join(spark: SparkSession, folder: str) -> DataFrame:
     """Current-release places meeting at least one area, each row once."""
-    return S.semi_join_areas(_places(spark, folder), _prepared(spark, folder), how="left_semi").select("id", "version")
+    return S.semi_join_areas(_places(spark, folder), _prepared(spark, folder), how="left_semi", points=True).select("id", "version")
 
 
 def intersects_anti_join(spark: SparkSession, folder: str) -> DataFrame:
     """Current-release places meeting no area (NULL or bad geometry included)."""
-    return S.semi_join_areas(_places(spark, folder), _prepared(spark, folder), how="left_anti").select("id", "version")
+    return S.semi_join_areas(_places(spark, folder), _prepared(spark, folder), how="left_anti", points=True).select("id", "version")
 
 
 def features_per_area(spark: SparkSession, folder: str) -> DataFrame:
     """Per area, the current-release places and segments that intersect it."""
     prepared = _prepared(spark, folder)
-    plan = S.GridPlan(prepared)
     segs = S.shape_in_degrees(current_features(spark, folder, "segment"))
     places = _places(spark, folder)
-    n_places = S.area_counts(prepared, S.intersecting_pairs(places.select("shape"), prepared, plan=plan), "n_places")
-    n_segs = S.area_counts(prepared, S.intersecting_pairs(segs.select("shape"), prepared, plan=plan), "n_segments")
+    n_places = S.area_counts(prepared, S.intersecting_pairs(places.select("shape"), prepared, points=True), "n_places")
+    n_segs = S.area_counts(prepared, S.intersecting_pairs(segs.select("shape"), prepared), "n_segments")
     return (
         prepared.select("area_id", "label")
         .join(n_places, "area_id")
@@ -66,6 +67,35 @@ def trail_segments_per_area(spark: SparkSession, folder: str) -> DataFrame:
     return S.area_counts(prepared, S.intersecting_pairs(trails, prepared), "n_trails")
 
 
+def area_changes_per_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Per area, the places added, removed or changed between the two latest complete releases.
+
+    A place counts once in every area that its point lies in, in either release.
+    """
+    prepared = _prepared(spark, folder)
+    changes = changed_places(spark, folder).select("id", "change", "releases")
+    places = read_features(spark, folder, "place").select("id", "release", "geometry").join(changes, "id")
+    moved = places.where(F.array_contains("releases", F.col("release"))).select("id", "change", "geometry").distinct()
+    pairs = S.intersecting_pairs(S.shape_in_degrees(moved).drop("geometry"), prepared, points=True)
+    kinds = ["added", "removed", "changed"]
+    counts = pairs.select("id", "change", "area_id").distinct().groupBy("area_id").agg(
+        *[F.count(F.when(F.col("change") == kind, 1)).alias(f"n_{kind}") for kind in kinds]
+    )
+    return prepared.select("area_id", "label").join(counts, "area_id", "left").fillna(0, [f"n_{kind}" for kind in kinds])
+
+
+def places_in_buildings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current-release place with the buildings that it stands in, or NULLs when there is none."""
+    buildings = current_features(spark, folder, "building").dropDuplicates(["id"])
+    outlines = S.prepare_areas(
+        buildings.select(F.col("id").alias("building_id"), F.col("class").alias("building_class"), "height", "geometry", F.lit(4326).alias("srid"))
+    )
+    places = current_features(spark, folder, "place").select("id", "geometry").dropDuplicates(["id"])
+    columns = ("building_id", "building_class", "height")
+    inside = S.intersecting_pairs(S.shape_in_degrees(places).drop("geometry"), outlines, area_columns=columns, key="building_id", points=True)
+    return places.select("id").join(inside.select("id", *columns), "id", "left")
+
+
 def extract_by_area(spark: SparkSession, folder: str) -> DataFrame:
     """Store the current-release places intersecting the areas of interest (returned).
 
@@ -83,5 +113,5 @@ def extract_by_area(spark: SparkSession, folder: str) -> DataFrame:
     else:
         window = (ext["xmin"], ext["ymin"], ext["xmax"], ext["ymax"])
         inside = S.bbox_filter(places, window, validate=False)
-        kept = S.semi_join_areas(S.shape_in_degrees(inside), prepared, how="left_semi").drop("shape")
+        kept = S.semi_join_areas(S.shape_in_degrees(inside), prepared, how="left_semi", points=True).drop("shape")
     return write_features(kept.drop("release"), new_output_dir(spark, "extract_by_area"))

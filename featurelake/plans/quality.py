@@ -66,6 +66,11 @@ def duplicate_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def release_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Places added, removed or changed between the previous and the current complete release."""
+    return changed_places(spark, folder).drop("releases")
+
+
+def changed_places(spark: SparkSession, folder: str) -> DataFrame:
+    """The same with ``releases``, the two that were compared."""
     cur = current_release(spark, folder)
     prev = catalog.previous_release(catalog_files(spark, folder), cur)
     df = read_features(spark, folder, "place")
@@ -85,7 +90,8 @@ def release_changes(spark: SparkSession, folder: str) -> DataFrame:
         .when(F.col("in_new").isNull(), F.lit("removed"))
         .when(F.col("old_version") != F.col("new_version"), F.lit("changed"))
     )
-    return versions.select("id", change.alias("change"), "old_version", "new_version").where(
+    releases = F.array(*map(F.lit, rels)).alias("releases")
+    return versions.select("id", change.alias("change"), "old_version", "new_version", releases).where(
         F.col("change").isNotNull()
     )
 

@@ -6,10 +6,10 @@ import math
 import struct
 
 import pytest
-from pyspark.sql import functions as F
 
 from featurelake.functions.wkb import parse_wkb, shape_centroid
 from featurelake.operators import spatial as S
+from featurelake.plans import areas, catalog_reports
 
 
 def wkb_point(x, y, big=False):
@@ -106,10 +106,8 @@ def test_geometry_quality_labels(spark):
 
 
 def _areas(spark):
-    # Square with a hole, a triangle, and a Web Mercator copy of a small square.
+    # Square with a hole, a triangle and an area without geometry.
     tri = [(10, 0), (14, 0), (10, 4), (10, 0)]
-    merc = [(x * 111319.49079327357, y) for x, y in [(20, 0), (21, 0), (21, 0.0), (20, 0)]]
-    del merc
     rows = [
         (1, "holed", 4326, wkb_polygon([SQUARE, HOLE])),
         (2, "triangle", 4326, wkb_polygon([tri])),
@@ -197,4 +195,88 @@ def test_bbox_filter_is_strict_and_pushed_down(spark, sf001):
     # A float edge just below the double window edge is inside.
     near = spark.createDataFrame([((9.70, 9.80, 44.40, 44.41),)], "bbox struct<xmin:float,xmax:float,ymin:float,ymax:float>")
     assert S.bbox_filter(near, (9.55, 44.35, 9.70, 44.47)).count() == 1
-    assert F.lit(1) is not None
+
+
+def test_tiny_areas_and_long_lines_take_few_cells(spark):
+    tiny = [(i, 4326, wkb_polygon([[(i, i), (i + 1e-5, i), (i + 1e-5, i + 1e-5), (i, i)]])) for i in range(20)]
+    empty = (99, 4326, wkb_polygon([]))
+    prepared = S.prepare_areas(spark.createDataFrame([*tiny, empty], "area_id int, srid int, geometry binary"))
+    lines = spark.createDataFrame([("long", wkb_line([(-5, -5), (30, 30)])), ("short", wkb_line([(3, 3), (3.00001, 3)]))], "name string, geometry binary")
+    shaped = S.shape_in_degrees(lines)
+    levels = [r[0] for r in prepared.select("__a_level").distinct().collect() if r[0] is not None]
+    assert S.feature_cells(shaped, "shape", levels).count() <= 2 * 2 * 9
+    pairs = S.intersecting_pairs(shaped, prepared)
+    assert sorted((r["name"], r["area_id"]) for r in pairs.collect()) == [("long", i) for i in range(20)] + [("short", 3)]
+    counts = {r["area_id"]: r["n"] for r in S.area_counts(prepared, pairs, "n").collect()}
+    assert counts == {i: 2 if i == 3 else 1 for i in range(20)} | {99: 0}
+
+
+def _inside(x, y, rings):
+    """Even-odd test of a point against all rings of one polygon, boundary included."""
+    odd = False
+    for xs, ys in rings:
+        for i in range(len(xs)):
+            ax, ay, bx, by = xs[i - 1], ys[i - 1], xs[i], ys[i]
+            if (bx - ax) * (y - ay) == (by - ay) * (x - ax) and min(ax, bx) <= x <= max(ax, bx) and min(ay, by) <= y <= max(ay, by):
+                return True
+            if (ay > y) != (by > y) and x < ax + (y - ay) * (bx - ax) / (by - ay):
+                odd = not odd
+    return odd
+
+
+def _shape(buf):
+    try:
+        return parse_wkb(bytes(buf))[1] if buf is not None else None
+    except ValueError:
+        return None
+
+
+def _place_points(spark, folder, releases):
+    rows = spark.read.parquet(f"{folder}/place_features.parquet").select("id", "version", "release", "geometry").collect()
+    shapes = [(r["id"], r["version"], r["release"], _shape(r["geometry"])) for r in rows if r["release"] in releases]
+    return [(i, v, rel, (m[0][0][0][0], m[0][0][1][0]) if m else None) for i, v, rel, m in shapes]
+
+
+def _area_shapes(spark, folder):
+    """Members of each area in degrees."""
+    out = {}
+    for r in spark.read.parquet(f"{folder}/study_areas.parquet").collect():
+        members = _shape(r["geometry"])
+        if members is not None:
+            if r["srid"] == 3857:
+                lat = [[[math.degrees(2 * math.atan(math.exp(y / 6378137.0)) - math.pi / 2) for y in ys] for _, ys in m] for m in members]
+                members = [[([math.degrees(x / 6378137.0) for x in ring[0]], lat[i][j]) for j, ring in enumerate(m)] for i, m in enumerate(members)]
+            out[r["area_id"]] = members
+    return out
+
+
+def test_area_queries_match_brute_force(spark, odd):
+    complete = {r["release"] for r in catalog_reports.complete_releases(spark, odd).collect()}
+    current, previous = sorted(complete)[-1], sorted(complete)[-2]
+    shapes = _area_shapes(spark, odd)
+    meets = lambda p: {a for a, members in shapes.items() if p and any(_inside(*p, m) for m in members)}
+    places = [(i, v, rel, meets(p)) for i, v, rel, p in _place_points(spark, odd, {current, previous})]
+    now = [p for p in places if p[2] == current]
+
+    got = areas.features_per_area(spark, odd).collect()
+    assert {r["area_id"]: r["n_places"] for r in got} == {a: sum(a in p[3] for p in now) for a in shapes}
+    assert sorted(map(tuple, areas.intersects_semi_join(spark, odd).collect())) == sorted((i, v) for i, v, _, m in now if m)
+    assert sorted(map(tuple, areas.intersects_anti_join(spark, odd).collect())) == sorted((i, v) for i, v, _, m in now if not m)
+
+    old, new = ({i: v for i, v, rel, _ in places if rel == r} for r in (previous, current))
+    kind = {i: "n_added" if i not in old else "n_removed" if i not in new else "n_changed" for i in old.keys() | new.keys() if old.get(i) != new.get(i)}
+    expected = {a: {k: len({i for i, _, _, m in places if a in m and kind.get(i) == k}) for k in ("n_added", "n_removed", "n_changed")} for a in shapes}
+    changes = areas.area_changes_per_release(spark, odd).drop("label").collect()
+    assert {r["area_id"]: {k: r[k] for k in ("n_added", "n_removed", "n_changed")} for r in changes} == expected
+
+
+def test_places_in_buildings_match_brute_force(spark, odd):
+    current = catalog_reports.current_release(spark, odd).collect()[0]["release"]
+    rows = spark.read.parquet(f"{odd}/building_features.parquet").where(f"release = '{current}'").collect()
+    buildings = {r["id"]: (_shape(r["geometry"]) or [], r["class"], r["height"]) for r in rows}
+    expected = set()
+    for i, _, _, p in _place_points(spark, odd, {current}):
+        found = {(i, b, c, h) for b, (members, c, h) in buildings.items() if p and any(_inside(*p, m) for m in members)}
+        expected |= found or {(i, None, None, None)}
+    got = list(map(tuple, areas.places_in_buildings(spark, odd).collect()))
+    assert len(got) == len(set(got)) and set(got) == expected
