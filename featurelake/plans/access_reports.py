@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featurelake.operators import access as AC
 from featurelake.plans.common import current_features
-from featurelake.sources.sinks import flat_features, new_output_dir, write_published
+from featurelake.sources.sinks import flat_features, new_output_dir, read_published, write_published
 from featurelake.sources.tables import SEGMENT_EXPORTS_TABLE, read_features, read_table
 
 _KEYS = ["id", "release", "version"]
@@ -41,7 +41,7 @@ def access_flags_job(spark: SparkSession, folder: str) -> DataFrame:
     flagged = AC.add_access_flags(df)
     target = new_output_dir(spark, "access_flags_job")
     write_published(flat_features(flagged), target)
-    return spark.read.parquet(target)
+    return read_published(spark, target)
 
 
 def access_keys_from_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from featurelake.operators import attributes as A
 from featurelake.operators.access import add_access_keys
+from featurelake.operators.merging import merge_features as merge, numbered
 from featurelake.operators.nested import nested_to_json as to_json_columns
 from featurelake.operators.spatial import (
     add_centroid,
@@ -17,16 +18,17 @@ from featurelake.operators.spatial import (
     to_spatial_frame as spatial_frame,
     validate_window,
 )
-from featurelake.plans.common import STUDY_WINDOW, current_features, current_release
+from featurelake.operators.taxonomy import taxonomy_join
+from featurelake.plans.common import STUDY_WINDOW, current_features, current_release, parsed_taxonomy
 from featurelake.sources.sinks import (
     flat_features,
     new_output_dir,
-    path_exists,
+    read_published,
     split_by_value as split_layers,
     write_features as store_features,
     write_published,
 )
-from featurelake.sources.tables import FEATURE_TABLES, check_feature_type, read_features
+from featurelake.sources.tables import FEATURE_TABLES, PLACE_EXPORTS_TABLE, check_feature_type, read_features, read_table
 
 
 def scan(spark: SparkSession, folder: str, feature_type: str, window=None) -> DataFrame:
@@ -76,14 +78,17 @@ def load_features(spark: SparkSession, folder: str, feature_type: str = "segment
     return spatial_frame(scan(spark, folder, feature_type, window))
 
 
-def to_spatial_frame(spark: SparkSession, folder: str) -> DataFrame:
-    """Every place as a flat table with decoded, EPSG:4326-tagged geometry."""
-    return spatial_frame(read_features(spark, folder, "place"), observation=Observation("geometry_check"))
+def to_spatial_frame(spark: SparkSession, folder: str, observation: Observation | None = None) -> DataFrame:
+    """Every place as a flat table with decoded, EPSG:4326-tagged geometry.
+
+    After an action on the result, ``observation.get["undecodable"]`` is the number of geometries that failed.
+    """
+    return spatial_frame(read_features(spark, folder, "place"), observation=observation)
 
 
-def decode_geometry(spark: SparkSession, folder: str) -> DataFrame:
-    """Every building with its decoded shape; undecodable geometry is counted and kept as NULL."""
-    df = decode(read_features(spark, folder, "building"), observation=Observation("geometry_decode"))
+def decode_geometry(spark: SparkSession, folder: str, observation: Observation | None = None) -> DataFrame:
+    """Every building with its decoded shape; undecodable geometry is kept as NULL and counted by ``observation``."""
+    df = decode(read_features(spark, folder, "building"), observation=observation)
     return df.select("id", "release", "version", "shape")
 
 
@@ -150,7 +155,41 @@ def enrich_segments(spark: SparkSession, folder: str) -> DataFrame:
     enriched = add_access_keys(A.add_trail_flag(A.add_primary_name(df)))
     target = new_output_dir(spark, "enrich_segments")
     write_published(enriched, target)
-    return spark.read.parquet(target).select("id", "version", "primary_name", "trail", "access_keys")
+    return read_published(spark, target).select("id", "version", "primary_name", "trail", "access_keys")
+
+
+def enrich_place_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Current-release places with name, categories, website and category ancestry, written with all their columns."""
+    df = current_features(spark, folder, "place")
+    named = A.add_website(A.add_alternate_category(A.add_primary_category(A.add_primary_name(df))))
+    enriched = taxonomy_join(named, parsed_taxonomy(spark, folder))
+    target = new_output_dir(spark, "enrich_place_attributes")
+    write_published(enriched, target)
+    added = [c for c in enriched.columns if c not in df.columns]
+    return read_published(spark, target).select("id", "version", *added)
+
+
+def merge_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Current-release features of all types as one table, repeated rows kept; columns that a type lacks are NULL."""
+    return merge([current_features(spark, folder, t).withColumn("type", F.lit(t)) for t in FEATURE_TABLES])
+
+
+def refresh_place_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored place table brought up to the current release, written as a new table.
+
+    Stored places of the release keep their object_id and edit_time and take all else from it; others go.  New places are
+    numbered on from the greatest stored object_id.
+    """
+    stored = read_table(spark, folder, PLACE_EXPORTS_TABLE)
+    columns = [c for c in stored.columns if c not in ("object_id", "edit_time")]
+    places = to_json_columns(current_features(spark, folder, "place").select(*columns).dropDuplicates(["id"]))
+    kept = stored.select("object_id", "id", "edit_time").join(places, "id")
+    last = stored.agg(F.coalesce(F.max("object_id"), F.lit(0))).collect()[0][0]
+    added = numbered(places.join(stored.select("id"), "id", "left_anti"), "id", "object_id", last + 1)
+    refreshed = kept.unionByName(added.withColumn("edit_time", F.current_timestamp())).select(*stored.columns)
+    target = new_output_dir(spark, "refresh_place_exports")
+    write_published(refreshed, target)
+    return read_published(spark, target)
 
 
 def extract_all_types(spark: SparkSession, folder: str, window=STUDY_WINDOW, output: str | None = None) -> DataFrame:
@@ -166,13 +205,11 @@ def extract_all_types(spark: SparkSession, folder: str, window=STUDY_WINDOW, out
     release = current_release(spark, folder)
     for t in FEATURE_TABLES:
         target = f"{output}/type={t}"
-        if path_exists(spark, target):
-            continue
         df = window_filter(read_features(spark, folder, t).where(F.col("release") == release), window, validate=False)
         write_published(flat_features(df.drop("release")), target)
     counts = None
     for t in FEATURE_TABLES:
-        c = spark.read.parquet(f"{output}/type={t}").agg(
+        c = read_published(spark, f"{output}/type={t}").agg(
             F.lit(t).alias("type"), F.count(F.lit(1)).alias("rows_written")
         )
         counts = c if counts is None else counts.unionByName(c)

@@ -15,6 +15,9 @@ beats ``2026-02-18.10``).
 
 from __future__ import annotations
 
+import json
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -174,3 +177,53 @@ def release_completeness_report(files: DataFrame, min_themes: int = MIN_THEMES)
         "data_files",
         "data_bytes",
     )
+
+
+# ------------------------------------------------------------ reading datasets
+
+
+def geometry_column(spark: SparkSession, file: str, df: DataFrame) -> str:
+    """The primary geometry column that a dataset declares: in the ``geo`` entry of its Parquet footer, or as a column tagged WKB.
+
+    Raises ValueError when none is declared or the declared one does not exist.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(file), conf)
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+    try:
+        geo = reader.getFileMetaData().getKeyValueMetaData().get("geo")
+    finally:
+        reader.close()
+    tagged = [f.name for f in df.schema.fields if f.metadata.get("encoding") == "WKB"]
+    declared = json.loads(geo).get("primary_column") if geo else next(iter(tagged), None)
+    if declared is None:
+        raise ValueError(f"{file} declares no geometry column")
+    if declared not in df.columns:
+        raise ValueError(f"{file} declares the geometry column {declared!r} but has no such column")
+    return declared
+
+
+def read_release(spark: SparkSession, root: str, types: list[str] | None = None, release: str | None = None) -> dict[str, DataFrame]:
+    """Datasets of a catalog tree by type, with the declared geometry column named ``geometry``.
+
+    Without ``release``, the current one is read; a chosen one needn't be complete.  Without
+    ``types``, all that the release holds are read; an unknown one raises ValueError.
+    """
+    if release is None:
+        release = current_release(catalog_scan(list_catalog(spark, root)))
+    files = catalog_scan(list_catalog(spark, f"{root}/release/{release}"))
+    samples = {r["type"]: r["file"] for r in files.groupBy("type").agg(F.max(F.struct("theme", "path"))["path"].alias("file")).collect()}
+    unknown = sorted(set(types or []) - set(samples))
+    if unknown:
+        raise ValueError(f"unknown feature types {unknown}; valid types are: {', '.join(sorted(samples))}")
+    out = {}
+    for name in sorted(types or samples):
+        df = spark.read.parquet(samples[name].rpartition("/")[0])
+        out[name] = df.withColumnRenamed(geometry_column(spark, samples[name], df), "geometry")
+    return out
+
+
+def release_features(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
+    """Every stored feature of a release, whatever its type: type, id, version and geometry."""
+    found = read_release(spark, root, release=release)
+    return reduce(DataFrame.unionByName, [df.select(F.lit(t).alias("type"), "id", "version", "geometry") for t, df in found.items()])

@@ -5,9 +5,9 @@ metadata (encoding WKB, EPSG:4326), which Spark keeps in the Parquet schema.
 Nested attributes are written as JSON text, since flat-feature consumers
 cannot hold nested types.
 
-Jobs that must never leave a partial dataset write into a staging folder
-beside the target and move it into place with one rename once Spark's
-commit has finished; a restarted job skips targets that already exist.
+Jobs that must never leave a partial dataset write each version of it into a
+folder of its own and mark that folder last.  Readers take the newest marked
+version, so a stop at any point, on any storage, leaves the one before in force.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from featurelake.operators.nested import nested_to_json
 
+# Empty file that marks a finished version.
+FINISHED = "_FINISHED"
+
 GEOMETRY_METADATA_WKB = {"encoding": "WKB", "crs": "EPSG:4326", "srid": 4326}
 
 
@@ -63,25 +66,27 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.getFileStatus(p).isDirectory())
 
 
-def publish(spark: SparkSession, staged: str, target: str) -> None:
-    """Move a fully written staging folder to its final name with one rename."""
-    fs, src = _fs(spark, staged)
-    _, dst = _fs(spark, target)
-    parent = dst.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    if not fs.rename(src, dst):
-        raise RuntimeError(f"could not publish {staged} as {target}")
+def published_version(spark: SparkSession, target: str) -> str | None:
+    """Folder of the newest finished version of a published dataset; None when there is none."""
+    fs, p = _fs(spark, target)
+    if not fs.exists(p):
+        return None
+    names = sorted(child.getPath().getName() for child in fs.listStatus(p) if child.isDirectory())
+    finished = [n for n in names if fs.exists(_fs(spark, f"{target}/{n}/{FINISHED}")[1])]
+    return f"{target}/{finished[-1]}" if finished else None
+
+
+def read_published(spark: SparkSession, target: str) -> DataFrame:
+    """The newest finished version of a published dataset."""
+    version = published_version(spark, target)
+    if version is None:
+        raise FileNotFoundError(f"no finished version of {target}")
+    return spark.read.parquet(version)
 
 
 # ------------------------------------------------------------------- writers
@@ -111,22 +116,31 @@ def write_features(df: DataFrame, path: str, geometry: str = "geometry", mode: s
 
 
 def write_published(df: DataFrame, target: str) -> bool:
-    """Write ``df`` to ``target`` all or nothing; returns False when ``target`` already exists.
-
-    The data lands in ``<parent>/_staging/<name>-<id>`` first (hidden from
-    readers by the leading underscore) and is renamed into place after the
-    write commits, so a stopped job never leaves a partial or doubled dataset.
-    """
-    spark = df.sparkSession
-    if path_exists(spark, target):
+    """Write ``df`` as the dataset ``target``, all or nothing; returns False when a finished one exists."""
+    if published_version(df.sparkSession, target):
         return False
-    parent, _, name = target.rstrip("/").rpartition("/")
-    staged = f"{parent}/_staging/{name}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(staged)
-    publish(spark, staged, target)
+    write_version(df, target)
     return True
 
 
+def write_version(df: DataFrame, target: str) -> str:
+    """Write ``df`` as the new version of ``target``, which may read the one before; returns its folder."""
+    spark = df.sparkSession
+    before = published_version(spark, target)
+    number = int(before.rpartition("/")[2].split("-")[0]) + 1 if before else 0
+    version = f"{target}/{number:012d}-{uuid.uuid4().hex}"
+    df.write.parquet(version)
+    fs, marker = _fs(spark, f"{version}/{FINISHED}")
+    fs.create(marker).close()
+    return version
+
+
+def remove_version(spark: SparkSession, version: str) -> None:
+    """Remove a version that the caller wrote in this run."""
+    fs, p = _fs(spark, version)
+    fs.delete(p, True)
+
+
 def layer_name(prefix: str, value) -> "F.Column":
     """``<prefix>_<value>``; NULL becomes ``<prefix>_None``."""
     return F.concat(F.lit(prefix + "_"), F.coalesce(value.cast("string"), F.lit("None")))

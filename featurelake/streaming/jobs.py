@@ -4,8 +4,8 @@ Each job reads a table as a file stream, applies the same stateless
 operators as the batch jobs (they are plain projections and filters, so they
 run unchanged on streams) and writes to a sink whose commit protocol makes
 restarts exact: file sinks record committed files in their metadata log,
-and the upsert sinks write one all-or-nothing folder per micro-batch id, so
-a batch replayed after a stop is recognised and skipped.
+and the upsert sinks publish a new version of their table per micro-batch,
+in which a batch replayed after a stop changes nothing.
 
 Every ``run_*`` function takes explicit source, output and checkpoint
 locations plus trigger options; the ``(spark, folder)`` functions run a job
@@ -26,7 +26,7 @@ from featurelake.operators.spatial import validate_window, window_predicate
 from featurelake.operators.taxonomy import taxonomy_join
 from featurelake.plans.common import STUDY_WINDOW, current_release, parsed_taxonomy
 from featurelake.sources import catalog
-from featurelake.sources.sinks import layer_name, is_folder, new_output_dir, path_exists, write_published
+from featurelake.sources.sinks import is_folder, layer_name, new_output_dir, published_version, read_published, remove_version, write_version
 from featurelake.sources.tables import LISTING_TABLE, PLACE_EXPORTS_TABLE, table_path
 
 # ------------------------------------------------------------------ helpers
@@ -64,28 +64,31 @@ def _file_sink(df: DataFrame, output: str, checkpoint: str, trigger: dict | None
     _run(writer.outputMode("append"), trigger)
 
 
-def _batch_log_sink(df: DataFrame, output: str, checkpoint: str, trigger: dict | None, mode: str) -> None:
-    """Write each micro-batch to ``<output>/batch_id=<id>`` exactly once (replays are skipped)."""
+def _upsert_sink(df: DataFrame, output: str, checkpoint: str, trigger: dict | None, mode: str, keys: list[str], order: list[str]) -> None:
+    """Keep the table published at ``output`` at one row per key: the greatest by ``order``, then the last to arrive."""
+    written: list[str] = []
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        target = f"{output}/batch_id={batch_id}"
-        if not path_exists(batch.sparkSession, target):
-            write_published(batch, target)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.withColumn("__arrived", F.lit(1))
+        if published_version(spark, output):
+            rows = read_published(spark, output).withColumn("__arrived", F.lit(0)).unionByName(rows)
+        written.append(write_version(latest_by_key(rows, keys, [*order, "__arrived"]).drop("__arrived"), output))
+        if len(written) > 2:  # a reader may still be at the version before
+            remove_version(spark, written.pop(0))
 
-    writer = df.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).outputMode(mode)
-    _run(writer, trigger)
+    _run(df.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).outputMode(mode), trigger)
 
 
-def latest_by_key(log: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Current content of an upsert log: per key, the row with the greatest ``order`` values."""
+def latest_by_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Per key, the row with the greatest ``order`` values."""
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
-    return log.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") == 1).drop("__rank")
+    return rows.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") == 1).drop("__rank")
 
 
-def _read_log(spark: SparkSession, output: str, schema) -> DataFrame:
-    if not path_exists(spark, output):
-        return spark.createDataFrame([], schema.add("batch_id", "long"))
-    return spark.read.schema(schema.add("batch_id", "long")).parquet(output)
+def _upserted(spark: SparkSession, output: str, schema) -> DataFrame:
+    """The published table, or an empty one when no row has arrived."""
+    return read_published(spark, output) if published_version(spark, output) else spark.createDataFrame([], schema)
 
 
 # --------------------------------------------------------------- transforms
@@ -161,11 +164,11 @@ def run_split_by_class(spark, rows: DataFrame, output: str, checkpoint: str, tri
 
 
 def run_export_enrichment(spark, rows: DataFrame, output: str, checkpoint: str, trigger=None):
-    _batch_log_sink(export_attribute_rows(rows), output, checkpoint, trigger, "append")
+    _upsert_sink(export_attribute_rows(rows), output, checkpoint, trigger, "append", ["object_id"], ["edit_time"])
 
 
 def run_complete_releases(spark, listing: DataFrame, output: str, checkpoint: str, trigger=None):
-    _batch_log_sink(release_theme_firsts(listing), output, checkpoint, trigger, "update")
+    _upsert_sink(release_theme_firsts(listing), output, checkpoint, trigger, "update", ["release", "theme"], [])
 
 
 # --------------------------------------------------- (spark, folder) queries
@@ -214,8 +217,7 @@ def stream_export_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     rows = stream_table(spark, folder, PLACE_EXPORTS_TABLE)
     run_export_enrichment(spark, rows, out, ck)
     schema = export_attribute_rows(spark.read.parquet(table_path(folder, PLACE_EXPORTS_TABLE))).schema
-    log = _read_log(spark, out, schema)
-    return latest_by_key(log, ["object_id"], ["edit_time", "batch_id"]).drop("batch_id")
+    return _upserted(spark, out, schema)
 
 
 def stream_complete_releases(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,8 +226,7 @@ def stream_complete_releases(spark: SparkSession, folder: str) -> DataFrame:
     listing = stream_table(spark, folder, LISTING_TABLE)
     run_complete_releases(spark, listing, out, ck)
     schema = release_theme_firsts(spark.read.parquet(table_path(folder, LISTING_TABLE))).schema
-    state = latest_by_key(_read_log(spark, out, schema), ["release", "theme"], ["batch_id"]).drop("batch_id")
-    return completed_releases(state)
+    return completed_releases(_upserted(spark, out, schema))
 
 
 # Reference SQL (DuckDB) stating the final results of two streaming jobs.

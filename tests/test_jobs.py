@@ -5,12 +5,17 @@ from __future__ import annotations
 import json
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from featurelake.operators.nested import nested_to_json
-from featurelake.plans import extracts
-from featurelake.sources.sinks import split_by_value, write_features, write_published
+from featurelake.plans import attribute_reports, extracts, taxonomy_reports
+from featurelake.plans.common import current_release
+from featurelake.sources import catalog
+from featurelake.sources.sinks import read_published, split_by_value, write_features, write_published, write_version
 from featurelake.sources.tables import read_features
 from featurelake.streaming import jobs as J
 
@@ -61,7 +66,15 @@ def test_published_writes_are_all_or_nothing(spark):
     target = f"{scratch()}/published"
     assert write_published(df, target)
     assert not write_published(df, target)
-    assert spark.read.parquet(target).count() == 5
+    assert read_published(spark, target).count() == 5
+    # A version without its marker, as a stopped job leaves it, is not read and not taken as finished.
+    spark.range(7).write.parquet(f"{target}/999999999999-stopped")
+    assert read_published(spark, target).count() == 5
+    write_version(read_published(spark, target).union(spark.range(1)), target)
+    assert read_published(spark, target).count() == 6
+    stopped = f"{scratch()}/stopped"
+    spark.range(7).write.parquet(f"{stopped}/000000000000-stopped")
+    assert write_published(df, stopped) and read_published(spark, stopped).count() == 5
 
 
 def test_extract_all_types_resumes_without_duplicates(spark, sf001):
@@ -100,9 +113,16 @@ def test_stream_upsert_restart_is_exact(spark, sf001):
     out, ck = f"{base}/out", f"{base}/ck"
     J.run_export_enrichment(spark, J.stream_files(spark, src, schema, max_files=1), out, ck, trigger={"once": True})
     J.run_export_enrichment(spark, J.stream_files(spark, src, schema, max_files=1), out, ck)
-    log = spark.read.parquet(out)
-    latest = J.latest_by_key(log, ["object_id"], ["edit_time", "batch_id"])
-    assert latest.count() == spark.read.parquet(src).count() == log.count()
+    table = read_published(spark, out)
+    assert sorted(r[0] for r in table.select("object_id").collect()) == sorted(r[0] for r in spark.read.parquet(src).select("object_id").collect())
+    # A later and an earlier edit of one row, made up for the test: the table keeps the later one.
+    row = spark.read.parquet(src).orderBy("object_id").limit(1)
+    for days, name in ((1, "later"), (-1, "earlier")):
+        edit = row.withColumn("edit_time", F.col("edit_time") + F.expr(f"INTERVAL {days} DAYS")).withColumn("names", F.lit(json.dumps({"primary": name})))
+        edit.write.mode("append").parquet(src)
+    J.run_export_enrichment(spark, J.stream_files(spark, src, schema, max_files=1), out, ck)
+    after = read_published(spark, out)
+    assert after.count() == table.count() and after.orderBy("object_id").first()["primary_name"] == "later"
 
 
 def test_stream_complete_releases_matches_batch(spark, sf001):
@@ -149,8 +169,6 @@ def test_a_table_of_part_files_streams_whole(spark, sf001, tmp_path):
 
 
 def test_a_newer_release_is_read_within_the_session(spark, tmp_path):
-    from featurelake.plans.common import current_release
-
     def publish(release):
         rows = [(f"s3://c/release/{release}/theme=t{i}/type=x{i}/a.parquet", 1) for i in range(5)]
         listing = spark.createDataFrame(rows, "path string, size_bytes long").selectExpr("*", "timestamp'2026-01-01' AS modified")
@@ -160,3 +178,75 @@ def test_a_newer_release_is_read_within_the_session(spark, tmp_path):
     assert current_release(spark, str(tmp_path)) == "2026-01-01.0"
     publish("2026-02-01.0")
     assert current_release(spark, str(tmp_path)) == "2026-02-01.0"
+
+
+def test_refreshed_exports_follow_the_current_release(spark, odd, tmp_path):
+    stored = {r["object_id"]: r for r in spark.read.parquet(f"{odd}/place_exports.parquet").collect()}
+    release = current_release(spark, odd)
+    places = {r["id"]: r for r in spark.read.parquet(f"{odd}/place_features.parquet").where(F.col("release") == release).collect()}
+    rows = extracts.refresh_place_exports(spark, odd).collect()
+    kept = {r["object_id"]: r for r in rows if r["object_id"] in stored}
+    assert set(kept) == {k for k, r in stored.items() if r["id"] in places}
+    assert all(r["edit_time"] == stored[k]["edit_time"] and r["id"] == stored[k]["id"] for k, r in kept.items())
+    new = [r for r in rows if r["object_id"] not in stored]
+    assert sorted(r["id"] for r in new) == sorted(set(places) - {r["id"] for r in stored.values()})
+    assert sorted(r["object_id"] for r in new) == list(range(max(stored) + 1, max(stored) + 1 + len(new)))
+    for r in rows:
+        place = places[r["id"]]
+        assert (r["confidence"], r["geometry"]) == (place["confidence"], place["geometry"])
+        assert json.loads(r["categories"]) == (place["categories"] and place["categories"].asDict())
+        assert json.loads(r["websites"]) == place["websites"]
+
+
+def test_merged_features_keep_every_row(spark, odd):
+    release = current_release(spark, odd)
+    merged = extracts.merge_features(spark, odd)
+    counts = {r["type"]: r["count"] for r in merged.groupBy("type").count().collect()}
+    assert counts == {t: read_features(spark, odd, t).where(F.col("release") == release).count() for t in ("place", "segment", "building")}
+    assert merged.where("type = 'place' AND height IS NOT NULL").isEmpty()
+
+
+def test_enriched_places_carry_the_attributes_of_their_own_queries(spark, odd):
+    release = current_release(spark, odd)
+    enriched = extracts.enrich_place_attributes(spark, odd)
+    for query in (attribute_reports.primary_name, attribute_reports.website, attribute_reports.alternate_category, taxonomy_reports.taxonomy_join):
+        expected = query(spark, odd)
+        expected = expected.where(F.col("release") == release).drop("release") if "release" in expected.columns else expected
+        got = enriched.select(*expected.columns)
+        assert got.exceptAll(expected).isEmpty() and got.count() == read_features(spark, odd, "place").where(F.col("release") == release).count()
+
+
+def test_undecodable_geometries_are_counted(spark, odd):
+    seen = Observation("failures")
+    rows = extracts.decode_geometry(spark, odd, seen).collect()
+    nulls = read_features(spark, odd, "building").where("geometry IS NULL").count()
+    assert seen.get == {"undecodable": sum(r["shape"] is None for r in rows) - nulls, "null_geometry": nulls}
+
+
+def test_a_release_tree_is_read_by_type_and_release(spark, tmp_path):
+    def store(release, theme, name, rows, geometry="geometry", declared="geometry"):
+        folder = tmp_path / "release" / release / f"theme={theme}" / f"type={name}"
+        folder.mkdir(parents=True)
+        table = pa.table({"id": [f"{release}/{r}" for r in rows], "version": [0] * len(rows), geometry: [b"x"] * len(rows)})
+        geo = {"geo": json.dumps({"primary_column": declared})} if declared else {}
+        pq.write_table(table.replace_schema_metadata(geo), folder / "part-0.parquet")
+
+    for i in range(5):
+        store("2026-01-01.0", f"t{i}", "connector" if i == 0 else f"x{i}", ["a", "b"], "outline", "outline")
+    store("2026-02-01.0", "t0", "connector", ["c"])
+    store("2026-02-01.0", "t1", "undeclared", ["c"], declared=None)
+    store("2026-02-01.0", "t2", "mistaken", ["c"], declared="shape")
+    root = f"file:{tmp_path}"
+
+    def ids(**choice):
+        return sorted(r["id"] for r in catalog.read_release(spark, root, ["connector"], **choice)["connector"].select("id", "geometry").collect())
+
+    assert ids() == ["2026-01-01.0/a", "2026-01-01.0/b"]  # the newest release is incomplete
+    assert ids(release="2026-02-01.0") == ["2026-02-01.0/c"]
+    assert catalog.release_features(spark, root).count() == 10
+    with pytest.raises(ValueError, match="valid types are: connector, x1"):
+        catalog.read_release(spark, root, ["road"])
+    with pytest.raises(ValueError, match="declares no geometry"):
+        catalog.read_release(spark, root, ["undeclared"], "2026-02-01.0")
+    with pytest.raises(ValueError, match="no such column"):
+        catalog.read_release(spark, root, ["mistaken"], "2026-02-01.0")
