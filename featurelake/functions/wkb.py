@@ -18,6 +18,7 @@ import struct
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -140,9 +141,40 @@ def parse_wkb(buf: bytes):
         raise ValueError("undecodable WKB") from exc
 
 
+# Length and first bytes of a little-endian point without Z, M or SRID.
+_POINT_SIZE, _POINT_HEADER = 21, np.frombuffer(b"\x01\x01\x00\x00\x00", np.uint8)
+
+
+def _plain_points(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Which values are plain points with coordinates, and those coordinates, without a loop over the rows."""
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[values.offset : values.offset + len(values) + 1]
+    plain = (np.diff(bounds) == _POINT_SIZE) & values.is_valid().to_numpy(zero_copy_only=False)
+    if not plain.any():
+        return plain, np.zeros((0, 2))
+    rows = np.frombuffer(data, np.uint8)[bounds[:-1][plain][:, None] + np.arange(_POINT_SIZE)]
+    xy = np.ascontiguousarray(rows[:, 5:]).view("<f8")
+    good = (rows[:, :5] == _POINT_HEADER).all(1) & ~np.isnan(xy).any(1)
+    plain[plain] = good
+    return plain, xy[good]
+
+
 def decode_wkb_arrow(values: pa.Array) -> pa.Array:
     """Vectorised decode of an Arrow binary array into the nested shape struct array."""
     values = values.cast(pa.binary()) if not pa.types.is_binary(values.type) else values
+    plain, xy = _plain_points(values) if len(values) else (np.zeros(0, bool), None)
+    if not plain.any():
+        return _decode_each(values)
+    parts = pa.StructArray.from_arrays([pa.array(xy[:, 0]), pa.array(xy[:, 1])], names=["x", "y"])
+    for _ in range(3):
+        parts = pa.ListArray.from_arrays(pa.array(np.arange(len(xy) + 1), pa.int32()), parts)
+    points = pa.StructArray.from_arrays([pa.repeat("Point", len(xy)), parts], names=["type", "parts"])
+    others = _decode_each(values.filter(pa.array(~plain)))
+    place = np.where(plain, np.cumsum(plain) - 1, len(xy) + np.cumsum(~plain) - 1)
+    return pa.concat_arrays([points, others]).take(pa.array(place))
+
+
+def _decode_each(values: pa.Array) -> pa.Array:
     n = len(values)
     types: list[str | None] = [None] * n
     valid = np.zeros(n, dtype=bool)
@@ -199,6 +231,16 @@ def decode_wkb(c: Column) -> Column:
     return _decode_udf(c)
 
 
+def wkb_type_arrow(values: pa.Array) -> pa.Array:
+    """Type name of each WKB value; NULL for bad input."""
+    return pc.struct_field(decode_wkb_arrow(values), "type")
+
+
+def wkb_type(c: Column) -> Column:
+    """Type name of WKB geometry, without its coordinates; bad input gives NULL."""
+    return F.arrow_udf(wkb_type_arrow, "string").asNondeterministic()(c)
+
+
 # ---------------------------------------------------------------- centroids
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from featurelake.functions import geometry as G
-from featurelake.functions.wkb import decode_wkb, wkb_centroid, wkb_line_centroid
+from featurelake.functions.wkb import decode_wkb, wkb_centroid, wkb_line_centroid, wkb_type
 
 SHAPE = "shape"
 
@@ -88,16 +88,12 @@ def decode_geometry(
     return out
 
 
-def geometry_type_label(geometry: Column, shape: Column) -> Column:
-    """Decoded type, 'null' for NULL input or 'invalid' for bytes that do not decode."""
-    return F.when(geometry.isNull(), F.lit("null")).when(shape.isNull(), F.lit("invalid")).otherwise(shape["type"])
-
-
 def geometry_quality(df: DataFrame, table_name: str, geometry: str = "geometry") -> DataFrame:
     """Rows per decoded geometry type of one table (with 'null' and 'invalid')."""
+    label = F.when(F.col("__missing"), F.lit("null")).otherwise(F.coalesce("__type", F.lit("invalid")))
     return (
-        df.select(F.col(geometry), decode_wkb(F.col(geometry)).alias("__shape"))
-        .select(geometry_type_label(F.col(geometry), F.col("__shape")).alias("geometry_type"))
+        df.select(F.col(geometry).isNull().alias("__missing"), wkb_type(F.col(geometry)).alias("__type"))
+        .select(label.alias("geometry_type"))
         .groupBy("geometry_type")
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(table_name).alias("table_name"), "geometry_type", "rows")
@@ -248,16 +244,20 @@ def area_index(prepared: DataFrame, key: str, points: bool = False) -> DataFrame
     return _in_cells(areas.select(F.col(key).alias("__a_key"), "__a_level", *envelope), "a", places).drop("__a_level")
 
 
-def feature_cells(features: DataFrame, shape: str, area_levels: list[int]) -> DataFrame:
+def feature_cells(features: DataFrame, shape: str, area_levels: list[int], points: bool = False) -> DataFrame:
     """Cells in which each feature looks for areas: of areas no finer than itself, and of its own level for finer ones."""
+    if points:
+        at = F.get(G.vertices(F.col(shape)), 0)
+        placed = features.withColumn("__point", at).where(F.col("__point").isNotNull())
+        sized = placed.select("*", *[F.col("__point")[axis].alias(f"__f_{axis}{end}") for axis in "xy" for end in ("min", "max")])
+        return _in_cells(sized, "f", F.array(*[_place(False, F.lit(k)) for k in sorted(area_levels)]))
     env = G.envelope(F.col(shape))
     finest = F.lit(max(area_levels))
     sized = features.select("*", *[c.alias(f"__f_{name}") for name, c in env.items()], F.least(_grid_level(env), finest).alias("__f_level"))
     sized = sized.where(F.col("__f_xmin").isNotNull())
     levels = F.filter(F.array(*map(F.lit, sorted(area_levels))), lambda k: k <= F.col("__f_level"))
-    finer = F.when(F.col("__f_level") < finest, F.array(_place(True, F.col("__f_level"))))
-    places = F.concat(F.transform(levels, lambda k: _place(False, k)), F.coalesce(finer, F.array().cast("array<struct<coarse:boolean,level:int>>")))
-    return _in_cells(sized, "f", places)
+    own = F.filter(F.array(F.col("__f_level")), lambda k: k < finest)
+    return _in_cells(sized, "f", F.concat(F.transform(levels, lambda k: _place(False, k)), F.transform(own, lambda k: _place(True, k))))
 
 
 def intersecting_pairs(
@@ -271,7 +271,7 @@ def intersecting_pairs(
     areas; ``points`` says that all features are points, which needs a smaller index.
     """
     levels = [r[0] for r in prepared_areas.select("__a_level").distinct().collect() if r[0] is not None]
-    cells = feature_cells(features, shape, levels or GRID_LEVELS[:1])
+    cells = feature_cells(features, shape, levels or GRID_LEVELS[:1], points)
     index = area_index(prepared_areas, key, points)
     corner = [
         F.col(f"__cell_{axis}") == _cell(F.greatest(f"__f_{axis}min", f"__a_{axis}min"), F.col("__level")) for axis in "xy"
@@ -282,9 +282,12 @@ def intersecting_pairs(
         & corner[0] & corner[1]
     )
     outlines = prepared_areas.select(F.col(key).alias("__key"), "__a_members", "__a_probes", *area_columns)
-    exact = G.shape_intersects_area(F.col(shape), F.col("__a_members"), F.col("__a_probes"))
+    if points:
+        exact = G.point_in_area(F.col("__f_xmin"), F.col("__f_ymin"), F.col("__a_members"))
+    else:
+        exact = G.shape_intersects_area(F.col(shape), F.col("__a_members"), F.col("__a_probes"))
     return (
-        candidates.select(*features.columns, "__a_key")
+        candidates.select(*features.columns, "__a_key", "__f_xmin", "__f_ymin")
         .join(outlines, F.col("__a_key") == F.col("__key"))
         .where(exact)
         .select(*features.columns, *area_columns)

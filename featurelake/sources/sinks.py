@@ -152,13 +152,13 @@ def split_by_value(df: DataFrame, field: str, path: str, prefix: str | None = No
     Subsets are partition folders keyed by the layer name ``<field>_<value>``
     (NULL gives ``<field>_None``), which Spark escapes, so quotes or slashes in
     a value never break a subset and '' stays apart from NULL.  The original
-    column is kept in the files.  Rows are not shuffled: each task writes the
-    layers it holds.  Returns (layer, <field>, row_count) read back from the
+    column is kept in the files.  Rows are brought together by layer, and large
+    layers are spread over several tasks.  Returns (layer, <field>, row_count) read back from the
     stored subsets, whose counts sum to the input row count.
     """
     prefix = prefix or field
     layered = df.withColumn("layer", layer_name(prefix, F.col(field)))
-    layered.write.mode("errorifexists").partitionBy("layer").parquet(path)
+    layered.hint("rebalance", "layer").write.mode("errorifexists").partitionBy("layer").parquet(path)
     spark = df.sparkSession
     stored = spark.read.schema(df.select(field).schema.add("layer", "string")).parquet(path)
     return stored.groupBy("layer", field).agg(F.count(F.lit(1)).alias("row_count")).select(

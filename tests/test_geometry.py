@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 import struct
 
+import pyarrow as pa
 import pytest
 
-from featurelake.functions.wkb import parse_wkb, shape_centroid
+from featurelake.functions.wkb import decode_wkb_arrow, parse_wkb, shape_centroid, wkb_type_arrow
 from featurelake.operators import spatial as S
 from featurelake.plans import areas, catalog_reports
 
@@ -98,6 +99,15 @@ def test_decode_and_centroid_in_spark_keep_rows(spark):
     assert out[4]["cx"] == pytest.approx(2.0)
 
 
+def test_plain_points_decode_like_all_others():
+    values = [wkb_point(1, 2), None, wkb_line([(0, 0), (1, 1)]), wkb_point(3, 4, big=True), wkb_point(5, 6)[:-1], b"\x01\x02" + wkb_point(0, 0)[2:], wkb_point(7, 8), wkb_point(math.nan, math.nan)]
+    array = pa.array([b"before", *values, b"after"], pa.binary()).slice(1, len(values))
+    assert decode_wkb_arrow(array).to_pylist() == [decode_wkb_arrow(pa.array([v], pa.binary())).to_pylist()[0] for v in values]
+    points = [(s["type"], s["parts"]) for s in decode_wkb_arrow(pa.array([values[0], values[6]], pa.binary())).to_pylist()]
+    assert points == [("Point", [[[{"x": 1.0, "y": 2.0}]]]), ("Point", [[[{"x": 7.0, "y": 8.0}]]])]
+    assert wkb_type_arrow(array).to_pylist() == ["Point", None, "LineString", "Point", None, "LineString", "Point", "Point"]
+
+
 def test_geometry_quality_labels(spark):
     rows = [(wkb_point(0, 0),), (None,), (b"\x01\x02",), (wkb_line([(0, 0), (1, 1)]),)]
     df = spark.createDataFrame(rows, "geometry binary")
