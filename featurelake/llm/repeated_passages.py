@@ -8,15 +8,18 @@ short run of bytes within it whose hash is lowest.  Equal windows name equal anc
 share theirs and form one context.  A context that has occurred before in the same form is covered whole.  Where
 contexts of an anchor differ, as at the borders of copied passages, their windows are compared in a suffix
 array: breadth-first backward extension on its Burrows-Wheeler transform finds common prefixes by
-increasing length and stops at 100 bytes; rows not separated by then hold equal windows.
+increasing length and stops at 100 bytes; rows not separated by then hold equal windows.  An anchor with very many
+different contexts, such as a common line, would make such an array too large for a task.  The windows of its
+contexts are spread by their digests instead, and each digest's first window covers the others.
 
-A null text counts as empty.  Rows without a doc_id stay whole.  Rows of one doc_id with the same text count as one document.  Texts of fewer than 100
-bytes stay whole.
+A null text counts as empty.  Rows without a doc_id stay whole.  Rows of one doc_id with the same text count as one
+document.  Texts of fewer than 100 bytes stay whole.
 """
 
 from __future__ import annotations
 
 import hashlib
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,8 @@ LENGTH, ANCHOR = 100, 32
 SEGMENT, NEIGHBOURS = 1 << 18, 32
 # Bytes of one suffix array, about, and anchors of one map-side collapse.
 BLOCK, COLLAPSE = 1 << 20, 500_000
+# Different contexts of one anchor that may enter one suffix array.
+TOGETHER = 4096
 
 POSITION = np.uint64((1 << 20) - 1)
 BASE = 0x9E3779B97F4A7C15 | 1
@@ -211,6 +216,24 @@ def equal_runs(text: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.n
 PIECE = "key long, doc_id long, start int, windows int, bytes binary"
 
 
+def later_than_first(new: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, int]:
+    """Which windows come after the first of their run, and where the last run begins.
+
+    Runs of equal windows begin where ``new`` is true and are sorted by place; the first one's repeated rows don't count.
+    """
+    first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    return (doc != doc[first]) | (start != start[first]), int(first[-1])
+
+
+def repeated_digests(rows: pa.Table) -> tuple[list[pa.RecordBatch], pa.Table]:
+    """Single windows that equal an earlier one, from rows sorted by digest and place; and the first row of the last digest."""
+    fields = [rows.column(c).to_numpy() for c in ("key", "doc_id", "start")]
+    rest = np.frombuffer(b"".join(rows.column("bytes").to_pylist()), np.int64)
+    new = np.concatenate([[True], (fields[0][1:] != fields[0][:-1]) | (rest[1:] != rest[:-1])])
+    later, last = later_than_first(new, *fields[1:])
+    return rows.select(["doc_id", "start", "windows"]).filter(pa.array(later)).combine_chunks().to_batches(), rows.slice(last, 1)
+
+
 def covered_windows(pieces: list[pa.Table]) -> list[pa.RecordBatch]:
     """Windows of the pieces that equal an earlier one, as (doc_id, start, windows).
 
@@ -236,9 +259,7 @@ def covered_windows(pieces: list[pa.Table]) -> list[pa.RecordBatch]:
     start = rows.column("start").to_numpy()[piece[order]] + inside[order]
     by = np.lexsort((start, doc, run))
     run, doc, start = run[by], doc[by], start[by]
-    first = np.concatenate([[True], run[1:] != run[:-1]])
-    leader = np.maximum.accumulate(np.where(first, np.arange(len(run)), 0))
-    later = (doc != doc[leader]) | (start != start[leader])
+    later, _ = later_than_first(np.concatenate([[True], run[1:] != run[:-1]]), doc, start)
     doc, start = doc[later], start[later]
     single = pa.table([pa.array(doc, pa.int64()), pa.array(start, pa.int32()), pa.array(np.ones(len(doc), np.int32))], names=["doc_id", "start", "windows"])
     return pa.concat_tables([whole, single]).combine_chunks().to_batches()
@@ -251,7 +272,9 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 def compare_contexts(docs: DataFrame, contexts: DataFrame) -> DataFrame:
     """Covered windows of the open contexts (anchor, doc_id, start, windows, place)."""
-    wanted = contexts.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("anchor", "start", "windows", "place")).alias("wanted"))
+    frequent = contexts.groupBy(F.col("anchor").alias("of")).agg(F.count("*").alias("n")).where(F.col("n") > TOGETHER)
+    marked = contexts.join(frequent, F.col("anchor") == F.col("of"), "left").withColumn("spread", F.col("of").isNotNull())
+    wanted = marked.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("anchor", "start", "windows", "place", "spread")).alias("wanted"))
 
     def cut(batches):
         for batch in batches:
@@ -259,24 +282,40 @@ def compare_contexts(docs: DataFrame, contexts: DataFrame) -> DataFrame:
             for doc, text, contexts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 data = text.encode("utf-8", "replace")
                 for c in contexts:
+                    if c["spread"]:
+                        for at in range(c["start"], c["start"] + c["windows"]):
+                            digest = hashlib.blake2b(data[at : at + LENGTH], digest_size=16).digest()
+                            # Keys of single windows are negative and those of pieces are not, so single windows come first.
+                            out.append((-1 - int.from_bytes(digest[:8], "little") // 2, doc, at, 1, digest[8:]))
+                        continue
                     # Windows count from the anchor, so that equal ones of different contexts fall into the same piece.
                     first, last = -c["place"], -c["place"] + c["windows"]
-                    anchor = c["start"] + c["place"]
+                    anchor, name = c["start"] + c["place"], c["anchor"].to_bytes(8, "little", signed=True)
                     for n in range(first // NEIGHBOURS, (last - 1) // NEIGHBOURS + 1):
                         a, b = max(first, n * NEIGHBOURS), min(last, (n + 1) * NEIGHBOURS)
                         shared = data[anchor + (n + 1) * NEIGHBOURS - 1 : anchor + n * NEIGHBOURS + LENGTH]
-                        key = int.from_bytes(hashlib.blake2b(shared, digest_size=8, salt=bytes([n + 100])).digest(), "little", signed=True)
-                        out.append((key, doc, anchor + a, b - a, data[anchor + a : anchor + b - 1 + LENGTH]))
+                        key = int.from_bytes(hashlib.blake2b(shared, digest_size=8, salt=bytes([n + 100]), person=name).digest(), "little")
+                        out.append((key // 2, doc, anchor + a, b - a, data[anchor + a : anchor + b - 1 + LENGTH]))
             columns = zip(*out, strict=True) if out else [[]] * 5
             types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=[c.split()[0] for c in PIECE.split(", ")])
 
     texts = keyed_texts(docs).join(wanted, F.col("doc_id") == F.col("id")).select("doc_id", "text", "wanted")
-    pieces = texts.mapInArrow(cut, PIECE).repartition("key").sortWithinPartitions("key")
+    pieces = texts.mapInArrow(cut, PIECE).repartition("key").sortWithinPartitions("key", "bytes", "doc_id", "start")
 
     def run(batches):
+        first, pieces = [], []
+        for batch in batches:
+            singles = int(np.searchsorted(batch.column(0).to_numpy(), 0))
+            if singles:
+                covered, last = repeated_digests(pa.concat_tables([*first, pa.Table.from_batches([batch.slice(0, singles)])]))
+                first = [last]
+                yield from covered
+            if singles < batch.num_rows:
+                pieces = [batch.slice(singles)]
+                break
         held, size = [], 0
-        for group in groups_of(batches, ["key"]):
+        for group in groups_of(chain(pieces, batches), ["key"]):
             if group.num_rows > 1:
                 held.append(group)
                 size += group.num_rows * (LENGTH + NEIGHBOURS)

@@ -59,7 +59,9 @@ def test_near_duplicates_equal_brute_force(spark, texts):
     assert sorted(r.doc_id for r in kept.collect()) == [i for i in range(len(texts)) if first[i] == i]
 
 
-def test_repeated_passages_equal_brute_force(spark, texts):
+@pytest.mark.parametrize("together", [repeated_passages.TOGETHER, 2])
+def test_repeated_passages_equal_brute_force(spark, texts, together, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "TOGETHER", together)
     docs = spark.createDataFrame(rows(texts) + rows(texts)[6:7], DOCS)
     seen: set[bytes] = set()
     for r in sorted(set(map(tuple, repeated_passages.remove_repeated(docs).select("doc_id", "n_bytes", "kept").collect()))):
