@@ -161,20 +161,23 @@ def classify(batches):
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Order of all suffixes, by doubling the length that the ranks tell apart."""
+    """Order of all suffixes, by doubling the length that the ranks tell apart; at first as many symbols as fit into a number."""
     n = len(text)
-    padded = np.concatenate([text.astype(np.int64), np.zeros(8, np.int64)])
+    symbols, code = np.unique(text, return_inverse=True)
+    base = len(symbols) + 1
+    length = int(62 / np.log2(base))
+    padded = np.concatenate([code + 1, np.zeros(length, np.int64)])
     key = np.zeros(n, np.int64)
-    for i in range(6):
-        key = key * 512 + padded[i : i + n]
-    length = 6
+    for i in range(length):
+        key = key * base + padded[i : i + n]
     while True:
-        order = np.argsort(key, kind="stable")
-        new = np.concatenate([[0], key[order[1:]] != key[order[:-1]]]).cumsum()
-        rank = np.empty(n, np.int64)
-        rank[order] = new + 1
+        order = np.argsort(key)
+        key = key[order]
+        new = np.concatenate([[0], key[1:] != key[:-1]]).cumsum()
         if new[-1] == n - 1:
             return order
+        rank = np.empty(n, np.int64)
+        rank[order] = new + 1
         key = rank * (n + 1)
         key[: max(0, n - length)] += rank[length:]
         length *= 2
@@ -187,33 +190,56 @@ def equal_runs(text: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.n
     rows, whose common prefix is longer by c than the shortest one between the two.  So each round finds the rows whose common
     prefix is one longer, from those of the round before.
     """
-    order = suffix_array(text)
+    order = suffix_array(text).astype(np.int32)
     n = len(order)
-    row = np.empty(n, np.int64)
-    row[order] = np.arange(n)
+    row = np.empty(n, np.int32)
+    row[order] = np.arange(n, dtype=np.int32)
     transform = text[order - 1]
-    by_symbol = np.argsort(transform, kind="stable")
-    before = np.full(n, -1)
+    by_symbol = np.argsort(transform, kind="stable").astype(np.int32)
     same = transform[by_symbol[1:]] == transform[by_symbol[:-1]]
+    before = np.full(n, -1, np.int32)
     before[by_symbol[1:][same]] = by_symbol[:-1][same]
     extended = row[order - 1]
     separated = np.concatenate([[True], text[order[1:]] != text[order[:-1]]])
-    new = separated.copy()
-    waiting = np.flatnonzero((before >= 0) & ~separated[extended])
+    waiting = np.flatnonzero((before >= 0) & ~separated[extended]).astype(np.int32)
+    before, extended = before[waiting], extended[waiting]
+    new, passed = separated.copy(), np.empty(n, np.int32)
     for _ in range(1, length):
-        passed = np.cumsum(new)
-        hit = passed[waiting] > passed[before[waiting]]
-        found = extended[waiting[hit]]
-        new = np.zeros(n, bool)
-        new[found[~separated[found]]] = True
-        separated |= new
-        waiting = waiting[~hit]
+        np.cumsum(new, out=passed)
+        hit = passed[waiting] > passed[before]
+        found, left = extended[hit], ~hit
         if not len(found):
             break
+        new[:] = False
+        new[found] = separated[found] = True
+        waiting, before, extended = waiting[left], before[left], extended[left]
     return order, ~separated
 
 
 PIECE = "key long, doc_id long, start int, windows int, bytes binary"
+PIECE_FIELDS = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32()), ("windows", pa.int32()), ("bytes", pa.binary())])
+
+
+def window_digests(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Two 64-bit hashes (columns) of the window at each start."""
+    factors = np.random.default_rng(12).integers(1, 2**63, (LENGTH // 4, 2), np.uint64) * np.uint64(2) + np.uint64(1)
+    windows = np.lib.stride_tricks.sliding_window_view(data, LENGTH)
+    found = np.empty((len(starts), 2), np.uint64)
+    for a in range(0, len(starts), 4096):
+        found[a : a + 4096] = windows[starts[a : a + 4096]].view(np.uint32).astype(np.uint64) @ factors
+    return found
+
+
+def single_windows(doc: int, data: bytes, contexts: list[dict]) -> pa.RecordBatch:
+    """Every window of the contexts as a piece of its own that holds half of its digest; the other half is the key.
+
+    Keys of single windows are negative and those of longer pieces are not, so that single windows come first.
+    """
+    starts = np.concatenate([np.arange(c["start"], c["start"] + c["windows"]) for c in contexts])
+    digests, n = window_digests(np.frombuffer(data, np.uint8), starts), len(starts)
+    rest = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(np.arange(0, 8 * n + 1, 8, np.int32)), pa.py_buffer(digests[:, 1].tobytes())])
+    keys = -1 - (digests[:, 0] >> np.uint64(1)).astype(np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(n, doc)), pa.array(starts, pa.int32()), pa.array(np.ones(n, np.int32)), rest], schema=PIECE_FIELDS)
 
 
 def later_than_first(new: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, int]:
@@ -279,14 +305,13 @@ def compare_contexts(docs: DataFrame, contexts: DataFrame) -> DataFrame:
     def cut(batches):
         for batch in batches:
             out: list[tuple] = []
+            singles: list[pa.RecordBatch] = []
             for doc, text, contexts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 data = text.encode("utf-8", "replace")
+                if spread := [c for c in contexts if c["spread"]]:
+                    singles.append(single_windows(doc, data, spread))
                 for c in contexts:
                     if c["spread"]:
-                        for at in range(c["start"], c["start"] + c["windows"]):
-                            digest = hashlib.blake2b(data[at : at + LENGTH], digest_size=16).digest()
-                            # Keys of single windows are negative and those of pieces are not, so single windows come first.
-                            out.append((-1 - int.from_bytes(digest[:8], "little") // 2, doc, at, 1, digest[8:]))
                         continue
                     # Windows count from the anchor, so that equal ones of different contexts fall into the same piece.
                     first, last = -c["place"], -c["place"] + c["windows"]
@@ -297,8 +322,8 @@ def compare_contexts(docs: DataFrame, contexts: DataFrame) -> DataFrame:
                         key = int.from_bytes(hashlib.blake2b(shared, digest_size=8, salt=bytes([n + 100]), person=name).digest(), "little")
                         out.append((key // 2, doc, anchor + a, b - a, data[anchor + a : anchor + b - 1 + LENGTH]))
             columns = zip(*out, strict=True) if out else [[]] * 5
-            types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=[c.split()[0] for c in PIECE.split(", ")])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, PIECE_FIELDS.types, strict=True)], schema=PIECE_FIELDS)
+            yield from pa.Table.from_batches(singles, PIECE_FIELDS).combine_chunks().to_batches(50_000)
 
     texts = keyed_texts(docs).join(wanted, F.col("doc_id") == F.col("id")).select("doc_id", "text", "wanted")
     pieces = texts.mapInArrow(cut, PIECE).repartition("key").sortWithinPartitions("key", "bytes", "doc_id", "start")
