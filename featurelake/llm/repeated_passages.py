@@ -34,9 +34,17 @@ LENGTH, ANCHOR = 100, 32
 # Windows hashed at once, and those of a differing context that are compared under one key.
 SEGMENT, NEIGHBOURS = 1 << 18, 32
 # Bytes of one suffix array, about, and anchors of one map-side collapse.
-BLOCK, COLLAPSE = 1 << 20, 500_000
+BLOCK, COLLAPSE = 1 << 19, 500_000
 # Different contexts of one anchor that may enter one suffix array.
 TOGETHER = 4096
+# Documents whose texts and windows a task holds as Python objects at once.
+AT_ONCE = 256
+
+
+def in_slices(batches):
+    for batch in batches:
+        for start in range(0, batch.num_rows, AT_ONCE):
+            yield batch.slice(start, AT_ONCE)
 
 POSITION = np.uint64((1 << 20) - 1)
 BASE = 0x9E3779B97F4A7C15 | 1
@@ -303,7 +311,7 @@ def compare_contexts(docs: DataFrame, contexts: DataFrame) -> DataFrame:
     wanted = marked.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("anchor", "start", "windows", "place", "spread")).alias("wanted"))
 
     def cut(batches):
-        for batch in batches:
+        for batch in in_slices(batches):
             out: list[tuple] = []
             singles: list[pa.RecordBatch] = []
             for doc, text, contexts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -381,7 +389,7 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     """doc_id, n_bytes, ``removed`` (byte ranges, end exclusive) and ``kept``, the remaining bytes, for every row of ``docs``."""
 
     def run(batches):
-        for batch in batches:
+        for batch in in_slices(batches):
             sizes, removed, kept = [], [], []
             for text, runs in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 data, ranges = (text or "").encode("utf-8", "replace"), removed_bytes(runs)
