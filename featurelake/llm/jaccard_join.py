@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelake.llm.graphs import connected_components, groups_of, in_tiles, roots
-from featurelake.llm.storage import stored
+from featurelake.llm.graphs import groups_of, in_tiles, roots
+from featurelake.operators.components import connected_components
+from featurelake.sources.stored import stored
 from featurelake.sources.tables import read_table
 
 WORDS, SIMILARITY, RECALL = 5, 0.8, 0.995

@@ -27,8 +27,6 @@ from featurelake.sources.tables import read_table
 WEIGHTS, SHARE, MOST_REPEATS = (5, 2, 1), 1.5, 2
 SHARDS, BLOCK_WORDS, SEED = 64, 20_000, 7
 WORD = r"[^\x20\x09-\x0D]+"
-# Documents whose order one task works out, about.
-BUCKET_DOCUMENTS = 1_000
 
 
 def target_sizes(sizes: dict[str | None, int], weights=WEIGHTS, share: float = SHARE, most: float = MOST_REPEATS) -> dict[str | None, float]:
@@ -111,7 +109,8 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, shards:
         ],
         "of string, source_size long, target double, words long, once long, blocks long, step long, quotas array<long>",
     )
-    buckets = max(1, sum(r.n for r in sources) // BUCKET_DOCUMENTS)
+    # As many buckets as documents in each, so that neither sum below outgrows a task.
+    buckets = max(1, math.isqrt(sum(r.n for r in sources)))
     keyed = sized.withColumn("place", F.xxhash64("doc_id", "text_hash", F.lit(SEED))).withColumn("bucket", F.pmod("place", F.lit(buckets)))
     before = Window.partitionBy("in_source").orderBy("in_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (

@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from featurelake.llm import url_filter, vector_duplicates, vector_search
-from featurelake.llm.graphs import connected_components, roots
+from featurelake.llm.graphs import roots
+from featurelake.operators.components import connected_components
 
 VECTORS = "vec_id long, label int, embedding array<float>, cell int"
 
