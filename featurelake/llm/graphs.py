@@ -10,6 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Documents whose texts, and what is found in them, a task holds as Python objects at once.
+AT_ONCE = 256
+
+
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``AT_ONCE``."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, AT_ONCE):
+            yield batch.slice(start, AT_ONCE)
+
+
 def groups_of(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """The groups of rows with equal ``keys``, from batches sorted by them; holds one group and one batch at a time."""
     rest: list[pa.RecordBatch] = []

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelake.llm.graphs import groups_of, in_tiles, roots
+from featurelake.llm.graphs import groups_of, in_slices, in_tiles, roots
 from featurelake.operators.components import connected_components
 from featurelake.sources.stored import stored
 from featurelake.sources.tables import read_table
@@ -93,7 +93,7 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
 
     def run(batches):
         seeds = mixed(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
-        for batch in batches:
+        for batch in in_slices(batches):
             tokens = [min_tokens(shingles(t), seeds).tobytes() for t in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(tokens, pa.binary())], names=["text_key", "doc_id", "tokens"]

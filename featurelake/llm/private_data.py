@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurelake.llm.graphs import in_slices
 from featurelake.sources.stored import stored
 from featurelake.sources.tables import read_table
 
@@ -103,7 +104,7 @@ def scan(docs: DataFrame) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): doc_id, text_hash, base spans and all mentions with their patterns."""
 
     def run(batches):
-        for batch in batches:
+        for batch in in_slices(batches):
             spans, mentions = [], []
             for text in batch.column(2).to_pylist():
                 if not text or not SIGN.search(text):

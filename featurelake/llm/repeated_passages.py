@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelake.llm.graphs import groups_of
+from featurelake.llm.graphs import groups_of, in_slices
 from featurelake.sources.stored import stored
 from featurelake.sources.tables import read_table
 
@@ -37,14 +37,6 @@ SEGMENT, NEIGHBOURS = 1 << 18, 32
 BLOCK, COLLAPSE = 1 << 19, 500_000
 # Different contexts of one anchor that may enter one suffix array.
 TOGETHER = 4096
-# Documents whose texts and windows a task holds as Python objects at once.
-AT_ONCE = 256
-
-
-def in_slices(batches):
-    for batch in batches:
-        for start in range(0, batch.num_rows, AT_ONCE):
-            yield batch.slice(start, AT_ONCE)
 
 POSITION = np.uint64((1 << 20) - 1)
 BASE = 0x9E3779B97F4A7C15 | 1
