@@ -81,10 +81,12 @@ class WindowHasher:
         context = (sums[starts + windows + LENGTH - 1] - sums[starts]) * self.down[starts]
         context ^= context >> np.uint64(31)
         anchors = grams[at[starts]].astype(np.int64)
-        return np.column_stack([anchors, context.astype(np.int64) >> 32, starts + offset, windows, at[starts] - starts])
+        return np.column_stack([anchors, context.astype(np.int64), starts + offset, windows, at[starts] - starts])
 
 
-CONTEXT = "anchor long, context int, doc_id long, start int, windows int, place int, covered boolean"
+CONTEXT = "anchor long, context long, doc_id long, start int, windows int, place int, covered boolean"
+# Contexts of the same form agree in all of these.
+FORM = ("anchor", "context", "windows", "place")
 
 
 def find_contexts(docs: DataFrame) -> DataFrame:
@@ -95,14 +97,14 @@ def find_contexts(docs: DataFrame) -> DataFrame:
 
         def flush():
             rows = np.concatenate(held)
-            rows = rows[np.lexsort((rows[:, 2], rows[:, 5], rows[:, 1], rows[:, 0]))]
+            rows = rows[np.lexsort((rows[:, 2], rows[:, 5], rows[:, 4], rows[:, 3], rows[:, 1], rows[:, 0]))]
             same = np.zeros(len(rows), bool)
-            same[1:] = (rows[1:, :2] == rows[:-1, :2]).all(1)
+            same[1:] = (rows[1:, [0, 1, 3, 4]] == rows[:-1, [0, 1, 3, 4]]).all(1)
             twice = np.zeros(len(rows), bool)
             twice[1:] = same[1:] & (rows[1:, 2] == rows[:-1, 2]) & (rows[1:, 5] == rows[:-1, 5])
             rows, same = rows[~twice], same[~twice]
             rows[same, 0] ^= (rows[same, 5] + rows[same, 2]) * 0x5851F42D4C957F2D  # covered ones need not meet, so they are spread
-            types = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int32())
+            types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32())
             columns = [pa.array(rows[:, i], t) for i, t in zip((0, 1, 5, 2, 3, 4), types, strict=True)]
             for part in pa.RecordBatch.from_arrays([*columns, pa.array(same)], names=[c.split()[0] for c in CONTEXT.split(", ")]), :
                 for start in range(0, part.num_rows, 50_000):
@@ -127,7 +129,7 @@ def find_contexts(docs: DataFrame) -> DataFrame:
 
 
 def classify(batches):
-    """From contexts sorted by anchor, context and place of occurrence: later copies as covered, and differing ones as open.
+    """From contexts sorted by form and place of occurrence: later copies as covered, and differing ones as open.
 
     Contexts whose anchor occurs in one form only, once, are dropped.  Holds one batch and one row.
     """
@@ -135,11 +137,11 @@ def classify(batches):
     for batch in batches:
         table = pa.Table.from_batches([batch] if held is None else [held, batch])
         covered = table.column("covered").to_numpy()
-        fields = [table.column(c).to_numpy() for c in ("anchor", "context", "doc_id", "start")]
+        fields = [table.column(c).to_numpy() for c in (*FORM, "doc_id", "start")]
         change = [np.concatenate([[True], f[1:] != f[:-1]]) for f in fields]
         group = change[0] | covered | np.concatenate([[True], covered[:-1]])
-        form = group | change[1]
-        again = ~(form | change[2] | change[3])  # the same occurrence, from a repeated row
+        form = group | change[1] | change[2] | change[3]
+        again = ~(form | change[4] | change[5])  # the same occurrence, from a repeated row
         number = np.cumsum(group) - 1
         forms = np.bincount(number[form], minlength=number[-1] + 1)[number]
         is_open = form & ~covered & (~group | (forms > 1))
@@ -356,7 +358,7 @@ def compare_contexts(docs: DataFrame, contexts: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Covered windows of every document of ``docs`` (doc_id, text): doc_id and ``runs``, an array of (start, windows)."""
     found = stored(
-        find_contexts(docs).repartition("anchor").sortWithinPartitions("covered", "anchor", "context", "doc_id", "start").mapInArrow(
+        find_contexts(docs).repartition("anchor").sortWithinPartitions("covered", *FORM, "doc_id", "start").mapInArrow(
             classify, "anchor long, doc_id long, start int, windows int, place int, open boolean"
         ),
         "contexts",

@@ -75,6 +75,17 @@ def test_repeated_passages_equal_brute_force(spark, texts, together, monkeypatch
         assert r[1:] == (len(data), bytes(np.frombuffer(data, np.uint8)[keep])), r[0]
 
 
+def test_different_surroundings_of_one_line_are_no_copies(spark):
+    # Made-up texts, found by search: the hashes of the two surroundings agree in their upper 32 bits.
+    line = "cbaxkuwistwkbgubostlzhlvvgvvqgfb"
+    one = f"teotoraavnzroyadlwhlatsmikwviflrcg{line}svhsqcsfamynivlyngvmapvraxslrvygow"
+    other = f"dkhrasdutdgombyqbfulxhwoowvzzlwcao{line}yujrrthuhjmiqdyhfhqrvtxxwmisfthnvx"
+    docs = spark.createDataFrame(rows([one, other, one]), DOCS)
+    for parts in (1, 3):  # compared within a task, and between tasks
+        kept = {r.doc_id: bytes(r.kept).decode() for r in repeated_passages.remove_repeated(docs.repartition(parts, "doc_id")).collect()}
+        assert kept == {0: one, 1: other, 2: ""}
+
+
 def test_private_data_formats_and_learnt_contexts(spark):
     # Made-up identifiers: eight known phone numbers teach the label that also precedes one without a plus sign.
     known = [f"call phone +49 30 5555 {i:04d} now" for i in range(8)]
