@@ -4,7 +4,8 @@ Every text is scanned once for e-mail addresses, IP addresses, card numbers and
 in their usual formats, and for all other words that hold a digit or an at sign.  The words around
 each find are its lexical patterns.  Over the graph of patterns and found values, Spark scores in turn
 how purely a pattern's values are of one kind and which values occur in pure patterns.  Unknown
-values with enough digits in a pattern of high confidence are personal data too.
+values with enough digits in a pattern of high confidence are personal data too.  Until a pattern announces
+them, they speak neither for nor against one; words that cannot be identifiers speak against it.
 
 A null text counts as empty and has no spans.  Rows that are repeated give repeated results.
 """
@@ -135,36 +136,32 @@ def scan(docs: DataFrame) -> DataFrame:
 def trusted_patterns(mentions: DataFrame) -> DataFrame:
     """Patterns of high confidence with the kind they announce: pattern, found_kind, confidence.
 
-    ``mentions`` has value, kind (null: unknown) and patterns.  The first round knows the seeds only;
-    each further round also counts values that trusted patterns have announced, weighed by confidence.
+    ``mentions`` has value, kind (null: unknown) and patterns.  The first round knows the seeds, and the words that
+    cannot be identifiers; each further round also counts values that trusted patterns have announced, weighed by confidence.
     """
     edges = stored(
         mentions.select("value", "kind", F.explode("patterns").alias("pattern")).groupBy("pattern", "value").agg(F.max("kind").alias("kind")),
         "patterns",
     )
-    sizes = edges.groupBy("pattern").agg(F.count("*").alias("values"))
-    known = edges.where(F.col("kind").isNotNull()).select("pattern", "value", F.col("kind").alias("found_kind"), F.lit(1.0).alias("belief"))
-    patterns = None
+    is_open = F.col("kind").isNull() & enough_digits(F.col("value"))
+    settled = edges.where(~is_open).select("pattern", F.col("kind").alias("found_kind"), F.lit(1.0).alias("belief"))
+    known, patterns = settled, None
     for _ in range(ROUNDS):
+        counts = known.groupBy("pattern", "found_kind").agg(F.sum("belief").alias("belief"), F.count("*").alias("support"))
+        sizes = counts.groupBy("pattern").agg(F.sum("support").alias("values"))
         patterns = stored(
-            known.groupBy("pattern", "found_kind")
-            .agg(F.sum("belief").alias("belief"), F.count("*").alias("support"))
-            .where(F.col("support") >= SUPPORT)
+            counts.where(F.col("found_kind").isNotNull() & (F.col("support") >= SUPPORT))
             .join(sizes, "pattern")
-            .select("pattern", "found_kind", (F.col("belief") / (F.col("values") + 1)).alias("confidence"))
+            # Rounded, as the order of a sum must not decide at the limit.
+            .select("pattern", "found_kind", F.round(F.col("belief") / (F.col("values") + 1), 9).alias("confidence"))
             .where(F.col("confidence") >= CONFIDENCE),
             "patterns",
         )
         announced = (
-            edges.where(F.col("kind").isNull() & enough_digits(F.col("value")))
-            .join(patterns, "pattern")
-            .groupBy("value")
-            .agg(F.max(F.struct("confidence", "found_kind")).alias("best"))
+            edges.where(is_open).join(patterns, "pattern").groupBy("value").agg(F.max(F.struct("confidence", "found_kind")).alias("best"))
         )
-        known = known.where(F.col("belief") == 1.0).unionByName(
-            edges.where(F.col("kind").isNull()).join(announced, "value").select(
-                "pattern", "value", F.col("best.found_kind").alias("found_kind"), F.col("best.confidence").alias("belief")
-            )
+        known = settled.unionByName(
+            edges.where(is_open).join(announced, "value").select("pattern", F.col("best.found_kind").alias("found_kind"), F.col("best.confidence").alias("belief"))
         )
     return patterns
 

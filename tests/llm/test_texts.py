@@ -100,6 +100,17 @@ def test_private_data_formats_and_learnt_contexts(spark):
     assert {r.doc_id: r.text for r in redacted.collect()}[11] == "call phone [phone] now"
 
 
+def test_unseen_numbers_do_not_weaken_their_context(spark):
+    # Made-up numbers: eight with a plus sign teach the label, and thirty have none.  After "room" most words are no identifiers.
+    known = [f"call phone +49 30 5555 {i:04d} now" for i in range(8)]
+    unseen = [f"call phone 030-5555-{i:04d} now" for i in range(30)]
+    rooms = [f"room +49 30 6666 {i:04d}" for i in range(8)] + [f"room {i}" for i in range(8)] + ["room 12345678"]
+    docs = spark.createDataFrame(rows([*known, *unseen, *rooms]), DOCS)
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in private_data.find_private_data(docs).collect()}
+    assert all(found[i] == [("phone", 11, 24)] for i in range(8, 38))
+    assert found[54] == []
+
+
 def test_emails_equal_the_plain_pattern():
     plain = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     for _ in range(3000):
