@@ -1,10 +1,11 @@
 """Personal data in texts: fixed formats as seeds, and contexts learnt from them.
 
 Every text is scanned once for e-mail addresses, IP addresses, card numbers and phone numbers
-in their usual formats, and for all other words that hold a digit or an at sign.  The words around
+in their usual formats, and for all other words that hold a digit or an at sign; neighbouring groups of
+digits, such as ``030 5555 9999``, count as one word if they have enough digits together.  The words around
 each find are its lexical patterns.  Over the graph of patterns and found values, Spark scores in turn
 how purely a pattern's values are of one kind and which values occur in pure patterns.  Unknown
-values with enough digits in a pattern of high confidence are personal data too.  Until a pattern announces
+values with enough digits or an at sign in a pattern of high confidence are personal data too.  Until a pattern announces
 them, they speak neither for nor against one; words that cannot be identifiers speak against it.
 
 A null text counts as empty and has no spans.  Rows that are repeated give repeated results.
@@ -26,7 +27,7 @@ from featurelake.sources.tables import read_table
 KINDS = ("email", "ip", "card", "phone")
 # A pattern is trusted from this share of one kind among its values, and this many different known values.
 CONFIDENCE, SUPPORT, ROUNDS = 0.8, 5, 2
-# Digits that an unknown value needs to be an identifier.
+# Digits that an unknown value without an at sign needs to be an identifier.
 LEAST_DIGITS = 7
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -37,6 +38,11 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SIGN = re.compile(r"[0-9@]")
 BLANK = re.compile(r"\s")
 NO_DIGIT = re.compile(r"[^0-9]+")
+# A word of digits that may begin a number written in groups, one that may go on with it, and what may lie between the two.
+FIRST_GROUP = re.compile(r"(?:[^\W\d]+[=:#])?[+(]*[0-9][0-9()/.-]*(?<!\.)")
+NEXT_GROUP = re.compile(r"\(?[0-9][0-9()/.-]*(?<!\.)")
+LAST_GROUP = re.compile(r"\(?[0-9][0-9()/.-]*[^\w\s]*")
+BETWEEN_GROUPS = re.compile(r"[ \u00a0\u202f()/.-]+")
 
 SPAN = "struct<kind: string, start: int, end: int>"
 MENTION = "struct<kind: string, start: int, end: int, value: string, patterns: array<string>>"
@@ -93,6 +99,27 @@ def words_with_signs(text: str, taken: list[tuple[str, int, int]]) -> Iterator[t
             yield start, end
 
 
+def joined_groups(text: str, words: Iterator[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The same words, with neighbouring groups of digits on a line joined where they have enough digits together."""
+    run: list[tuple[int, int]] = []
+    goes_on = False
+
+    def joined() -> list[tuple[int, int]]:
+        if len(run) > 1 and sum(len(NO_DIGIT.sub("", text[a:b])) for a, b in run) >= LEAST_DIGITS:
+            return [(run[0][0], run[-1][1])]
+        return run
+
+    for start, end in words:
+        if goes_on and BETWEEN_GROUPS.fullmatch(text, run[-1][1], start) and LAST_GROUP.fullmatch(text, start, end):
+            run.append((start, end))
+            goes_on = NEXT_GROUP.fullmatch(text, start, end) is not None
+        else:
+            yield from joined()
+            run = [(start, end)]
+            goes_on = FIRST_GROUP.fullmatch(text, start, end) is not None
+    yield from joined()
+
+
 def lexical_patterns(text: str, start: int, end: int) -> list[str]:
     """The word before, the word after and a label such as ``id=`` within the value."""
     before = [f"before {w.lower()}" for w in text[max(0, start - 40) : start].split()[-1:]]
@@ -114,7 +141,7 @@ def scan(docs: DataFrame) -> DataFrame:
                     continue
                 base = fixed_formats(text)
                 spans.append([{"kind": k, "start": a, "end": b} for k, a, b in base])
-                found = base + [(None, a, b) for a, b in words_with_signs(text, base)]
+                found = base + [(None, a, b) for a, b in joined_groups(text, words_with_signs(text, base))]
                 mentions.append(
                     [
                         {"kind": k, "start": a, "end": b, "value": text[a:b], "patterns": lexical_patterns(text, a, b)}
@@ -143,7 +170,7 @@ def trusted_patterns(mentions: DataFrame) -> DataFrame:
         mentions.select("value", "kind", F.explode("patterns").alias("pattern")).groupBy("pattern", "value").agg(F.max("kind").alias("kind")),
         "patterns",
     )
-    is_open = F.col("kind").isNull() & enough_digits(F.col("value"))
+    is_open = F.col("kind").isNull() & may_identify(F.col("value"))
     settled = edges.where(~is_open).select("pattern", F.col("kind").alias("found_kind"), F.lit(1.0).alias("belief"))
     known, patterns = settled, None
     for _ in range(ROUNDS):
@@ -166,15 +193,16 @@ def trusted_patterns(mentions: DataFrame) -> DataFrame:
     return patterns
 
 
-def enough_digits(value):
-    return F.length(F.regexp_replace(value, "[^0-9]+", "")) >= LEAST_DIGITS
+def may_identify(value):
+    """Whether an unknown value has enough digits, or an at sign with a name or a host beside it."""
+    return (F.length(F.regexp_replace(value, "[^0-9]+", "")) >= LEAST_DIGITS) | value.rlike(r"(?U)\w@|@\w")
 
 
 def find_private_data(docs: DataFrame) -> DataFrame:
     """doc_id, text_hash, ``base`` (values in the usual formats) and ``spans`` (those and the learnt ones) of every row."""
     scanned = stored(scan(docs), "private-data")
     mentions = scanned.select("doc_id", "text_hash", F.explode("mentions").alias("m")).select("doc_id", "text_hash", "m.*")
-    unknown = mentions.where(F.col("kind").isNull() & enough_digits(F.col("value")))
+    unknown = mentions.where(F.col("kind").isNull() & may_identify(F.col("value")))
     added = (
         unknown.select("doc_id", "text_hash", "start", "end", F.explode("patterns").alias("pattern"))
         .join(trusted_patterns(mentions), "pattern")

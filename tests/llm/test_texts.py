@@ -111,6 +111,25 @@ def test_unseen_numbers_do_not_weaken_their_context(spark):
     assert found[54] == []
 
 
+def test_contexts_find_grouped_numbers_and_unusual_addresses(spark):
+    # Made-up identifiers, the known ones to teach the two labels.
+    known = [f"call phone +49 30 5555 {i:04d} now" for i in range(8)] + [f"mail to: n{i}@example.org today" for i in range(8)]
+    odd = ["phone 030 5555 9999 now", "phone (030) 5555 / 9999, 12 rooms", "to: jane@müller.de today", "to: jane@localhost", "sizes 030 5555 9999"]
+    docs = spark.createDataFrame(rows([*known, *odd]), DOCS)
+    redacted = {r.doc_id: r.text for r in private_data.redact_private_data(docs).collect()}
+    assert [redacted[i] for i in range(16, 21)] == ["phone [phone] now", "phone [phone] 12 rooms", "to: [email] today", "to: [email]", odd[4]]
+
+
+def test_only_neighbouring_groups_of_digits_are_joined():
+    for text, words in {
+        "a 1 2 b": ["1", "2"],
+        "030 5555 9999. 12": ["030 5555 9999.", "12"],
+        "030 5555\n9999 1234567 x": ["030 5555", "9999 1234567"],
+        "tel:030 5555 x9 9999": ["tel:030 5555", "x9", "9999"],
+    }.items():
+        assert [text[a:b] for a, b in private_data.joined_groups(text, private_data.words_with_signs(text, []))] == words
+
+
 def test_emails_equal_the_plain_pattern():
     plain = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     for _ in range(3000):
