@@ -5,7 +5,9 @@ path; the longest rule wins.  Pages that a rule decides are labelled examples.
 path templates is built per host: digits become a wildcard, and where a branch has many different
 continuations, these become one wildcard too.  A branch whose share of blocked examples does not differ
 from its parent's by more than chance is merged with the parent.  A template is rejected when the
-smoothed share of blocked examples is high; without examples it is allowed.
+smoothed share of blocked examples is high.  One without examples is judged by the branches above it, where
+each continuation with examples counts once: a rule for one section of a host says little about the others, and
+rules for many say more.
 
 Everything runs as DataFrame operations.  A null URL, or one without ``://``, has an empty host and path,
 which no rule fits, and is allowed unless examples say otherwise.
@@ -48,6 +50,31 @@ def longest_rule(host: Column, path: Column, rules=RULES) -> Column:
     return F.coalesce(*fits)
 
 
+def inherited_shares(own: DataFrame) -> DataFrame:
+    """``share`` of blocked continuations for branches without examples, from of (host), branch, n and k (examples, blocked ones).
+
+    Each branch above smooths its own continuations' share with that of the branch above it.
+    """
+    size = F.size("branch")
+    stem = F.slice("branch", 1, F.col("length"))
+    above = (
+        own.where((F.col("n") > 0) & (size > 1))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), size - 1)))
+        .groupBy(F.col("of").alias("above_of"), stem.alias("stem"), F.get("branch", F.col("length")).alias("next"))
+        .agg((F.sum("k") / F.sum("n")).alias("share"))
+        .groupBy("above_of", "stem")
+        .agg(F.count("*").alias("kinds"), F.sum("share").alias("blocked"))
+    )
+    return (
+        own.where(F.col("n") == 0)
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.greatest(size - 1, F.lit(1)))))
+        .join(above, (F.col("of") == F.col("above_of")) & (stem == F.col("stem")))
+        .groupBy(F.col("of").alias("open_of"), F.col("branch").alias("open_branch"))
+        .agg(F.array_sort(F.collect_list(F.struct("length", "kinds", "blocked"))).alias("levels"))
+        .select("open_of", "open_branch", F.aggregate("levels", F.lit(0.5), lambda s, b: (b["blocked"] + PRIOR * s) / (b["kinds"] + PRIOR)).alias("share"))
+    )
+
+
 def path_templates(examples: DataFrame) -> DataFrame:
     """``rejected`` for each host and shape, from host, shape (path segments without digits), pages, labelled and blocked."""
     tree = examples.withColumn("template", F.col("shape"))
@@ -81,8 +108,11 @@ def path_templates(examples: DataFrame) -> DataFrame:
     alike = F.coalesce((F.col("n") > 0) & (F.abs(F.try_divide("k", "n") - pooled) <= 2 * error), F.lit(False))
     k, n = (F.when(alike, F.col(f"parent_{c}")).otherwise(F.col(c)) for c in ("k", "n"))
     stem = F.slice("branch", 1, F.greatest(F.size("branch") - 1, F.lit(0)))
-    judged = own.join(parents, (F.col("of") == F.col("parent_of")) & (stem == F.col("stem"))).select(
-        "of", "branch", ((k + PRIOR / 2) / (n + PRIOR) >= REJECTED).alias("rejected")
+    share = F.when(F.col("n") > 0, (k + PRIOR / 2) / (n + PRIOR)).otherwise(F.coalesce("share", F.lit(0.5)))
+    judged = (
+        own.join(parents, (F.col("of") == F.col("parent_of")) & (stem == F.col("stem")))
+        .join(inherited_shares(own), (F.col("of") == F.col("open_of")) & (F.col("branch") == F.col("open_branch")), "left")
+        .select("of", "branch", (share >= REJECTED).alias("rejected"))
     )
     return tree.join(judged, (F.col("host") == F.col("of")) & (F.col("template") == F.col("branch"))).select("host", "shape", "rejected")
 

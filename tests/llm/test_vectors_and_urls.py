@@ -69,3 +69,13 @@ def test_url_rules_and_learnt_templates(spark):
     pages = spark.createDataFrame([(i, f"http://h.org/item/{i}") for i in range(100, 210)], "page_id long, url string")
     verdicts = url_filter.judge_urls(pages, [("h.org/item/1", "block")]).collect()
     assert {r.verdict for r in verdicts} == {"block"} and sum(r.rule is None for r in verdicts) == 10
+
+
+def test_url_sections_without_examples_follow_many_others(spark):
+    # Ten of one host's sections are blocked by rules, and one of the other's.
+    rules = [(f"many.org/{c}/", "block") for c in "abcdefghij"] + [("one.org/a/", "block")]
+    urls = [f"http://{host}.org/{c}/page" for host in ("many", "one") for c in "abcdefghijk" for _ in range(9)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    verdicts = {(r.host, r.path[1]): r.verdict for r in url_filter.judge_urls(pages, rules).collect()}
+    assert verdicts["many.org", "k"] == "block"
+    assert {verdicts["one.org", c] for c in "bcdefghijk"} == {"allow"}
