@@ -7,22 +7,21 @@ in either byte order, with ISO (+1000/+2000/+3000) or extended (high-bit)
 Z/M flags and an optional extended SRID; Z and M ordinates are dropped.
 NULL, truncated, unknown and collection input decodes to NULL.
 
-The decoder runs as a scalar Arrow UDF: Spark hands it whole Arrow batches
-and it returns a nested Arrow array built from flat NumPy buffers, so the
-per-row Python work is limited to walking the WKB headers.
+The decoder runs as a scalar Arrow UDF on whole Arrow batches.  Ordinary rows are
+read all at once (see :mod:`featurelake.functions.flat`); only multi-part,
+big-endian, Z and M values are parsed one by one.
 """
 
 from __future__ import annotations
 
-import struct
-
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from featurelake.functions.flat import TYPES, centroids, flat_shapes
+
 POINT_TYPE = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
 SHAPE_TYPE = T.StructType(
     [
@@ -31,191 +30,16 @@ SHAPE_TYPE = T.StructType(
     ]
 )
 
-_TYPE_NAMES = {1: "Point", 2: "LineString", 3: "Polygon", 4: "MultiPoint", 5: "MultiLineString", 6: "MultiPolygon"}
-_MEMBER_OF = {4: 1, 5: 2, 6: 3}
-
-
-class _Bad(Exception):
-    pass
-
-
-def _header(buf: bytes, pos: int):
-    if pos + 5 > len(buf):
-        raise _Bad
-    order = buf[pos]
-    if order == 1:
-        end = "<"
-    elif order == 0:
-        end = ">"
-    else:
-        raise _Bad
-    (code,) = struct.unpack_from(end + "I", buf, pos + 1)
-    pos += 5
-    has_z = bool(code & 0x80000000)
-    has_m = bool(code & 0x40000000)
-    if code & 0x20000000:
-        pos += 4  # extended SRID
-        if pos > len(buf):
-            raise _Bad
-    code &= 0x0FFFFFFF
-    base = code % 1000
-    iso = code // 1000
-    if iso == 1:
-        has_z = True
-    elif iso == 2:
-        has_m = True
-    elif iso == 3:
-        has_z = has_m = True
-    elif iso != 0:
-        raise _Bad
-    dims = 2 + has_z + has_m
-    return end, base, dims, pos
-
-
-def _coords(buf: bytes, pos: int, end: str, n: int, dims: int):
-    need = n * dims * 8
-    if n < 0 or pos + need > len(buf):
-        raise _Bad
-    arr = np.frombuffer(buf, dtype=end + "f8", count=n * dims, offset=pos).reshape(n, dims)
-    return arr[:, 0], arr[:, 1], pos + need
-
-
-def _count(buf: bytes, pos: int, end: str):
-    if pos + 4 > len(buf):
-        raise _Bad
-    return struct.unpack_from(end + "I", buf, pos)[0], pos + 4
-
-
-def _member(buf: bytes, pos: int, expect: int | None):
-    """Parse one simple geometry; returns (base type, rings as [(xs, ys)], new pos)."""
-    end, base, dims, pos = _header(buf, pos)
-    if expect is not None and base != expect:
-        raise _Bad
-    if base == 1:
-        xs, ys, pos = _coords(buf, pos, end, 1, dims)
-        if np.isnan(xs[0]) and np.isnan(ys[0]):
-            return base, [], pos  # empty point
-        return base, [(xs, ys)], pos
-    if base == 2:
-        n, pos = _count(buf, pos, end)
-        xs, ys, pos = _coords(buf, pos, end, n, dims)
-        return base, [(xs, ys)], pos
-    if base == 3:
-        nr, pos = _count(buf, pos, end)
-        if nr * 4 > len(buf) - pos:
-            raise _Bad
-        rings = []
-        for _ in range(nr):
-            n, pos = _count(buf, pos, end)
-            xs, ys, pos = _coords(buf, pos, end, n, dims)
-            rings.append((xs, ys))
-        return base, rings, pos
-    raise _Bad
-
-
-def parse_wkb(buf: bytes):
-    """Decode one WKB value to ``(type name, members)``; members are lists of (xs, ys) rings.
-
-    Raises ``ValueError`` for truncated, unknown or unsupported input.
-    """
-    try:
-        end, base, dims, pos = _header(buf, 0)
-        if base in (1, 2, 3):
-            _, rings, _ = _member(buf, 0, None)
-            members = [rings] if rings else []
-            if base == 1 and not rings:
-                members = []
-            return _TYPE_NAMES[base], members
-        if base in _MEMBER_OF:
-            n, pos = _count(buf, pos, end)
-            if n * 5 > len(buf) - pos:
-                raise _Bad
-            members = []
-            for _ in range(n):
-                _, rings, pos = _member(buf, pos, _MEMBER_OF[base])
-                if rings:
-                    members.append(rings)
-            return _TYPE_NAMES[base], members
-        raise _Bad
-    except (_Bad, struct.error) as exc:
-        raise ValueError("undecodable WKB") from exc
-
-
-# Length and first bytes of a little-endian point without Z, M or SRID.
-_POINT_SIZE, _POINT_HEADER = 21, np.frombuffer(b"\x01\x01\x00\x00\x00", np.uint8)
-
-
-def _plain_points(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Which values are plain points with coordinates, and those coordinates, without a loop over the rows."""
-    _, offsets, data = values.buffers()
-    bounds = np.frombuffer(offsets, np.int32)[values.offset : values.offset + len(values) + 1]
-    plain = (np.diff(bounds) == _POINT_SIZE) & values.is_valid().to_numpy(zero_copy_only=False)
-    if not plain.any():
-        return plain, np.zeros((0, 2))
-    rows = np.frombuffer(data, np.uint8)[bounds[:-1][plain][:, None] + np.arange(_POINT_SIZE)]
-    xy = np.ascontiguousarray(rows[:, 5:]).view("<f8")
-    good = (rows[:, :5] == _POINT_HEADER).all(1) & ~np.isnan(xy).any(1)
-    plain[plain] = good
-    return plain, xy[good]
-
-
 def decode_wkb_arrow(values: pa.Array) -> pa.Array:
     """Vectorised decode of an Arrow binary array into the nested shape struct array."""
-    values = values.cast(pa.binary()) if not pa.types.is_binary(values.type) else values
-    plain, xy = _plain_points(values) if len(values) else (np.zeros(0, bool), None)
-    if not plain.any():
-        return _decode_each(values)
-    parts = pa.StructArray.from_arrays([pa.array(xy[:, 0]), pa.array(xy[:, 1])], names=["x", "y"])
-    for _ in range(3):
-        parts = pa.ListArray.from_arrays(pa.array(np.arange(len(xy) + 1), pa.int32()), parts)
-    points = pa.StructArray.from_arrays([pa.repeat("Point", len(xy)), parts], names=["type", "parts"])
-    others = _decode_each(values.filter(pa.array(~plain)))
-    place = np.where(plain, np.cumsum(plain) - 1, len(xy) + np.cumsum(~plain) - 1)
-    return pa.concat_arrays([points, others]).take(pa.array(place))
-
-
-def _decode_each(values: pa.Array) -> pa.Array:
-    n = len(values)
-    types: list[str | None] = [None] * n
-    valid = np.zeros(n, dtype=bool)
-    member_off = [0]
-    ring_off = [0]
-    vert_off = [0]
-    xs_parts: list[np.ndarray] = []
-    ys_parts: list[np.ndarray] = []
-    nverts = 0
-    nrings = 0
-    nmembers = 0
-    pylist = values.to_pylist()
-    for i, buf in enumerate(pylist):
-        if buf is not None:
-            try:
-                tname, members = parse_wkb(buf)
-            except ValueError:
-                members = None
-            if members is not None:
-                valid[i] = True
-                types[i] = tname
-                for rings in members:
-                    for xs, ys in rings:
-                        xs_parts.append(xs)
-                        ys_parts.append(ys)
-                        nverts += len(xs)
-                        vert_off.append(nverts)
-                    nrings += len(rings)
-                    ring_off.append(nrings)
-                nmembers += len(members)
-        member_off.append(nmembers)
-    xs = np.concatenate(xs_parts) if xs_parts else np.zeros(0)
-    ys = np.concatenate(ys_parts) if ys_parts else np.zeros(0)
-    verts = pa.StructArray.from_arrays([pa.array(xs, pa.float64()), pa.array(ys, pa.float64())], names=["x", "y"])
-    rings_arr = pa.ListArray.from_arrays(pa.array(vert_off, pa.int32()), verts)
-    members_arr = pa.ListArray.from_arrays(pa.array(ring_off, pa.int32()), rings_arr)
-    mask = pa.array(~valid)
-    parts = pa.ListArray.from_arrays(pa.array(member_off, pa.int32()), members_arr, mask=mask)
-    return pa.StructArray.from_arrays(
-        [pa.array(types, pa.string()), parts], names=["type", "parts"], mask=mask
-    )
+    flat = flat_shapes(values)
+    parts = pa.StructArray.from_arrays([pa.array(flat.x), pa.array(flat.y)], names=["x", "y"])
+    for offsets in (flat.vertices, flat.rings):
+        parts = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), parts)
+    bad = pa.array(flat.kind == 0)
+    parts = pa.ListArray.from_arrays(pa.array(flat.members, pa.int32()), parts, mask=bad)
+    names = pa.array([None, *TYPES]).take(pa.array(flat.kind))
+    return pa.StructArray.from_arrays([names, parts], names=["type", "parts"], mask=bad)
 
 
 _decode_udf = None
@@ -244,92 +68,10 @@ def wkb_type(c: Column) -> Column:
 # ---------------------------------------------------------------- centroids
 
 
-def _ring_sums(xs: np.ndarray, ys: np.ndarray, ox: float, oy: float):
-    """Twice the signed area and the first moments of a ring, relative to (ox, oy)."""
-    x = xs - ox
-    y = ys - oy
-    xn = np.roll(x, -1)
-    yn = np.roll(y, -1)
-    cross = x * yn - xn * y
-    return cross.sum(), ((x + xn) * cross).sum(), ((y + yn) * cross).sum()
-
-
-def _length_sums(segments, ox: float, oy: float):
-    total = mx = my = 0.0
-    for xs, ys, closed in segments:
-        x = xs - ox
-        y = ys - oy
-        if closed:
-            x2, y2 = np.roll(x, -1), np.roll(y, -1)
-        else:
-            x, y, x2, y2 = x[:-1], y[:-1], x[1:], y[1:]
-        length = np.hypot(x2 - x, y2 - y)
-        total += length.sum()
-        mx += (length * (x + x2) / 2).sum()
-        my += (length * (y + y2) / 2).sum()
-    return total, mx, my
-
-
-def shape_centroid(tname: str, members) -> tuple[float, float] | None:
-    """Planar centroid of a decoded shape.
-
-    Points: mean.  Lines: edge midpoints weighted by edge length (first
-    vertex when the length is 0).  Polygons: area-weighted over outer rings
-    minus holes, ring orientation ignored; a zero-area polygon falls back to
-    the length-weighted centroid of its rings, then its first vertex.  Sums
-    are taken relative to the first vertex to keep full precision.
-    """
-    rings = [r for m in members for r in m]
-    if not rings or len(rings[0][0]) == 0:
-        return None
-    ox, oy = float(rings[0][0][0]), float(rings[0][1][0])
-    if tname in ("Point", "MultiPoint"):
-        xs = np.concatenate([r[0] for r in rings])
-        ys = np.concatenate([r[1] for r in rings])
-        return float(xs.mean()), float(ys.mean())
-    if tname in ("Polygon", "MultiPolygon"):
-        a = mx = my = 0.0
-        for m in members:
-            for i, (xs, ys) in enumerate(m):
-                ra, rmx, rmy = _ring_sums(xs, ys, ox, oy)
-                sign = 1.0 if i == 0 else -1.0
-                s = 1.0 if ra > 0 else (-1.0 if ra < 0 else 0.0)
-                a += sign * abs(ra)
-                mx += sign * s * rmx
-                my += sign * s * rmy
-        if a != 0:
-            return ox + mx / (3 * a), oy + my / (3 * a)
-        total, lmx, lmy = _length_sums([(xs, ys, True) for xs, ys in rings], ox, oy)
-    else:
-        total, lmx, lmy = _length_sums([(xs, ys, False) for xs, ys in rings], ox, oy)
-    if total > 0:
-        return ox + lmx / total, oy + lmy / total
-    return ox, oy
-
-
 def _centroids(values: pa.Array, lines_only: bool) -> pa.Array:
     """Vectorised centroid of a WKB array as ``struct<x, y>``; NULL for bad or empty geometry."""
-    n = len(values)
-    xs = np.full(n, np.nan)
-    ys = np.full(n, np.nan)
-    valid = np.zeros(n, dtype=bool)
-    for i, buf in enumerate(values.to_pylist()):
-        if buf is None:
-            continue
-        try:
-            tname, members = parse_wkb(buf)
-        except ValueError:
-            continue
-        if lines_only and tname not in ("LineString", "MultiLineString"):
-            tname = "LineString"
-        c = shape_centroid(tname, members)
-        if c is not None:
-            xs[i], ys[i] = c
-            valid[i] = True
-    mask = pa.array(~valid)
-    return pa.StructArray.from_arrays(
-        [pa.array(xs, pa.float64()), pa.array(ys, pa.float64())], names=["x", "y"], mask=mask
-    )
+    x, y, found = centroids(flat_shapes(values), lines_only)
+    return pa.StructArray.from_arrays([pa.array(x), pa.array(y)], names=["x", "y"], mask=pa.array(~found))
 
 
 _centroid_udf = None

@@ -28,9 +28,12 @@ def current_release(spark: SparkSession, folder: str) -> str:
     return catalog.current_release(catalog_files(spark, folder))
 
 
-def current_features(spark: SparkSession, folder: str, feature_type: str) -> DataFrame:
-    """Rows of one feature type in the current release (the release filter reaches the scan)."""
-    release = current_release(spark, folder)
+def current_features(spark: SparkSession, folder: str, feature_type: str, release: str | None = None) -> DataFrame:
+    """Rows of one feature type in a release, by default the current one (the release filter reaches the scan).
+
+    The current release can change at any time: a job that reads several tables looks it up once and passes it on.
+    """
+    release = release or current_release(spark, folder)
     return read_features(spark, folder, feature_type).where(F.col("release") == F.lit(release))
 
 

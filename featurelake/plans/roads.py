@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurelake.operators.nearest import nearest_lines
 from featurelake.operators.roads import road_edges, road_parts
-from featurelake.plans.common import current_features
+from featurelake.plans.common import current_features, current_release
 from featurelake.sources.stored import stored
 
 
@@ -24,3 +25,11 @@ def road_graph(spark: SparkSession, folder: str) -> DataFrame:
 def connected_roads(spark: SparkSession, folder: str) -> DataFrame:
     """The part of the network that each current road belongs to, and the part's size."""
     return road_parts(_roads(spark, folder, "connectors"))
+
+
+def nearest_road_per_place(spark: SparkSession, folder: str, release: str | None = None) -> DataFrame:
+    """Every place of a release (by default the current one) with its nearest road and the distance to it, to snap places to the network."""
+    release = release or current_release(spark, folder)
+    places = current_features(spark, folder, "place", release).groupBy("id").agg(F.min("geometry").alias("geometry"))
+    roads = current_features(spark, folder, "segment", release).where(F.col("subtype") == "road")
+    return nearest_lines(places, roads).withColumnRenamed("line_id", "segment_id")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import random
 import struct
 
 import pyarrow as pa
 import pytest
 
-from featurelake.functions.wkb import decode_wkb_arrow, parse_wkb, shape_centroid, wkb_type_arrow
+from featurelake.functions.flat import parse_wkb
+from featurelake.functions.wkb import centroid_arrow, decode_wkb_arrow, wkb_type_arrow
 from featurelake.operators import spatial as S
 from featurelake.plans import areas, catalog_reports
 
@@ -57,29 +59,30 @@ def test_bad_wkb_is_rejected(bad):
         parse_wkb(bad)
 
 
+def centroid_of(*values):
+    """Centroid of the first value, decoded together with the others."""
+    return tuple(centroid_arrow(pa.array(values, pa.binary())).to_pylist()[0].values())
+
+
 def test_polygon_centroid_with_hole_and_multipolygon():
-    _, members = parse_wkb(wkb_polygon([SQUARE, HOLE]))
-    cx, cy = shape_centroid("Polygon", members)
+    cx, cy = centroid_of(wkb_polygon([SQUARE, HOLE]))
     # Square area 16 centred (2, 2) minus hole area 1 centred (1.5, 1.5).
     assert cx == pytest.approx((16 * 2 - 1.5) / 15, rel=1e-12)
     assert cy == pytest.approx((16 * 2 - 1.5) / 15, rel=1e-12)
-    _, members = parse_wkb(wkb_multipolygon([[SQUARE], [[(10, 0), (12, 0), (12, 2), (10, 2), (10, 0)]]]))
-    cx, _ = shape_centroid("MultiPolygon", members)
+    cx, _ = centroid_of(wkb_multipolygon([[SQUARE], [[(10, 0), (12, 0), (12, 2), (10, 2), (10, 0)]]]))
     assert cx == pytest.approx((16 * 2 + 4 * 11) / 20, rel=1e-12)
 
 
 def test_line_centroid_is_length_weighted():
-    _, members = parse_wkb(wkb_line([(0, 0), (2, 0), (2, 1)]))
-    cx, cy = shape_centroid("LineString", members)
+    cx, cy = centroid_of(wkb_line([(0, 0), (2, 0), (2, 1)]))
     assert (cx, cy) == (pytest.approx((2 * 1 + 1 * 2) / 3), pytest.approx((2 * 0 + 1 * 0.5) / 3))
-    _, members = parse_wkb(wkb_line([(5, 5), (5, 5)]))
-    assert shape_centroid("LineString", members) == (5, 5)
+    assert centroid_of(wkb_line([(5, 5), (5, 5)])) == (5, 5)
 
 
 def test_small_polygon_far_from_origin_keeps_precision():
     x0, y0, d = 9.6012345, 44.4012345, 1e-4
     ring = [(x0, y0), (x0 + d, y0), (x0 + d, y0 + d), (x0, y0 + d), (x0, y0)]
-    cx, cy = shape_centroid("Polygon", parse_wkb(wkb_polygon([ring]))[1])
+    cx, cy = centroid_of(wkb_polygon([ring]))
     assert cx == pytest.approx(x0 + d / 2, rel=1e-13)
     assert cy == pytest.approx(y0 + d / 2, rel=1e-13)
 
@@ -108,6 +111,29 @@ def test_plain_points_decode_like_all_others():
     assert wkb_type_arrow(array).to_pylist() == ["Point", None, "LineString", "Point", None, "LineString", "Point", "Point"]
 
 
+def test_whole_batches_decode_like_single_values():
+    made = random.Random(3)
+    ring = lambda n: [(made.uniform(-9, 9), made.uniform(-9, 9)) for _ in range(n)]
+    values = [wkb_polygon([]), wkb_line([]), wkb_polygon([[], SQUARE]), wkb_multipolygon([]), wkb_polygon([SQUARE]) + b"rest", None, b""]
+    for _ in range(300):
+        big = made.random() < 0.2
+        value = made.choice([
+            wkb_line(ring(made.randrange(6)), big), wkb_polygon([ring(made.randrange(5)) for _ in range(made.randrange(4))], big),
+            wkb_multipolygon([[ring(4)], [ring(3), ring(3)]]), wkb_point(*ring(1)[0], big),
+        ])
+        values.append(value[: made.randrange(len(value))] if made.random() < 0.1 else value)
+    made.shuffle(values)
+    for array, wanted in ((decode_wkb_arrow(pa.array(values, pa.binary())), None), (centroid_arrow(pa.array(values, pa.binary())), centroid_arrow)):
+        for value, got in zip(values, array.to_pylist(), strict=True):
+            if wanted:
+                alone = wanted(pa.array([value], pa.binary())).to_pylist()[0]
+                assert got == alone or all(got[k] == pytest.approx(alone[k], rel=1e-12) for k in "xy")
+            elif (shape := _shape(value)) is None:
+                assert got is None
+            else:
+                assert got["parts"] == [[[{"x": x, "y": y} for x, y in zip(*r, strict=True)] for r in m] for m in shape]
+
+
 def test_geometry_quality_labels(spark):
     rows = [(wkb_point(0, 0),), (None,), (b"\x01\x02",), (wkb_line([(0, 0), (1, 1)]),)]
     df = spark.createDataFrame(rows, "geometry binary")
