@@ -14,9 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6378137.0  # spherical Web Mercator radius (EPSG:3857)
-SUPPORTED_SRIDS = (4326, 3857)
-_LINE_TYPES = ("LineString", "MultiLineString")
-_AREA_TYPES = ("Polygon", "MultiPolygon")
+WEB_MERCATOR = 3857
+SUPPORTED_SRIDS = (4326, WEB_MERCATOR)
 
 
 # ----------------------------------------------------------------- vertices
@@ -68,114 +67,3 @@ def to_degrees(shape: Column, srid: Column) -> Column:
     return F.when(
         checked == 3857, F.struct(shape["type"].alias("type"), converted.alias("parts"))
     ).otherwise(shape)
-
-
-# -------------------------------------------------------------------- edges
-
-
-def _rotate(ring: Column) -> Column:
-    """The ring shifted by one vertex: element i is vertex i+1, the last wraps to vertex 0."""
-    return F.concat(F.slice(ring, 2, F.greatest(F.size(ring) - 1, F.lit(0))), F.slice(ring, 1, 1))
-
-
-def _edge(p: Column, q: Column) -> Column:
-    return F.struct(p["x"].alias("ax"), p["y"].alias("ay"), q["x"].alias("bx"), q["y"].alias("by"))
-
-
-def closed_edges(ring: Column) -> Column:
-    """Edges of a ring, closing it whether or not the last vertex repeats the first."""
-    return F.zip_with(ring, _rotate(ring), _edge)
-
-
-def open_edges(line: Column) -> Column:
-    """Edges between consecutive vertices of a line."""
-    n = F.size(line)
-    return F.zip_with(F.slice(line, 1, F.greatest(n - 1, F.lit(0))), F.slice(line, 2, F.greatest(n - 1, F.lit(0))), _edge)
-
-
-def member_edges(shape: Column) -> Column:
-    """Per member, all edges of all its rings (closed): ``array<array<edge>>``."""
-    return F.transform(shape["parts"], lambda m: F.flatten(F.transform(m, closed_edges)))
-
-
-def shape_edges(shape: Column) -> Column:
-    """All edges of a shape: open for lines, closed for polygons, none for points."""
-    lines = F.flatten(F.flatten(F.transform(shape["parts"], lambda m: F.transform(m, open_edges))))
-    rings = F.flatten(member_edges(shape))
-    return (
-        F.when(shape["type"].isin(*_LINE_TYPES), lines)
-        .when(shape["type"].isin(*_AREA_TYPES), rings)
-        .otherwise(F.array().cast("array<struct<ax:double,ay:double,bx:double,by:double>>"))
-    )
-
-
-# ------------------------------------------------------------- intersection
-
-
-def _between(v: Column, a: Column, b: Column) -> Column:
-    return (v >= F.least(a, b)) & (v <= F.greatest(a, b))
-
-
-def _orient(ax, ay, bx, by, cx, cy) -> Column:
-    return (bx - ax) * (cy - ay) - (by - ay) * (cx - ax)
-
-
-def point_on_edge(px: Column, py: Column, e: Column) -> Column:
-    return (
-        (_orient(e["ax"], e["ay"], e["bx"], e["by"], px, py) == 0)
-        & _between(px, e["ax"], e["bx"])
-        & _between(py, e["ay"], e["by"])
-    )
-
-
-def _crosses_ray(px: Column, py: Column, e: Column) -> Column:
-    """Edge crosses the horizontal ray from (px, py) towards +x (half-open rule)."""
-    return ((e["ay"] > py) != (e["by"] > py)) & (
-        px < (e["bx"] - e["ax"]) * (py - e["ay"]) / (e["by"] - e["ay"]) + e["ax"]
-    )
-
-
-def point_in_member(px: Column, py: Column, edges: Column) -> Column:
-    """Point inside or on the boundary of one polygon given by all its ring edges (even-odd rule)."""
-    on_boundary = F.exists(edges, lambda e: point_on_edge(px, py, e))
-    crossings = F.size(F.filter(edges, lambda e: _crosses_ray(px, py, e)))
-    return on_boundary | (crossings % 2 == 1)
-
-
-def point_in_area(px: Column, py: Column, members: Column) -> Column:
-    """Point intersects a (multi)polygon given as ``array<array<edge>>`` (boundary included)."""
-    return F.exists(members, lambda edges: point_in_member(px, py, edges))
-
-
-def edges_intersect(f: Column, e: Column) -> Column:
-    """Closed segments f and e share at least one point."""
-    o1 = _orient(f["ax"], f["ay"], f["bx"], f["by"], e["ax"], e["ay"])
-    o2 = _orient(f["ax"], f["ay"], f["bx"], f["by"], e["bx"], e["by"])
-    o3 = _orient(e["ax"], e["ay"], e["bx"], e["by"], f["ax"], f["ay"])
-    o4 = _orient(e["ax"], e["ay"], e["bx"], e["by"], f["bx"], f["by"])
-    proper = (F.signum(o1) * F.signum(o2) < 0) & (F.signum(o3) * F.signum(o4) < 0)
-    touch = (
-        ((o1 == 0) & _between(e["ax"], f["ax"], f["bx"]) & _between(e["ay"], f["ay"], f["by"]))
-        | ((o2 == 0) & _between(e["bx"], f["ax"], f["bx"]) & _between(e["by"], f["ay"], f["by"]))
-        | ((o3 == 0) & _between(f["ax"], e["ax"], e["bx"]) & _between(f["ay"], e["ay"], e["by"]))
-        | ((o4 == 0) & _between(f["bx"], e["ax"], e["bx"]) & _between(f["by"], e["ay"], e["by"]))
-    )
-    return proper | touch
-
-
-def shape_intersects_area(shape: Column, area_members: Column, area_probes: Column) -> Column:
-    """A decoded feature shares at least one point with a (multi)polygon area.
-
-    ``area_members`` holds each area member's edges, ``area_probes`` one
-    vertex per area member.  The test is: a feature vertex lies in the area,
-    or a feature edge meets an area edge, or (for polygon features) the area
-    lies inside the feature.
-    """
-    vertex_in = F.exists(vertices(shape), lambda p: point_in_area(p["x"], p["y"], area_members))
-    all_area_edges = F.flatten(area_members)
-    edge_cross = F.exists(shape_edges(shape), lambda f: F.exists(all_area_edges, lambda e: edges_intersect(f, e)))
-    feat_members = member_edges(shape)
-    area_inside = shape["type"].isin(*_AREA_TYPES) & F.exists(
-        area_probes, lambda q: point_in_area(q["x"], q["y"], feat_members)
-    )
-    return F.coalesce(vertex_in | edge_cross | area_inside, F.lit(False))

@@ -18,35 +18,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featurelake.functions.flat import flat_shapes
-from featurelake.functions.grid import cells_of_edges, edges_of
+from featurelake.functions.grid import MOST_DEGREES, cells_of_edges
 from featurelake.functions.wkb import wkb_centroid
+from featurelake.operators.edges import line_edges
 from featurelake.sources.stored import Stored, stored
 
 METRES_PER_DEGREE = 6371008.8 * math.pi / 180
 # Lines at most this much farther than the nearest one count as equally near.
 TOLERANCE_M = 0.001
-# Coordinates beyond this are no degrees; such edges are left out.
-MOST_DEGREES = 1000
 # Each coarser grid has cells 2 ** STEP times as wide.
 STEP = 2
 POINT = ["x", "y", "narrowing"]
 
 
-def line_edges(lines: DataFrame, key: str, geometry: str) -> DataFrame:
-    """One row for each distinct edge of each line: line_id, ax, ay, bx, by."""
-    kind = lines.schema[key].dataType.simpleString()
-
-    def cut(batches):
-        for batch in batches:
-            row, ends = edges_of(flat_shapes(batch.column(1)))
-            good = (np.abs(ends) <= MOST_DEGREES).all(1)
-            columns = [batch.column(0).take(pa.array(row[good])), *[pa.array(c) for c in ends[good].T]]
-            yield pa.RecordBatch.from_arrays(columns, names=["line_id", "ax", "ay", "bx", "by"])
-
-    return lines.select(key, geometry).mapInArrow(cut, f"line_id {kind}, ax double, ay double, bx double, by double").distinct()
-
-
 def in_cells(edges: DataFrame, level: int) -> DataFrame:
     """The edges with each cell (cx, cy) that they pass through; cells of ``level`` are 2 ** -level degrees wide."""
 

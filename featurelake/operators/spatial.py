@@ -3,27 +3,33 @@
 Window filters compare the stored float envelope (``bbox``) with the window
 and are pushed into the Parquet scan.  Geometry is decoded once by a
 vectorised Arrow UDF; everything after that (centroids, envelopes,
-intersection) is JVM-side higher-order functions.
-
-Matching features against areas of interest is a join on grid cells of several
-levels.  Every geometry lies on the level where it spans about four cells, so
-small areas and long lines give few rows alike.  A pair meets in the cells of the
-coarser of its two levels, and only in the one holding the lower-left corner
-of the overlap of both envelopes, so that it is produced once without a distinct.
-An exact intersection test then filters the candidates.
+intersection) is JVM-side.
+
+Matching features against areas of interest is a join on grid cells.  Area
+outlines are cut by cell once: a cell wholly inside an area needs no further test, and any
+other cell holds just the edges that pass through it, so the cost of a match does not
+grow with the area's outline.
 """
 
 from __future__ import annotations
 
 from numbers import Real
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from featurelake.functions import geometry as G
+from featurelake.functions.flat import flat_shapes
+from featurelake.functions.grid import COARSEST, FINEST, GRID_SHIFT, cut_areas, edges_meet_pieces, points_meet_pieces
 from featurelake.functions.wkb import decode_wkb, wkb_centroid, wkb_line_centroid, wkb_type
+from featurelake.operators.edges import line_edges
+from featurelake.sources.stored import stored
 
 SHAPE = "shape"
+# Outlines that a task cuts at once.
+AREAS_AT_ONCE = 512
 
 
 # ------------------------------------------------------------------ windows
@@ -156,29 +162,6 @@ def add_line_centroid(df: DataFrame, geometry: str = "geometry", x: str = "cx",
 # ------------------------------------------------------------------- areas
 
 
-def prepare_areas(areas: DataFrame, geometry: str = "geometry", srid: str = "srid") -> DataFrame:
-    """Areas in degrees, ready for joins: envelope, per-member edges and one probe vertex per member.
-
-    Rows with NULL or undecodable geometry are dropped; empty geometries stay and
-    meet nothing.  An srid other than 4326 or 3857 fails the job.
-    """
-    keep = [c for c in areas.columns if c != geometry]
-    decoded = areas.select(*keep, decode_wkb(F.col(geometry)).alias("__a_raw"))
-    shape = G.to_degrees(F.col("__a_raw"), F.col(srid))
-    prepared = decoded.select(*keep, shape.alias("__a_shape")).where(F.col("__a_shape").isNotNull())
-    env = G.envelope(F.col("__a_shape"))
-    return prepared.select(
-        *keep,
-        env["xmin"].alias("__a_xmin"),
-        env["ymin"].alias("__a_ymin"),
-        env["xmax"].alias("__a_xmax"),
-        env["ymax"].alias("__a_ymax"),
-        G.member_edges(F.col("__a_shape")).alias("__a_members"),
-        F.transform(F.col("__a_shape")["parts"], lambda m: F.get(F.get(m, 0), 0)).alias("__a_probes"),
-        _grid_level(env).alias("__a_level"),
-    )
-
-
 def area_envelopes(areas: DataFrame, geometry: str = "geometry", srid: str = "srid") -> DataFrame:
     """Per area: its envelope in degrees (NULL when the geometry is NULL or undecodable)."""
     keep = [c for c in areas.columns if c != geometry]
@@ -196,109 +179,114 @@ def area_extent(areas: DataFrame, geometry: str = "geometry", srid: str = "srid"
     )
 
 
-# ---------------------------------------------------------------- grid join
-
-# Grid levels: cells of level k have edges of 2**-k degrees, which keeps x * 2**k exact.
-GRID_LEVELS = list(range(-10, 25, 2))
-
+# ---------------------------------------------------------------- area joins
 
-def _on_grid(c: Column) -> Column:
-    """A coordinate kept within one coarsest cell of the origin, so that broken ones cannot span many cells."""
-    return F.greatest(F.least(c, F.lit(1024.0)), F.lit(-1024.0))
+EDGE = "struct<ax: double, ay: double, bx: double, by: double>"
 
 
-def _grid_level(env: dict[str, Column]) -> Column:
-    """The finest level whose cells are no smaller than an envelope; NULL for an empty one."""
-    size = F.greatest(_on_grid(env["xmax"]) - _on_grid(env["xmin"]), _on_grid(env["ymax"]) - _on_grid(env["ymin"]))
-    fitting = F.filter(F.array(*map(F.lit, GRID_LEVELS)), lambda k: F.pow(F.lit(2.0), -k) >= size)
-    return F.when(size.isNotNull(), F.coalesce(F.array_max(fitting), F.lit(GRID_LEVELS[0])))
+def area_pieces(areas: DataFrame, key: str = "area_id", geometry: str = "geometry", srid: str = "srid") -> DataFrame:
+    """The outlines of ``areas`` cut by grid cell, to be stored and joined with: key, level, cx, cy, inner, members.
 
+    ``inner`` cells lie wholly inside the area; the others have the edges of each ``members`` entry that pass through them, and whether
+    the cell's corner lies inside it.  Outlines with more edges are cut into more cells.  Areas with NULL or undecodable
+    geometry are left out; one without an outline has a row without a cell.  An srid other than 4326 or 3857 fails the job.
+    """
+    kind = areas.schema[key].dataType.simpleString()
 
-def _cell(c: Column, level: Column) -> Column:
-    return F.floor(_on_grid(c) * F.pow(F.lit(2.0), level))
+    def cut(batches):
+        for batch in (b.slice(i, AREAS_AT_ONCE) for b in batches for i in range(0, b.num_rows, AREAS_AT_ONCE)):
+            shapes = flat_shapes(batch.column(2))
+            projected = batch.column(1).to_numpy(zero_copy_only=False) == G.WEB_MERCATOR
+            mine = projected[shapes.row_of_ring[shapes.ring_of_vertex]]
+            shapes.x, shapes.y = shapes.x.copy(), shapes.y.copy()
+            shapes.x[mine] = np.degrees(shapes.x[mine] / G.EARTH_RADIUS_M)
+            shapes.y[mine] = np.degrees(2 * np.arctan(np.exp(shapes.y[mine] / G.EARTH_RADIUS_M)) - np.pi / 2)
+            found = cut_areas(shapes)
+            edges = pa.StructArray.from_arrays([pa.array(c) for c in found.edges.T], names=["ax", "ay", "bx", "by"])
+            edges = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(found.counts)), pa.int32()), edges)
+            members = pa.StructArray.from_arrays([pa.array(found.corner), edges], names=["corner", "edges"])
+            members = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(found.members)), pa.int32()), members)
+            columns = [pa.array(found.level, pa.int32()), pa.array(found.cx), pa.array(found.cy), pa.array(found.inner), members]
+            names = [key, "level", "cx", "cy", "inner", "members"]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(found.row)), *columns], names=names)
+            empty = np.setdiff1d(np.flatnonzero(shapes.kind), found.row)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(empty)), *[pa.nulls(len(empty), c.type) for c in columns]], names=names)
 
+    known = areas.select(key, G.check_srid(F.col(srid)).cast("int").alias("srid"), geometry)
+    members = f"array<struct<corner: boolean, edges: array<{EDGE}>>>"
+    return known.mapInArrow(cut, f"`{key}` {kind}, level int, cx bigint, cy bigint, inner boolean, members {members}")
 
-def _in_cells(df: DataFrame, side: str, places: Column) -> DataFrame:
-    """One row per cell that the envelope touches on each of ``places`` (coarse, level)."""
-    at = df.withColumn("__at", F.explode(places)).select("*", F.col("__at.coarse").alias("__coarse"), F.col("__at.level").alias("__level"))
-    for axis in "xy":
-        low, high = (_cell(F.col(f"__{side}_{axis}{end}"), F.col("__level")) for end in ("min", "max"))
-        at = at.withColumn(f"__cell_{axis}", F.explode(F.sequence(low, high)))
-    return at.drop("__at")
 
+def _cell(c: Column, axis: str, level: Column) -> Column:
+    return F.floor((c + GRID_SHIFT["xy".index(axis)]) * F.pow(F.lit(2.0), level))
 
-def _place(coarse: bool, level: Column) -> Column:
-    return F.struct(F.lit(coarse).alias("coarse"), level.alias("level"))
 
+def _levels(pieces: DataFrame) -> list[int]:
+    """The grid levels in use, of at most a few."""
+    return sorted(r["level"] for r in pieces.select("level").distinct().collect() if r["level"] is not None)
 
-def area_index(prepared: DataFrame, key: str, points: bool = False) -> DataFrame:
-    """Cells of each area: those of its own level and, unless all features are points, of every coarser one.
 
-    Holds the area's key and envelope, not its outline.
-    """
-    own = F.array(_place(False, F.col("__a_level")))
-    coarser = F.filter(F.array(*map(F.lit, GRID_LEVELS)), lambda k: k < F.col("__a_level"))
-    places = own if points else F.concat(own, F.transform(coarser, lambda k: _place(True, k)))
-    areas = prepared.where(F.col("__a_level").isNotNull())
-    envelope = ["__a_xmin", "__a_ymin", "__a_xmax", "__a_ymax"]
-    return _in_cells(areas.select(F.col(key).alias("__a_key"), "__a_level", *envelope), "a", places).drop("__a_level")
-
-
-def feature_cells(features: DataFrame, shape: str, area_levels: list[int], points: bool = False) -> DataFrame:
-    """Cells in which each feature looks for areas: of areas no finer than itself, and of its own level for finer ones."""
-    if points:
-        at = F.get(G.vertices(F.col(shape)), 0)
-        placed = features.withColumn("__point", at).where(F.col("__point").isNotNull())
-        sized = placed.select("*", *[F.col("__point")[axis].alias(f"__f_{axis}{end}") for axis in "xy" for end in ("min", "max")])
-        return _in_cells(sized, "f", F.array(*[_place(False, F.lit(k)) for k in sorted(area_levels)]))
-    env = G.envelope(F.col(shape))
-    finest = F.lit(max(area_levels))
-    sized = features.select("*", *[c.alias(f"__f_{name}") for name, c in env.items()], F.least(_grid_level(env), finest).alias("__f_level"))
-    sized = sized.where(F.col("__f_xmin").isNotNull())
-    levels = F.filter(F.array(*map(F.lit, sorted(area_levels))), lambda k: k <= F.col("__f_level"))
-    own = F.filter(F.array(F.col("__f_level")), lambda k: k < finest)
-    return _in_cells(sized, "f", F.concat(F.transform(levels, lambda k: _place(False, k)), F.transform(own, lambda k: _place(True, k))))
-
-
-def intersecting_pairs(
-    features: DataFrame, prepared_areas: DataFrame, shape: str = SHAPE,
-    area_columns: tuple[str, ...] = ("area_id",), key: str = "area_id", points: bool = False,
-) -> DataFrame:
-    """Every (feature row, area) pair that shares at least one point, each pair exactly once.
+def spots_in_areas(spots: DataFrame, pieces: DataFrame) -> DataFrame:
+    """``spots`` (columns __x and __y among others) with the pieces of the areas that they lie in or on, one for each area.
 
-    ``features`` must carry a decoded shape in degrees.  Repeated feature rows
-    give repeated pairs, as they are separate rows.  ``key`` is unique among the
-    areas; ``points`` says that all features are points, which needs a smaller index.
+    A spot meets only the pieces of its own cell on each grid level.
     """
-    levels = [r[0] for r in prepared_areas.select("__a_level").distinct().collect() if r[0] is not None]
-    cells = feature_cells(features, shape, levels or GRID_LEVELS[:1], points)
-    index = area_index(prepared_areas, key, points)
-    corner = [
-        F.col(f"__cell_{axis}") == _cell(F.greatest(f"__f_{axis}min", f"__a_{axis}min"), F.col("__level")) for axis in "xy"
-    ]
-    candidates = cells.join(index, ["__coarse", "__level", "__cell_x", "__cell_y"]).where(
-        (F.col("__f_xmin") <= F.col("__a_xmax")) & (F.col("__f_xmax") >= F.col("__a_xmin"))
-        & (F.col("__f_ymin") <= F.col("__a_ymax")) & (F.col("__f_ymax") >= F.col("__a_ymin"))
-        & corner[0] & corner[1]
-    )
-    outlines = prepared_areas.select(F.col(key).alias("__key"), "__a_members", "__a_probes", *area_columns)
-    if points:
-        exact = G.point_in_area(F.col("__f_xmin"), F.col("__f_ymin"), F.col("__a_members"))
-    else:
-        exact = G.shape_intersects_area(F.col(shape), F.col("__a_members"), F.col("__a_probes"))
-    return (
-        candidates.select(*features.columns, "__a_key", "__f_xmin", "__f_ymin")
-        .join(outlines, F.col("__a_key") == F.col("__key"))
-        .where(exact)
-        .select(*features.columns, *area_columns)
+    placed = spots.withColumn("__level", F.explode(F.array(*map(F.lit, _levels(pieces) or [0]))))
+    placed = placed.withColumns({f"__c{axis}": _cell(F.col(f"__{axis}"), axis, F.col("__level")) for axis in "xy"})
+    same_cell = (F.col("__level") == F.col("level")) & (F.col("__cx") == F.col("cx")) & (F.col("__cy") == F.col("cy"))
+    return placed.join(pieces, same_cell).where(
+        F.arrow_udf(points_meet_pieces, "boolean")("__x", "__y", "cx", "cy", "level", "inner", "members")
     )
 
 
-def semi_join_areas(
-    features: DataFrame, prepared_areas: DataFrame, shape: str = SHAPE, how: str = "left_semi",
-    geometry: str = "geometry", key: str = "area_id", points: bool = False,
-) -> DataFrame:
-    """Features that intersect at least one area (``left_semi``) or none (``left_anti``).
+def points_in_areas(points: DataFrame, pieces: DataFrame, geometry: str = "geometry") -> DataFrame:
+    """``points`` with the key of each area that their WKB point lies in or on, once for each area."""
+    spots = points.withColumn("__at", wkb_centroid(F.col(geometry))).where("__at IS NOT NULL").withColumns({"__x": F.col("__at.x"), "__y": F.col("__at.y")})
+    return spots_in_areas(spots, pieces).select(*[F.col(f"`{c}`") for c in points.columns], F.col(f"`{pieces.columns[0]}`"))
+
+
+def shapes_in_areas(shapes: DataFrame, pieces: DataFrame, geometry: str = "geometry", polygons: bool = False) -> DataFrame:
+    """``shapes`` (lines or, if so said, polygons) with the key of each area that they share a point with, once for each area.
+
+    Each edge looks for pieces on their own level or, where it would take many cells there, on the level
+    that fits its length, on which pieces lie in the cell around theirs.  Equal shapes are tested once.
+    """
+    key = pieces.columns[0]
+    named = shapes.withColumn("__shape", F.md5(geometry))
+    distinct = named.select("__shape", F.col(geometry).alias("__wkb")).dropDuplicates(["__shape"])
+    edges = line_edges(distinct, "__shape", "__wkb")
+    levels = _levels(pieces) or [0]
+    size = F.greatest(F.abs(F.col("bx") - F.col("ax")), F.abs(F.col("by") - F.col("ay")))
+    fitting = F.array_max(F.filter(F.array(*map(F.lit, range(COARSEST, FINEST + 1, 2))), lambda k: F.pow(F.lit(2.0), -k) >= size))
+    sized = edges.withColumn("own", F.least(F.coalesce(fitting, F.lit(COARSEST)), F.lit(levels[-1])))
+    place = lambda level, around: F.struct(level.alias("at"), F.lit(around).alias("around"))
+    same = F.transform(F.filter(F.array(*map(F.lit, levels)), lambda k: k <= F.col("own")), lambda k: place(k, False))
+    coarser = F.transform(F.filter(F.array("own"), lambda k: k < levels[-1]), lambda k: place(k, True))
+    cells = sized.select("*", F.inline(F.concat(same, coarser)))
+    for axis in "xy":
+        ends = [_cell(f(f"a{axis}", f"b{axis}"), axis, F.col("at")) for f in (F.least, F.greatest)]
+        cells = cells.withColumn(f"at_{axis}", F.explode(F.sequence(*ends)))
+    wider = F.transform(F.filter(F.array(*map(F.lit, range(COARSEST, levels[-1], 2))), lambda k: k < F.col("level")), lambda k: place(k, True))
+    index = pieces.where("level IS NOT NULL").select("*", F.inline(F.concat(F.array(place(F.col("level"), False)), wider)))
+    up = F.pow(F.lit(2.0), F.col("at") - F.col("level"))
+    index = index.withColumn("at_x", F.floor(F.col("cx") * up)).withColumn("at_y", F.floor(F.col("cy") * up))
+    # Pairs that met in a wider cell are first compared by the piece's own one.
+    width = F.pow(F.lit(2.0), -F.col("level"))
+    near = [(F.greatest(f"a{c}", f"b{c}") >= low) & (F.least(f"a{c}", f"b{c}") <= low + width) for c, low in (("x", F.col("cx") * width - GRID_SHIFT[0]), ("y", F.col("cy") * width - GRID_SHIFT[1]))]
+    meets = F.arrow_udf(edges_meet_pieces, "boolean")("ax", "ay", "bx", "by", "cx", "cy", "level", "inner", "members")
+    met = cells.join(index, ["at", "around", "at_x", "at_y"]).where(near[0] & near[1]).where(meets)
+    hits = met.select(F.col("line_id").alias("__hit"), F.col(f"`{key}`"))
+    if polygons:
+        # An area may lie inside a polygon without touching its outline: then its own corners do.
+        corners = pieces.select(F.col(f"`{key}`").alias("__area"), F.inline(F.transform("members", lambda m: F.struct(m["edges"][0]["ax"].alias("__x"), m["edges"][0]["ay"].alias("__y")))))
+        own = stored(area_pieces(distinct.withColumn("__srid", F.lit(4326)), "__shape", "__wkb", "__srid"), "shape-pieces")
+        hits = hits.union(spots_in_areas(corners, own).select("__shape", "__area"))
+    met_once = named.join(hits.distinct(), F.col("__shape") == F.col("__hit"))
+    return met_once.select(*[F.col(f"`{c}`") for c in shapes.columns], F.col(f"`{key}`"))
+
+
+def semi_join_areas(points: DataFrame, pieces: DataFrame, how: str = "left_semi", geometry: str = "geometry") -> DataFrame:
+    """Points that lie in at least one area (``left_semi``) or in none (``left_anti``).
 
     Every input row appears at most once however many areas it meets.  Rows
     with NULL or undecodable geometry never match: they are absent from the
@@ -308,19 +296,11 @@ def semi_join_areas(
     """
     if how not in ("left_semi", "left_anti"):
         raise ValueError("how must be 'left_semi' or 'left_anti'")
-    pairs = intersecting_pairs(features.select(geometry, shape), prepared_areas, shape, (), key, points)
-    hits = pairs.select(F.col(geometry).alias("__hit")).distinct()
-    return features.join(hits, F.col(geometry) == F.col("__hit"), how)
-
-
-def area_counts(prepared_areas: DataFrame, pairs: DataFrame, name: str, area_columns=("area_id",)) -> DataFrame:
-    """Pairs per area, with 0 for areas that meet nothing."""
-    counts = pairs.groupBy(*area_columns).agg(F.count(F.lit(1)).alias(name))
-    return prepared_areas.select(*area_columns).join(counts, list(area_columns), "left").select(
-        *area_columns, F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)
-    )
+    hits = points_in_areas(points.select(F.col(geometry).alias("__hit")).distinct(), pieces, "__hit").select("__hit").distinct()
+    return points.join(hits, F.col(geometry) == F.col("__hit"), how)
 
 
-def shape_in_degrees(df: DataFrame, geometry: str = "geometry", name: str = SHAPE) -> DataFrame:
-    """Decoded feature shape (features are stored in EPSG:4326 degrees)."""
-    return df.withColumn(name, decode_wkb(F.col(geometry)))
+def area_counts(areas: DataFrame, pairs: DataFrame, name: str, key: str = "area_id") -> DataFrame:
+    """Pairs for each area in ``areas``, with 0 for those that meet nothing."""
+    counts = pairs.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+    return areas.select(key).join(counts, key, "left").select(key, F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from featurelake.operators import spatial as S
 from featurelake.operators.attributes import trail_expr
 from featurelake.plans.common import areas as read_areas
-from featurelake.plans.common import current_features
+from featurelake.plans.common import current_features, current_release
 from featurelake.plans.quality import changed_places
 from featurelake.sources.sinks import new_output_dir, write_features
+from featurelake.sources.stored import stored
 from featurelake.sources.tables import read_features
 
 
@@ -26,45 +27,42 @@ def area_extent(spark: SparkSession, folder: str) -> DataFrame:
     return S.area_extent(read_areas(spark, folder))
 
 
-def _prepared(spark: SparkSession, folder: str) -> DataFrame:
-    return S.prepare_areas(read_areas(spark, folder)).cache()
+def _pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The areas of interest, cut for joins."""
+    return stored(S.area_pieces(read_areas(spark, folder)), "area-pieces")
 
 
-def _places(spark: SparkSession, folder: str) -> DataFrame:
-    return S.shape_in_degrees(current_features(spark, folder, "place"))
+def _labels(spark: SparkSession, folder: str, pieces: DataFrame) -> DataFrame:
+    """area_id and label of the areas that have pieces, which are those with a geometry."""
+    return read_areas(spark, folder).select("area_id", "label").join(pieces.select("area_id"), "area_id", "left_semi")
 
 
-def intersects_semi_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Current-release places meeting at least one area, each row once."""
-    return S.semi_join_areas(_places(spark, folder), _prepared(spark, folder), how="left_semi", points=True).select("id", "version")
+def intersects_semi_join(spark: SparkSession, folder: str, release: str | None = None) -> DataFrame:
+    """Places of a release (by default the current one) meeting at least one area, each row once."""
+    return S.semi_join_areas(current_features(spark, folder, "place", release), _pieces(spark, folder)).select("id", "version")
 
 
-def intersects_anti_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Current-release places meeting no area (NULL or bad geometry included)."""
-    return S.semi_join_areas(_places(spark, folder), _prepared(spark, folder), how="left_anti", points=True).select("id", "version")
+def intersects_anti_join(spark: SparkSession, folder: str, release: str | None = None) -> DataFrame:
+    """Places of a release (by default the current one) meeting no area, NULL or bad geometry included."""
+    return S.semi_join_areas(current_features(spark, folder, "place", release), _pieces(spark, folder), "left_anti").select("id", "version")
 
 
-def features_per_area(spark: SparkSession, folder: str) -> DataFrame:
-    """Per area, the current-release places and segments that intersect it."""
-    prepared = _prepared(spark, folder)
-    segs = S.shape_in_degrees(current_features(spark, folder, "segment"))
-    places = _places(spark, folder)
-    n_places = S.area_counts(prepared, S.intersecting_pairs(places.select("shape"), prepared, points=True), "n_places")
-    n_segs = S.area_counts(prepared, S.intersecting_pairs(segs.select("shape"), prepared), "n_segments")
-    return (
-        prepared.select("area_id", "label")
-        .join(n_places, "area_id")
-        .join(n_segs, "area_id")
-        .select("area_id", "label", "n_places", "n_segments")
-    )
+def features_per_area(spark: SparkSession, folder: str, release: str | None = None) -> DataFrame:
+    """Per area, the places and segments of a release (by default the current one) that intersect it."""
+    release = release or current_release(spark, folder)
+    pieces = _pieces(spark, folder)
+    areas = _labels(spark, folder, pieces)
+    places, segments = (current_features(spark, folder, t, release).select("geometry") for t in ("place", "segment"))
+    n_places = S.area_counts(areas, S.points_in_areas(places, pieces), "n_places")
+    n_segments = S.area_counts(areas, S.shapes_in_areas(segments, pieces), "n_segments")
+    return areas.join(n_places, "area_id").join(n_segments, "area_id")
 
 
-def trail_segments_per_area(spark: SparkSession, folder: str) -> DataFrame:
-    """Per area, the current-release trail segments that cross it."""
-    prepared = _prepared(spark, folder)
-    segs = current_features(spark, folder, "segment")
-    trails = S.shape_in_degrees(segs.where(trail_expr(F.col("class")) == 1)).select("shape")
-    return S.area_counts(prepared, S.intersecting_pairs(trails, prepared), "n_trails")
+def trail_segments_per_area(spark: SparkSession, folder: str, release: str | None = None) -> DataFrame:
+    """Per area, the trail segments of a release (by default the current one) that cross it."""
+    pieces = _pieces(spark, folder)
+    trails = current_features(spark, folder, "segment", release).where(trail_expr(F.col("class")) == 1).select("geometry")
+    return S.area_counts(_labels(spark, folder, pieces), S.shapes_in_areas(trails, pieces), "n_trails")
 
 
 def area_changes_per_release(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,46 +70,39 @@ def area_changes_per_release(spark: SparkSession, folder: str) -> DataFrame:
 
     A place counts once in every area that its point lies in, in either release.
     """
-    prepared = _prepared(spark, folder)
+    pieces = _pieces(spark, folder)
     changes = changed_places(spark, folder).select("id", "change", "releases")
     places = read_features(spark, folder, "place").select("id", "release", "geometry").join(changes, "id")
     moved = places.where(F.array_contains("releases", F.col("release"))).select("id", "change", "geometry").distinct()
-    pairs = S.intersecting_pairs(S.shape_in_degrees(moved).drop("geometry"), prepared, points=True)
     kinds = ["added", "removed", "changed"]
-    counts = pairs.select("id", "change", "area_id").distinct().groupBy("area_id").agg(
-        *[F.count(F.when(F.col("change") == kind, 1)).alias(f"n_{kind}") for kind in kinds]
-    )
-    return prepared.select("area_id", "label").join(counts, "area_id", "left").fillna(0, [f"n_{kind}" for kind in kinds])
+    pairs = S.points_in_areas(moved, pieces).select("id", "change", "area_id").distinct()
+    counts = pairs.groupBy("area_id").agg(*[F.count(F.when(F.col("change") == kind, 1)).alias(f"n_{kind}") for kind in kinds])
+    return _labels(spark, folder, pieces).join(counts, "area_id", "left").fillna(0, [f"n_{kind}" for kind in kinds])
 
 
-def places_in_buildings(spark: SparkSession, folder: str) -> DataFrame:
-    """Every current-release place with the buildings that it stands in, or NULLs when there is none."""
-    buildings = current_features(spark, folder, "building").dropDuplicates(["id"])
-    outlines = S.prepare_areas(
-        buildings.select(F.col("id").alias("building_id"), F.col("class").alias("building_class"), "height", "geometry", F.lit(4326).alias("srid"))
-    )
-    places = current_features(spark, folder, "place").select("id", "geometry").dropDuplicates(["id"])
-    columns = ("building_id", "building_class", "height")
-    inside = S.intersecting_pairs(S.shape_in_degrees(places).drop("geometry"), outlines, area_columns=columns, key="building_id", points=True)
-    return places.select("id").join(inside.select("id", *columns), "id", "left")
+def places_in_buildings(spark: SparkSession, folder: str, release: str | None = None) -> DataFrame:
+    """Every place of a release (by default the current one) with the buildings that it stands in, or NULLs when there is none."""
+    release = release or current_release(spark, folder)
+    buildings = current_features(spark, folder, "building", release).dropDuplicates(["id"]).withColumn("srid", F.lit(4326))
+    named = buildings.select(F.struct(F.col("id").alias("building_id"), F.col("class").alias("building_class"), "height").alias("building"), "srid", "geometry")
+    outlines = stored(S.area_pieces(named, "building"), "building-pieces")
+    places = current_features(spark, folder, "place", release).select("id", "geometry").dropDuplicates(["id"])
+    inside = S.points_in_areas(places, outlines).select("id", "building.*")
+    return places.select("id").join(inside, "id", "left")
 
 
-def extract_by_area(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the current-release places intersecting the areas of interest (returned).
+def extract_by_area(spark: SparkSession, folder: str, release: str | None = None) -> DataFrame:
+    """Store the places of a release (by default the current one) that intersect the areas of interest (returned).
 
     The window is the areas' extent, applied to the stored envelopes first so
     that it reaches the scan; the exact intersection runs after it.
     """
-    prepared = _prepared(spark, folder)
-    ext = prepared.agg(
-        F.min("__a_xmin").alias("xmin"), F.min("__a_ymin").alias("ymin"),
-        F.max("__a_xmax").alias("xmax"), F.max("__a_ymax").alias("ymax"),
-    ).collect()[0]
-    places = current_features(spark, folder, "place")
+    ext = area_extent(spark, folder).collect()[0]
+    places = current_features(spark, folder, "place", release)
     if ext["xmin"] is None:
         kept = places.where(F.lit(False))
     else:
         window = (ext["xmin"], ext["ymin"], ext["xmax"], ext["ymax"])
         inside = S.bbox_filter(places, window, validate=False)
-        kept = S.semi_join_areas(S.shape_in_degrees(inside), prepared, how="left_semi", points=True).drop("shape")
+        kept = S.semi_join_areas(inside, _pieces(spark, folder))
     return write_features(kept.drop("release"), new_output_dir(spark, "extract_by_area"))

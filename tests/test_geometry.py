@@ -164,10 +164,9 @@ def test_point_semi_and_anti_join_partition_the_input(spark):
         ("in", wkb_point(3, 3)),
     ]
     df = spark.createDataFrame(pts, "name string, geometry binary")
-    shaped = S.shape_in_degrees(df)
-    prepared = S.prepare_areas(_areas(spark))
-    semi = sorted(r["name"] for r in S.semi_join_areas(shaped, prepared, how="left_semi").collect())
-    anti = sorted(r["name"] for r in S.semi_join_areas(shaped, prepared, how="left_anti").collect())
+    pieces = S.area_pieces(_areas(spark))
+    semi = sorted(r["name"] for r in S.semi_join_areas(df, pieces, how="left_semi").collect())
+    anti = sorted(r["name"] for r in S.semi_join_areas(df, pieces, how="left_anti").collect())
     assert semi == ["hole_edge", "in", "in", "outer_edge", "tri_edge"]
     assert anti == ["hole", "null", "tri_out"]
 
@@ -180,10 +179,13 @@ def test_line_pairs_counted_once_per_area(spark):
         ("both", wkb_line([(3, 0.5), (11, 0.5)])),
         ("away", wkb_line([(30, 30), (31, 31)])),
     ]
-    df = S.shape_in_degrees(spark.createDataFrame(lines, "name string, geometry binary"))
-    prepared = S.prepare_areas(_areas(spark))
-    pairs = sorted((r["name"], r["area_id"]) for r in S.intersecting_pairs(df, prepared).collect())
-    assert pairs == [("both", 1), ("both", 2), ("crossing", 1), ("touching", 1)]
+    df = spark.createDataFrame(lines + lines[:1], "name string, geometry binary")
+    pieces = S.area_pieces(_areas(spark))
+    pairs = sorted((r["name"], r["area_id"]) for r in S.shapes_in_areas(df, pieces).collect())
+    assert pairs == [("both", 1), ("both", 2), ("crossing", 1), ("crossing", 1), ("touching", 1)]
+    around = [("hole", wkb_polygon([[(1.1, 1.1), (1.9, 1.1), (1.9, 1.9)]])), ("all", wkb_polygon([[(-9, -9), (30, -9), (30, 30), (-9, 30)]])), ("in", wkb_polygon([[(3, 3), (3.5, 3), (3, 3.5)]]))]
+    pairs = S.shapes_in_areas(spark.createDataFrame(around, "name string, geometry binary"), pieces, polygons=True)
+    assert sorted((r["name"], r["area_id"]) for r in pairs.collect()) == [("all", 1), ("all", 2), ("in", 1)]
 
 
 def test_mercator_areas_are_unprojected(spark):
@@ -233,20 +235,44 @@ def test_bbox_filter_is_strict_and_pushed_down(spark, sf001):
     assert S.bbox_filter(near, (9.55, 44.35, 9.70, 44.47)).count() == 1
 
 
-def test_tiny_areas_and_long_lines_take_few_cells(spark):
+def test_tiny_areas_and_long_lines(spark):
     tiny = [(i, 4326, wkb_polygon([[(i, i), (i + 1e-5, i), (i + 1e-5, i + 1e-5), (i, i)]])) for i in range(20)]
     empty = (99, 4326, wkb_polygon([]))
-    prepared = S.prepare_areas(spark.createDataFrame([*tiny, empty], "area_id int, srid int, geometry binary"))
+    areas = spark.createDataFrame([*tiny, empty], "area_id int, srid int, geometry binary")
+    pieces = S.area_pieces(areas)
+    assert pieces.count() <= 20 * 9 + 1
     lines = spark.createDataFrame([("long", wkb_line([(-5, -5), (30, 30)])), ("short", wkb_line([(3, 3), (3.00001, 3)]))], "name string, geometry binary")
-    shaped = S.shape_in_degrees(lines)
-    levels = [r[0] for r in prepared.select("__a_level").distinct().collect() if r[0] is not None]
-    assert S.feature_cells(shaped, "shape", levels).count() <= 2 * 2 * 9
-    pairs = S.intersecting_pairs(shaped, prepared)
+    pairs = S.shapes_in_areas(lines, pieces)
     assert sorted((r["name"], r["area_id"]) for r in pairs.collect()) == [("long", i) for i in range(20)] + [("short", 3)]
-    counts = {r["area_id"]: r["n"] for r in S.area_counts(prepared, pairs, "n").collect()}
+    counts = {r["area_id"]: r["n"] for r in S.area_counts(areas, pairs, "n").collect()}
     assert counts == {i: 2 if i == 3 else 1 for i in range(20)} | {99: 0}
 
 
+def test_pieces_of_many_edges_equal_whole_outlines(spark):
+    made = random.Random(12)
+    star = lambda x, y, r, n: [(x + r * made.uniform(0.3, 1) * math.cos(a), y + r * made.uniform(0.3, 1) * math.sin(a)) for a in (2 * math.pi * i / n for i in range(n))]
+    shapes = {i: [[star(x, y, 2, n), star(x, y, 0.5, 9)], [star(x + 1, y, 1.5, 40)]] for i, (x, y, n) in enumerate([(0, 0, 700), (1, 1, 40), (-3, 2, 3)])}
+    shapes[9] = [[[(0, 0), (1, 0), (1, 1), (0, 1)], [(0.25, 0.25), (0.25, 0.75), (0.75, 0.75), (0.75, 0.25)]]]
+    pieces = S.area_pieces(spark.createDataFrame([(i, 4326, wkb_multipolygon(s)) for i, s in shapes.items()], "area_id int, srid int, geometry binary")).cache()
+    assert pieces.where("inner").count() > 10 and pieces.where("area_id = 0").selectExpr("max(size(get(members, 0).edges))").collect()[0][0] < 100
+    spots = [(made.uniform(-6, 4), made.uniform(-3, 5)) for _ in range(3000)] + [(made.randrange(-8, 8) / 8, made.randrange(-8, 8) / 8) for _ in range(300)]
+    points = spark.createDataFrame([(i, wkb_point(*p)) for i, p in enumerate(spots)], "spot int, geometry binary")
+    got = sorted((r["spot"], r["area_id"]) for r in S.points_in_areas(points, pieces).collect())
+    rings = {i: [[tuple(zip(*r, strict=True)) for r in m] for m in s] for i, s in shapes.items()}
+    assert got == [(i, a) for i, p in enumerate(spots) for a, members in sorted(rings.items()) if any(_inside(*p, m) for m in members)]
+    lines = [[made.choice(spots) for _ in range(2)] for _ in range(60)] + [[(x, y), (x + made.uniform(-0.1, 0.1), y + 0.05)] for x, y in made.sample(spots, 100)]
+    met = S.shapes_in_areas(spark.createDataFrame([(i, wkb_line(p)) for i, p in enumerate(lines)], "line int, geometry binary"), pieces)
+
+    def crosses(a, b, c, d):
+        side = lambda p, q, r: (q[0] - p[0]) * (r[1] - p[1]) - (q[1] - p[1]) * (r[0] - p[0])
+        return side(a, b, c) * side(a, b, d) <= 0 and side(c, d, a) * side(c, d, b) <= 0
+
+    def meets(line, members):
+        return any(_inside(*line[0], [tuple(zip(*r, strict=True)) for r in m]) or any(crosses(*line, r[i - 1], r[i]) for r in m for i in range(len(r))) for m in members)
+
+    assert sorted((r["line"], r["area_id"]) for r in met.collect()) == [(i, a) for i, p in enumerate(lines) for a, s in sorted(shapes.items()) if meets(p, s)]
+
+
 def _inside(x, y, rings):
     """Even-odd test of a point against all rings of one polygon, boundary included."""
     odd = False
