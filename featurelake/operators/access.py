@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from featurelake.functions.access import access_keys_native, access_keys_parsed, parse_rule_text
+from featurelake.sources.stored import stored
 
 ACCESS_COLUMN = "access_restrictions"
 
@@ -80,18 +81,20 @@ def add_access_flags(
 ) -> DataFrame:
     """Add one smallint 0/1 column per access key, named by slug in ascending order.
 
-    Without an explicit vocabulary, the keys of the whole table are collected
-    first; they are the names of the result's own columns.  A NULL or empty
+    Without an explicit vocabulary, the table is stored with its key sets, whose distinct keys are
+    collected first; they are the names of the result's own columns.  A NULL or empty
     rule list gives 0 everywhere, never NULL.  Two raw keys with the same slug
     share one column.  Flags replace columns of their name, such as those of an
     earlier run, but never the rules: a key of that name gets the suffix ``_flag``.
     """
+    keyed = _with_keys(df, column)
     if vocabulary is None:
-        vocabulary = [r["access_key"] for r in access_vocabulary(df, column).collect()]
+        # The rules are flattened once; both the vocabulary and the flags come from the stored key sets.
+        keyed = stored(keyed, "access-keys")
+        vocabulary = [r[0] for r in keyed.select(F.explode("__keys")).distinct().collect()]
     vocabulary = sorted(set(vocabulary))
     if not vocabulary:
         return df
-    keyed = _with_keys(df, column)
     existing = [c for c in df.columns if c == column or c not in vocabulary]
     return keyed.select(
         *existing,

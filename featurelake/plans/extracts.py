@@ -31,8 +31,8 @@ from featurelake.sources.sinks import (
 from featurelake.sources.tables import FEATURE_TABLES, PLACE_EXPORTS_TABLE, check_feature_type, read_features, read_table
 
 
-def scan(spark: SparkSession, folder: str, feature_type: str, window=None) -> DataFrame:
-    """Rows of one type in the current release inside a window (all of it without one), release dropped.
+def scan(spark: SparkSession, folder: str, feature_type: str, window=None, release: str | None = None) -> DataFrame:
+    """Rows of one type in a release (by default the current one) inside a window (all of it without one), release dropped.
 
     The type and window are checked before anything runs: an unknown type or
     an invalid window raises ValueError.
@@ -40,15 +40,15 @@ def scan(spark: SparkSession, folder: str, feature_type: str, window=None) -> Da
     check_feature_type(feature_type)
     if window is not None:
         window = validate_window(window)
-    df = current_features(spark, folder, feature_type)
+    df = current_features(spark, folder, feature_type, release)
     if window is not None:
         df = window_filter(df, window, validate=False)
     return df.drop("release")
 
 
-def scan_features(spark: SparkSession, folder: str, window=STUDY_WINDOW) -> DataFrame:
+def scan_features(spark: SparkSession, folder: str, window=STUDY_WINDOW, release: str | None = None) -> DataFrame:
     """Current-release places inside the window, native nested columns kept."""
-    return scan(spark, folder, "place", window)
+    return scan(spark, folder, "place", window, release)
 
 
 def bbox_filter(spark: SparkSession, folder: str, window=STUDY_WINDOW) -> DataFrame:
@@ -61,21 +61,21 @@ def nested_to_json(spark: SparkSession, folder: str) -> DataFrame:
     return to_json_columns(read_features(spark, folder, "segment"))
 
 
-def extract_features(spark: SparkSession, folder: str, feature_type: str = "segment", window=STUDY_WINDOW) -> DataFrame:
+def extract_features(spark: SparkSession, folder: str, feature_type: str = "segment", window=STUDY_WINDOW, release: str | None = None) -> DataFrame:
     """One type in a window from the current release, stored as one flat dataset (returned)."""
-    df = scan(spark, folder, feature_type, window)
+    df = scan(spark, folder, feature_type, window, release)
     return store_features(df, new_output_dir(spark, "extract_features"))
 
 
-def write_features(spark: SparkSession, folder: str) -> DataFrame:
+def write_features(spark: SparkSession, folder: str, release: str | None = None) -> DataFrame:
     """All current-release buildings stored as flat features (returned)."""
-    df = current_features(spark, folder, "building").drop("release")
+    df = current_features(spark, folder, "building", release).drop("release")
     return store_features(df, new_output_dir(spark, "write_features"))
 
 
-def load_features(spark: SparkSession, folder: str, feature_type: str = "segment", window=STUDY_WINDOW) -> DataFrame:
+def load_features(spark: SparkSession, folder: str, feature_type: str = "segment", window=STUDY_WINDOW, release: str | None = None) -> DataFrame:
     """Window extract as one flat table with decoded geometry."""
-    return spatial_frame(scan(spark, folder, feature_type, window))
+    return spatial_frame(scan(spark, folder, feature_type, window, release))
 
 
 def to_spatial_frame(spark: SparkSession, folder: str, observation: Observation | None = None) -> DataFrame:
@@ -111,9 +111,9 @@ def line_centroid(spark: SparkSession, folder: str) -> DataFrame:
     return add_line_centroid(read_features(spark, folder, "segment")).select("id", "release", "version", "cx", "cy")
 
 
-def split_by_value(spark: SparkSession, folder: str, field: str = "class") -> DataFrame:
+def split_by_value(spark: SparkSession, folder: str, field: str = "class", release: str | None = None) -> DataFrame:
     """Store current-release segments as one subset per value of ``field`` and report the subsets."""
-    df = current_features(spark, folder, "segment")
+    df = current_features(spark, folder, "segment", release)
     return split_layers(flat_features(df), field, new_output_dir(spark, "split_by_value"))
 
 
@@ -122,12 +122,13 @@ def distinct_values(spark: SparkSession, folder: str, field: str = "class") -> D
     return read_features(spark, folder, "segment").select(field).distinct()
 
 
-def window_counts_by_type(spark: SparkSession, folder: str, window=STUDY_WINDOW) -> DataFrame:
+def window_counts_by_type(spark: SparkSession, folder: str, window=STUDY_WINDOW, release: str | None = None) -> DataFrame:
     """Rows and distinct ids per feature type inside the window, current release."""
     window = validate_window(window)
+    release = release or current_release(spark, folder)
     frames = []
     for t in FEATURE_TABLES:
-        df = window_filter(current_features(spark, folder, t), window, validate=False)
+        df = window_filter(current_features(spark, folder, t, release), window, validate=False)
         frames.append(df.select(F.lit(t).alias("type"), "id"))
     rows = frames[0]
     for f in frames[1:]:
@@ -141,26 +142,26 @@ def window_counts_by_type(spark: SparkSession, folder: str, window=STUDY_WINDOW)
     )
 
 
-def segment_class_counts_in_window(spark: SparkSession, folder: str, window=STUDY_WINDOW) -> DataFrame:
+def segment_class_counts_in_window(spark: SparkSession, folder: str, window=STUDY_WINDOW, release: str | None = None) -> DataFrame:
     """Current-release segments inside the window per subtype and class, with the trail flag."""
-    df = window_filter(current_features(spark, folder, "segment"), window)
+    df = window_filter(current_features(spark, folder, "segment", release), window)
     return df.groupBy("subtype", "class").agg(F.count(F.lit(1)).alias("n_segments")).select(
         "subtype", "class", "n_segments", A.trail_expr(F.col("class")).alias("trail")
     )
 
 
-def enrich_segments(spark: SparkSession, folder: str) -> DataFrame:
+def enrich_segments(spark: SparkSession, folder: str, release: str | None = None) -> DataFrame:
     """Current-release segments with primary name, trail flag and access keys, written as a dataset."""
-    df = current_features(spark, folder, "segment")
+    df = current_features(spark, folder, "segment", release)
     enriched = add_access_keys(A.add_trail_flag(A.add_primary_name(df)))
     target = new_output_dir(spark, "enrich_segments")
     write_published(enriched, target)
     return read_published(spark, target).select("id", "version", "primary_name", "trail", "access_keys")
 
 
-def enrich_place_attributes(spark: SparkSession, folder: str) -> DataFrame:
+def enrich_place_attributes(spark: SparkSession, folder: str, release: str | None = None) -> DataFrame:
     """Current-release places with name, categories, website and category ancestry, written with all their columns."""
-    df = current_features(spark, folder, "place")
+    df = current_features(spark, folder, "place", release)
     named = A.add_website(A.add_alternate_category(A.add_primary_category(A.add_primary_name(df))))
     enriched = taxonomy_join(named, parsed_taxonomy(spark, folder))
     target = new_output_dir(spark, "enrich_place_attributes")
@@ -169,12 +170,13 @@ def enrich_place_attributes(spark: SparkSession, folder: str) -> DataFrame:
     return read_published(spark, target).select("id", "version", *added)
 
 
-def merge_features(spark: SparkSession, folder: str) -> DataFrame:
+def merge_features(spark: SparkSession, folder: str, release: str | None = None) -> DataFrame:
     """Current-release features of all types as one table, repeated rows kept; columns that a type lacks are NULL."""
-    return merge([current_features(spark, folder, t).withColumn("type", F.lit(t)) for t in FEATURE_TABLES])
+    release = release or current_release(spark, folder)
+    return merge([current_features(spark, folder, t, release).withColumn("type", F.lit(t)) for t in FEATURE_TABLES])
 
 
-def refresh_place_exports(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_place_exports(spark: SparkSession, folder: str, release: str | None = None) -> DataFrame:
     """The stored place table brought up to the current release, written as a new table.
 
     Stored places of the release keep their object_id and edit_time and take all else from it; others go.  New places are
@@ -182,7 +184,7 @@ def refresh_place_exports(spark: SparkSession, folder: str) -> DataFrame:
     """
     stored = read_table(spark, folder, PLACE_EXPORTS_TABLE)
     columns = [c for c in stored.columns if c not in ("object_id", "edit_time")]
-    places = to_json_columns(current_features(spark, folder, "place").select(*columns).dropDuplicates(["id"]))
+    places = to_json_columns(current_features(spark, folder, "place", release).select(*columns).dropDuplicates(["id"]))
     kept = stored.select("object_id", "id", "edit_time").join(places, "id")
     last = stored.agg(F.coalesce(F.max("object_id"), F.lit(0))).collect()[0][0]
     added = numbered(places.join(stored.select("id"), "id", "left_anti"), "id", "object_id", last + 1)
@@ -192,7 +194,7 @@ def refresh_place_exports(spark: SparkSession, folder: str) -> DataFrame:
     return read_published(spark, target)
 
 
-def extract_all_types(spark: SparkSession, folder: str, window=STUDY_WINDOW, output: str | None = None) -> DataFrame:
+def extract_all_types(spark: SparkSession, folder: str, window=STUDY_WINDOW, output: str | None = None, release: str | None = None) -> DataFrame:
     """Extract place, segment and building rows in a window into one dataset per type.
 
     Each type is published all-or-nothing (see ``write_published``); a rerun
@@ -202,7 +204,7 @@ def extract_all_types(spark: SparkSession, folder: str, window=STUDY_WINDOW, out
     """
     window = validate_window(window)
     output = output or new_output_dir(spark, "extract_all_types")
-    release = current_release(spark, folder)
+    release = release or current_release(spark, folder)
     for t in FEATURE_TABLES:
         target = f"{output}/type={t}"
         df = window_filter(read_features(spark, folder, t).where(F.col("release") == release), window, validate=False)

@@ -4,7 +4,7 @@ Each job reads a table as a file stream, applies the same stateless
 operators as the batch jobs (they are plain projections and filters, so they
 run unchanged on streams) and writes to a sink whose commit protocol makes
 restarts exact: file sinks record committed files in their metadata log,
-and the upsert sinks publish a new version of their table per micro-batch,
+and the upsert sinks rewrite the key buckets that a micro-batch touches,
 in which a batch replayed after a stop changes nothing.
 
 Every ``run_*`` function takes explicit source, output and checkpoint
@@ -26,7 +26,8 @@ from featurelake.operators.spatial import validate_window, window_predicate
 from featurelake.operators.taxonomy import taxonomy_join
 from featurelake.plans.common import STUDY_WINDOW, current_release, parsed_taxonomy
 from featurelake.sources import catalog
-from featurelake.sources.sinks import is_folder, layer_name, new_output_dir, published_version, read_published, remove_version, write_version
+from featurelake.sources.buckets import BucketedTable
+from featurelake.sources.sinks import is_folder, layer_name, new_output_dir
 from featurelake.sources.tables import LISTING_TABLE, PLACE_EXPORTS_TABLE, table_path
 
 # ------------------------------------------------------------------ helpers
@@ -65,17 +66,19 @@ def _file_sink(df: DataFrame, output: str, checkpoint: str, trigger: dict | None
 
 
 def _upsert_sink(df: DataFrame, output: str, checkpoint: str, trigger: dict | None, mode: str, keys: list[str], order: list[str]) -> None:
-    """Keep the table published at ``output`` at one row per key: the greatest by ``order``, then the last to arrive."""
-    written: list[str] = []
+    """Keep the bucketed table at ``output`` at one row per key: the greatest by ``order``, then the last to arrive."""
+    table = BucketedTable(df.sparkSession, output)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    def latest(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
         rows = batch.withColumn("__arrived", F.lit(1))
-        if published_version(spark, output):
-            rows = read_published(spark, output).withColumn("__arrived", F.lit(0)).unionByName(rows)
-        written.append(write_version(latest_by_key(rows, keys, [*order, "__arrived"]).drop("__arrived"), output))
-        if len(written) > 2:  # a reader may still be at the version before
-            remove_version(spark, written.pop(0))
+        if stored is not None:
+            rows = stored.withColumn("__arrived", F.lit(0)).unionByName(rows)
+        return latest_by_key(rows, keys, [*order, "__arrived"]).drop("__arrived")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        table.merge(batch, keys, latest)
+        batch.unpersist()
 
     _run(df.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).outputMode(mode), trigger)
 
@@ -87,8 +90,9 @@ def latest_by_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFra
 
 
 def _upserted(spark: SparkSession, output: str, schema) -> DataFrame:
-    """The published table, or an empty one when no row has arrived."""
-    return read_published(spark, output) if published_version(spark, output) else spark.createDataFrame([], schema)
+    """The upserted table, or an empty one when no row has arrived."""
+    rows = BucketedTable(spark, output).read()
+    return spark.createDataFrame([], schema) if rows is None else rows
 
 
 # --------------------------------------------------------------- transforms

@@ -12,9 +12,10 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from featurelake.operators.nested import nested_to_json
-from featurelake.plans import attribute_reports, extracts, taxonomy_reports
+from featurelake.plans import areas, attribute_reports, common, extracts, roads, taxonomy_reports
 from featurelake.plans.common import current_release
 from featurelake.sources import catalog
+from featurelake.sources.buckets import BucketedTable
 from featurelake.sources.sinks import read_published, split_by_value, write_features, write_published, write_version
 from featurelake.sources.tables import read_features
 from featurelake.streaming import jobs as J
@@ -113,7 +114,8 @@ def test_stream_upsert_restart_is_exact(spark, sf001):
     out, ck = f"{base}/out", f"{base}/ck"
     J.run_export_enrichment(spark, J.stream_files(spark, src, schema, max_files=1), out, ck, trigger={"once": True})
     J.run_export_enrichment(spark, J.stream_files(spark, src, schema, max_files=1), out, ck)
-    table = read_published(spark, out)
+    table = BucketedTable(spark, out).read()
+    first = BucketedTable(spark, out).manifest()
     assert sorted(r[0] for r in table.select("object_id").collect()) == sorted(r[0] for r in spark.read.parquet(src).select("object_id").collect())
     # A later and an earlier edit of one row, made up for the test: the table keeps the later one.
     row = spark.read.parquet(src).orderBy("object_id").limit(1)
@@ -121,7 +123,9 @@ def test_stream_upsert_restart_is_exact(spark, sf001):
         edit = row.withColumn("edit_time", F.col("edit_time") + F.expr(f"INTERVAL {days} DAYS")).withColumn("names", F.lit(json.dumps({"primary": name})))
         edit.write.mode("append").parquet(src)
     J.run_export_enrichment(spark, J.stream_files(spark, src, schema, max_files=1), out, ck)
-    after = read_published(spark, out)
+    changed = {b for b, folder in BucketedTable(spark, out).manifest()["folders"].items() if first["folders"].get(b) != folder}
+    assert len(changed) == 1 < len(first["folders"])
+    after = BucketedTable(spark, out).read()
     assert after.count() == table.count() and after.orderBy("object_id").first()["primary_name"] == "later"
 
 
@@ -180,6 +184,50 @@ def test_a_newer_release_is_read_within_the_session(spark, tmp_path):
     assert current_release(spark, str(tmp_path)) == "2026-02-01.0"
 
 
+def test_a_stopped_merge_leaves_the_table_as_it_was(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), buckets=4)
+    add = lambda stored, new: new if stored is None else stored.union(new)
+    table.merge(spark.range(20), ["id"], add)
+    table.merge(spark.range(0), ["id"], add)
+
+    class Stopped(BucketedTable):
+        def _write_manifest(self, manifest, version):
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        Stopped(spark, str(tmp_path)).merge(spark.range(20, 30), ["id"], add)
+    assert sorted(r.id for r in table.read().collect()) == list(range(20))
+    for start in (20, 30, 40):
+        table.merge(spark.range(start, start + 10), ["id"], add)
+    assert sorted(r.id for r in BucketedTable(spark, str(tmp_path)).read().collect()) == list(range(50)) and table.manifest()["buckets"] == 4
+
+
+def test_a_query_stays_on_the_release_that_it_began_with(spark, odd, tmp_path, monkeypatch):
+    for name in ("place_features", "segment_features", "building_features", "release_files", "study_areas"):
+        spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    before = current_release(spark, str(tmp_path))
+    assert {r.release for r in extracts.merge_features(spark, str(tmp_path)).select("release").distinct().collect()} == {before}
+    looked_up = common.catalog.current_release
+    lookups = []
+
+    def publish_after(files):
+        """A newer release is completed right after each lookup."""
+        lookups.append(looked_up(files))
+        rows = [(f"s3://c/release/9{len(lookups)}/theme=t{i}/type=x{i}/a.parquet",) for i in range(5)]
+        listing = spark.createDataFrame(rows, "path string").selectExpr("path", "1L AS size_bytes", "timestamp'2026-01-01' AS modified")
+        listing.write.mode("append").parquet(f"{tmp_path}/release_files.parquet")
+        return lookups[-1]
+
+    monkeypatch.setattr(common.catalog, "current_release", publish_after)
+    jobs = [extracts.merge_features, extracts.window_counts_by_type, areas.features_per_area, areas.places_in_buildings, roads.nearest_road_per_place]
+    for n, job in enumerate(jobs, 1):
+        job(spark, str(tmp_path))
+        assert len(lookups) == n
+    assert lookups[0] == before and lookups[1] == "91"
+    older = extracts.merge_features(spark, str(tmp_path), release=before)
+    assert older.count() > 0 and len(lookups) == len(jobs)
+
+
 def test_refreshed_exports_follow_the_current_release(spark, odd, tmp_path):
     stored = {r["object_id"]: r for r in spark.read.parquet(f"{odd}/place_exports.parquet").collect()}
     release = current_release(spark, odd)
