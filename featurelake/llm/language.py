@@ -7,7 +7,7 @@ bytes seen there) and the next shorter one is asked.  The statistics are frozen
 exact code length is a sum over its bytes, and the language with the shortest one is predicted.
 Contexts do not reach back beyond the start of a word.
 
-A text that is null or has no letter gives ``und`` with score 0.  Ties go to the language that
+A text that is null or has no letter gives ``und`` with score 0.  Repeated rows are predicted each.  Ties go to the language that
 sorts first.  Without any training text every text gives ``und``.
 """
 
@@ -18,15 +18,15 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurelake.llm.text_quality import held_out
 from featurelake.sources.tables import read_table
 
 ORDER = 4
-# Training documents for each language, about; and the contexts with their next byte that a model keeps, the most frequent first.
-TRAINING_DOCUMENTS, MODEL_SIZE = 4_000, 400_000
+# For each language: training documents, about; and the contexts with their next byte that its model keeps, the most frequent first.
+TRAINING_DOCUMENTS, MODEL_SIZE = 4_000, 100_000
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
 REMEMBERED_WORDS = 400_000
@@ -118,7 +118,8 @@ class ContextTrees:
 def fit_languages(docs: DataFrame, per_language: int = TRAINING_DOCUMENTS, size: int = MODEL_SIZE) -> ContextTrees:
     """Count context trees over documents (doc_id, text, lang) whose lang is not null.
 
-    Of a language with more than ``per_language`` documents, a pseudo-random share of the ids is used.
+    Of a language with more than ``per_language`` documents, a pseudo-random share of the ids is used.  Each language keeps its own
+    ``size`` most frequent contexts, so a rare one is described as fully as a common one.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
     shares = {r.lang: min(1.0, per_language / r.n) for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -142,13 +143,14 @@ def fit_languages(docs: DataFrame, per_language: int = TRAINING_DOCUMENTS, size:
                         found[word[start : i + 1]] += n
             yield pa.RecordBatch.from_pydict({"lang": [lang] * len(found), "gram": list(found), "n": list(found.values())})
 
+    ranked = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = (
         drawn.select("lang", "text")
         .mapInArrow(grams, "lang string, gram binary, n long")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "gram", "lang")
-        .limit(size)
+        .withColumn("rank", F.row_number().over(ranked))
+        .where(F.col("rank") <= size)
         .collect()
     )
     counts: dict[bytes, dict[int, int]] = {}

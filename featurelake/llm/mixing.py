@@ -1,15 +1,14 @@
 """Mixing document sources to target weights.
 
-A source's documents form one stream of words in pseudo-random order, and the mix takes
-the first words of that stream, going round once more where the target exceeds the source.  The stream is cut into
-blocks of a fixed number of words; a document belongs to the block that its first word lies in.  A
-splitting tree deals each source's blocks out to the output shards: every node halves its
+Each source's documents are dealt to blocks by a hash, and the mix draws blocks until the source's target of words is reached,
+going round once more where the target exceeds the source.  Documents are taken whole: in the last block drawn, as many as
+come nearest to the target.  A splitting tree deals each source's draws out to the output shards: every node halves its
 shards and draws the halves' block counts from the multivariate hypergeometric distribution, so that the
-counts are exact at every level.  A pseudo-random permutation of a source's blocks then fills
-the quotas with disjoint blocks, and each shard is shuffled by itself.
+counts are exact at every level.  A pseudo-random permutation of a source's draws then fills
+the quotas with disjoint blocks, and the documents are shuffled within their shards.
 
-A null text has no words; such documents, like empty ones, are taken with 0 words as part of the
-stream.  A null source is a source of its own.  Repeated rows are separate documents.  The same
+A null text has no words.  Documents without words count nothing towards a target and are taken once.
+A null source is a source of its own.  Repeated rows are separate documents.  The same
 rows give the same mix, however they are partitioned.
 """
 
@@ -25,7 +24,11 @@ from pyspark.sql import functions as F
 from featurelake.sources.tables import read_table
 
 WEIGHTS, SHARE, MOST_REPEATS = (5, 2, 1), 1.5, 2
-SHARDS, BLOCK_WORDS, SEED = 64, 20_000, 7
+# A block has at least this many words, and a shard about so many.
+BLOCK_WORDS, SHARD_WORDS, MOST_SHARDS = 20_000, 1_000_000, 4096
+SEED = 7
+# Parts of each shard that are dealt to output partitions by themselves.
+PARTS = 1024
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -76,22 +79,39 @@ class Mix:
     targets: dict[str | None, float]
 
 
-def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, shards: int = SHARDS, block_words: int = BLOCK_WORDS) -> Mix:
+def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, shards: int | None = None, block_words: int | None = None) -> Mix:
     """Plan the mix of ``docs`` (doc_id, source, text).
 
     The plan has for each document: doc_id, text_hash, source, size, source_size, target and ``takes``, an array of
-    (words, shard, place), one for each time that the mix takes the document.
+    (words, shard, place), one for each time that its block is drawn and the document taken.  By default, shards and
+    blocks follow the number of words; blocks grow with its root, so that neither a source's blocks nor a block's documents outgrow a task.
     """
     sized = docs.select(
         "doc_id", "source", F.xxhash64("text").alias("text_hash"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
     )
-    sources = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()  # one row per source
-    sizes = {r.source: r.size for r in sources}
+    sizes = {r.source: r.size for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}  # one row per source
     targets = target_sizes(sizes, weights, share)
+    words = sum(sizes.values())
+    block_words = block_words or max(BLOCK_WORDS, math.isqrt(words))
+    shards = shards or min(MOST_SHARDS, math.ceil(share * words / SHARD_WORDS)) or 1
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
-    once = [math.ceil(min(round(targets[s]), sizes[s]) / block_words) for s in order]
-    blocks = [b + math.ceil(max(0, round(targets[s]) - sizes[s]) / block_words) for s, b in zip(order, once, strict=True)]
-    quotas = shard_quotas(blocks, shards).cumsum(0)
+    spark = docs.sparkSession
+    facts = F.broadcast(
+        spark.createDataFrame([(s, sizes[s], float(targets[s]), max(1, math.ceil(sizes[s] / block_words))) for s in order], "of string, source_size long, target double, blocks long")
+    )
+    keyed = (
+        sized.join(facts, F.col("source").eqNullSafe(F.col("of")))
+        .withColumn("place", F.xxhash64("doc_id", "text_hash", F.lit(SEED)))
+        .withColumn("block", F.pmod("place", "blocks"))
+    )
+    before = Window.partitionBy("of").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = keyed.groupBy("of", "target", "source_size", "block").agg(F.sum("size").alias("words")).withColumn("start", F.coalesce(F.sum("words").over(before), F.lit(0)))
+    # What the target leaves for each block, in the first and the second round; a block is drawn while anything is left.
+    left = [(F.col("target") - F.col("start") - again * F.col("source_size")).alias(f"left_{again}") for again in (0, 1)]
+    draws = blocks.select("of", "block", *left)
+    counts = {r.of: r for r in draws.groupBy("of").agg(*[F.count_if(F.col(f"left_{again}") > 0).alias(f"n_{again}") for again in (0, 1)]).collect()}
+    drawn = [counts[s].n_0 + counts[s].n_1 if s in counts else 0 for s in order]
+    quotas = shard_quotas(drawn, shards).cumsum(0)
     random = np.random.default_rng(SEED)
 
     def step(n: int) -> int:
@@ -101,64 +121,53 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, shards:
             s += 1
         return s
 
-    spark = docs.sparkSession
-    facts = spark.createDataFrame(
-        [
-            (s, sizes[s], float(targets[s]), round(targets[s]), once[i], max(1, blocks[i]), step(blocks[i]), quotas[:, i].tolist())
-            for i, s in enumerate(order)
-        ],
-        "of string, source_size long, target double, words long, once long, blocks long, step long, quotas array<long>",
+    dealt = F.broadcast(
+        spark.createDataFrame(
+            [(s, counts[s].n_0 if s in counts else 0, max(1, drawn[i]), step(drawn[i]), quotas[:, i].tolist()) for i, s in enumerate(order)],
+            "source_of_draws string, once long, drawn long, step long, quotas array<long>",
+        )
     )
-    # As many buckets as documents in each, so that neither sum below outgrows a task.
-    buckets = max(1, math.isqrt(sum(r.n for r in sources)))
-    keyed = sized.withColumn("place", F.xxhash64("doc_id", "text_hash", F.lit(SEED))).withColumn("bucket", F.pmod("place", F.lit(buckets)))
-    before = Window.partitionBy("in_source").orderBy("in_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        keyed.groupBy(F.col("source").alias("in_source"), F.col("bucket").alias("in_bucket"))
-        .agg(F.sum("size").alias("sum"))
-        .select("in_source", "in_bucket", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("start"))
-    )
-    within = Window.partitionBy("source", "bucket").orderBy("place", "doc_id", "text_hash").rowsBetween(Window.unboundedPreceding, -1)
-    placed = (
-        keyed.withColumn("offset", F.coalesce(F.sum("size").over(within), F.lit(0)))
-        .join(starts, F.col("source").eqNullSafe(F.col("in_source")) & (F.col("bucket") == F.col("in_bucket")))
-        .withColumn("offset", F.col("offset") + F.col("start"))
-        .join(F.broadcast(facts), F.col("source").eqNullSafe(F.col("of")))
+    numbered = draws.join(dealt, F.col("of").eqNullSafe(F.col("source_of_draws")))
+
+    def shard(again: int):
+        position = F.pmod((F.col("block") + again * F.col("once")) * F.col("step"), F.col("drawn"))
+        return F.size(F.filter("quotas", lambda q: q <= position)).alias(f"shard_{again}")
+
+    dealt_blocks = numbered.select(F.col("of").alias("in_source"), F.col("block").alias("in_block"), "left_0", "left_1", shard(0), shard(1))
+    within = Window.partitionBy("source", "block").orderBy("place", "doc_id", "text_hash").rowsBetween(Window.unboundedPreceding, -1)
+    placed = keyed.withColumn("offset", F.coalesce(F.sum("size").over(within), F.lit(0))).join(
+        dealt_blocks, F.col("source").eqNullSafe(F.col("in_source")) & (F.col("block") == F.col("in_block"))
     )
 
     def take(again: int):
-        """What the stream's first or second round takes of a document."""
-        words = F.least("size", F.greatest(F.lit(0), F.col("words") - F.col("offset") - again * F.col("source_size")))
-        block = F.floor(F.col("offset") / block_words) + again * F.col("once")
-        position = F.pmod(block * F.col("step"), F.col("blocks"))
-        shard = F.size(F.filter("quotas", lambda q: q <= position))
-        return F.struct(words.alias("words"), shard.alias("shard"), F.xxhash64("place", F.lit(again)).alias("place"))
-
-    taken = F.filter(F.array(take(0), take(1)), lambda t: t["words"] > 0)
+        """The document in its block's first or second draw, if more than half of it lies within what is left."""
+        inside = (F.col("size") > 0) & (F.col("offset") + F.col("size") / 2 <= F.col(f"left_{again}"))
+        wordless = (F.col("size") == 0) & F.lit(again == 0)
+        one = F.struct(F.col("size").alias("words"), F.least(F.col(f"shard_{again}"), F.lit(shards - 1)).alias("shard"), F.xxhash64("place", F.lit(again)).alias("place"))
+        return F.when(inside | wordless, one)
+
+    taken = F.array_compact(F.array(take(0), take(1)))
     return Mix(placed.select("doc_id", "text_hash", "source", "size", "source_size", "target", taken.alias("takes")), targets)
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself, with the columns of ``docs``: a document comes as often as it is taken, and the last of a source may be cut.
+    """The mix itself, with the columns of ``docs``: every document comes whole, as often as it is taken.
 
-    Each output partition is one shard or a few, shuffled within.
+    Shards are spread over the output partitions by parts of even size, each shuffled within.
     """
-    shards = options.get("shards", SHARDS)
     takes = (
         mix_sources(docs, **options).takes.where(F.size("takes") > 0)
-        .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("size").alias("_size"), "takes")
-        .dropDuplicates(["_id", "_hash"])
+        .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+        .agg(F.max("takes").alias("takes"))
     )
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), F.xxhash64("text").alias("_text"))
     joined = (
         rows.join(takes, F.col("_row.doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash")))
-        .select("_row", "_size", F.explode("takes").alias("_take"))
-        .repartition(shards, "_take.shard")
+        .select("_row", F.explode("takes").alias("_take"))
+        .repartition(F.col("_take.shard"), F.pmod("_take.place", F.lit(PARTS)))
         .sortWithinPartitions("_take.shard", "_take.place")
     )
-    first_words = F.array_join(F.slice(F.regexp_extract_all("_row.text", F.lit(f"({WORD})")), F.lit(1), F.col("_take.words").cast("int")), " ")
-    text = F.when(F.col("_take.words") >= F.col("_size"), F.col("_row.text")).otherwise(first_words)
-    return joined.select(*[(text if c == "text" else F.col(f"_row.`{c}`")).alias(c) for c in docs.columns])
+    return joined.select(*[F.col(f"_row.`{c}`").alias(c) for c in docs.columns])
 
 
 def document_shares(spark: SparkSession, folder: str) -> DataFrame:

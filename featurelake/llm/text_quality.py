@@ -181,8 +181,8 @@ def quality_score(model: QualityModel) -> Callable[[Column], Column]:
 
 
 def held_out(key: Column, folds: int, fold: int) -> Column:
-    """Whether the CRC-32 of the key as text falls into the fold that is kept from training."""
-    return F.crc32(key.cast("string")) % folds == fold
+    """Whether the CRC-32 of the key as text falls into the fold that is kept from training; a null key does not."""
+    return F.coalesce(F.crc32(key.cast("string")) % folds == fold, F.lit(False))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ worked out again from the stored components.
 
 Vectors that are null, zero or hold null or non-finite components, and vectors without a label, link with
 nothing; so do vectors of different length.  Equal vectors of a label are compared once and linked with each other.
+A repeated vec_id counts as one vector: the row with the least label and components.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelake.llm.graphs import groups_of, in_tiles, roots
-from featurelake.llm.vectors import is_finite, matrix, sample_matrix
+from featurelake.llm.vectors import is_finite, matrix, one_of_each, sample_matrix
 from featurelake.operators.components import connected_components
 from featurelake.sources.stored import stored
 from featurelake.sources.tables import read_table
@@ -73,7 +74,7 @@ def linked_pairs(vectors: np.ndarray, axes: np.ndarray, threshold: float) -> np.
 def link_vectors(vectors: DataFrame, threshold: float = COSINE) -> DataFrame:
     """n_links and component_id for the rows of ``vectors`` (vec_id, label, embedding) that link with any other."""
     usable = is_finite("embedding") & F.exists("embedding", lambda x: x != 0) & F.col("label").isNotNull()
-    keyed = vectors.where(usable).select("vec_id", "label", "embedding", F.xxhash64("embedding").alias("h1"), F.hash("embedding").alias("h2"))
+    keyed = one_of_each(vectors, "label", "embedding").where(usable).select("vec_id", "label", "embedding", F.xxhash64("embedding").alias("h1"), F.hash("embedding").alias("h2"))
     # Equal vectors have one row here, under their smallest id.
     distinct = stored(
         keyed.groupBy("label", "h1", "h2").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")),
@@ -130,6 +131,6 @@ def link_vectors(vectors: DataFrame, threshold: float = COSINE) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and component of every embedding; the first of each component is kept."""
     vectors = read_table(spark, folder, "embeddings").select("vec_id", "label", "embedding")
-    found = vectors.select("vec_id").join(link_vectors(vectors), "vec_id", "left")
+    found = vectors.select("vec_id").distinct().join(link_vectors(vectors), "vec_id", "left")
     component = F.coalesce("component_id", "vec_id")
     return found.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))

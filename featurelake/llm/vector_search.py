@@ -6,18 +6,21 @@ annulus can have.  Each query first visits its most promising annuli; its k-th b
 rules out all annuli whose bound is lower, and only the others are visited.
 
 Components are turned into integers, floor(256 x), so scores are exact.  Vectors that are null or hold null or
-non-finite components take no part, and neither do vectors whose length is not the table's most common one.
+non-finite components take no part.  Vectors of each length are searched by themselves.  A repeated vec_id counts as one vector: the
+row with the least components.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurelake.llm.graphs import groups_of
-from featurelake.llm.vectors import is_finite, matrix, sample_matrix
+from featurelake.llm.vectors import is_finite, matrix, one_of_each, sample_matrix
 from featurelake.sources.stored import stored
 from featurelake.sources.tables import read_table
 
@@ -62,7 +65,15 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = K) -> DataFrame:
     ``vectors`` has vec_id and embedding.
     """
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE).cast("double"))
-    numbers = vectors.where(is_finite("embedding")).select("vec_id", whole.alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks"))
+    single = one_of_each(vectors.where(is_finite("embedding")), "embedding")
+    numbers = stored(single.select("vec_id", whole.alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks")), "vectors")
+    lengths = sorted(r.length for r in numbers.select(F.size("v").alias("length")).distinct().collect())
+    empty = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    return reduce(DataFrame.unionByName, [best_of_length(numbers.where(F.size("v") == length), k) for length in lengths], empty)
+
+
+def best_of_length(numbers: DataFrame, k: int) -> DataFrame:
+    """The search among vectors ``v`` of one length, each with its vec_id and whether it ``asks``."""
     sample = sample_matrix(numbers, "v")
     width = sample.shape[1]
     random = np.random.default_rng(3)
@@ -86,7 +97,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = K) -> DataFrame:
             )
 
     index = stored(
-        numbers.where(F.size("v") == width).mapInArrow(place, "vec_id long, v array<double>, asks boolean, annulus int, r double, norm double"), "vector-index"
+        numbers.mapInArrow(place, "vec_id long, v array<double>, asks boolean, annulus int, r double, norm double"), "vector-index"
     )
     # At most PIVOTS * ANNULI rows.
     annuli = index.groupBy("annulus").agg(F.count("*").alias("n"), F.min("r").alias("near"), F.max("r").alias("far"), F.max("norm").alias("norm")).orderBy("annulus").toPandas()
@@ -130,9 +141,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = K) -> DataFrame:
             .withColumn("part", F.explode(F.sequence(F.lit(0), parts[F.col("annulus")] - 1)))
             .select("annulus", "part", F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int").alias("block"), "vec_id", "v", F.lit(True).alias("is_query"))
         )
-        there = index.select(
-            "annulus", F.pmod(F.xxhash64("vec_id"), parts[F.col("annulus")]).cast("int").alias("part"),
-            F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("block"), "vec_id", "v", F.lit(False).alias("is_query"),
+        # Vectors go only to the blocks of queries that visit their annulus.
+        visited = going.select("annulus", "block").distinct()
+        there = index.join(visited, "annulus").select(
+            "annulus", F.pmod(F.xxhash64("vec_id"), parts[F.col("annulus")]).cast("int").alias("part"), "block", "vec_id", "v", F.lit(False).alias("is_query")
         )
         blocks = going.unionByName(there).repartition("annulus", "part", "block").sortWithinPartitions("annulus", "part", "block")
 

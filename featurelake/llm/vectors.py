@@ -17,6 +17,11 @@ def is_finite(vector: str) -> Column:
     return F.coalesce(finite & (F.size(vector) > 0), F.lit(False))
 
 
+def one_of_each(vectors: DataFrame, *columns: str) -> DataFrame:
+    """One row for each vec_id with ``columns``: the least one, where an id is repeated."""
+    return vectors.groupBy("vec_id").agg(F.min(F.struct(*columns)).alias("least")).select("vec_id", "least.*")
+
+
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """Rows of equal length as a matrix of doubles."""
     values = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

@@ -143,13 +143,22 @@ def test_mix_meets_its_targets(spark, texts):
     assert len(takes) == len(texts)
     for source in {r.source for r in takes}:
         own = [r for r in takes if r.source == source]
-        assert abs(sum(t.words for r in own for t in r.takes) - own[0].target) <= 1
+        assert abs(sum(t.words for r in own for t in r.takes) - own[0].target) <= max(r.size for r in own) / 2
         assert own[0].target <= 2 * own[0].source_size
-    assert all(sum(t.words for t in r.takes) <= 2 * r.size for r in takes)
+    assert {len(r.takes) for r in takes if not r.size} == {1} and all(t.words == r.size and 0 <= t.shard < 4 for r in takes for t in r.takes)
     assert sorted(map(repr, takes)) == sorted(map(repr, mixing.mix_sources(docs.repartition(5), block_words=20, shards=4).takes.collect()))
     quotas = mixing.shard_quotas([10, 0, 7], 4)
     assert quotas.sum(0).tolist() == [10, 0, 7] and quotas.sum(1).max() - quotas.sum(1).min() <= 1
-    assert mixing.mixed_documents(docs).columns == docs.columns
+    mixed = mixing.mixed_documents(docs)
+    times = {r.doc_id: len(r.takes) for r in mixing.mix_sources(docs).takes.collect()}
+    assert mixed.columns == docs.columns
+    assert sorted((r.doc_id, r.text or "") for r in mixed.collect()) == sorted((i, t or "") for i, t in enumerate(texts) for _ in range(times[i]))
+
+
+def test_targets_worked_out_by_hand():
+    # 150 % of 800 words by weights 5, 2, 1, 5 (null last): a and c are full at twice their size, and the other two share the rest.
+    assert mixing.target_sizes({"b": 300, "a": 100, None: 380, "c": 20}) == pytest.approx({"a": 200, "c": 40, "b": 960 * 2 / 7, None: 960 * 5 / 7})
+    assert mixing.target_sizes({"only": 10}) == {"only": 15.0} and mixing.target_sizes({}) == {}
 
 
 def test_models_on_held_out_documents(spark, sf001):
@@ -161,6 +170,17 @@ def test_models_on_held_out_documents(spark, sf001):
     assert np.mean([r.lang_pred == r.lang for r in told]) > 0.95
 
 
+def test_a_rare_language_keeps_its_contexts(spark):
+    # Made-up words: one language has fifty times the text of the other.
+    made = random.Random(5)
+    words = {"common": "abcdefghij", "rare": "klmnopqrst"}
+    rows_of = lambda lang, n: [(None, " ".join("".join(made.choice(words[lang]) for _ in range(6)) for _ in range(30)), lang) for _ in range(n)]
+    docs = spark.createDataFrame([(i, *r[1:]) for i, r in enumerate(rows_of("common", 300) + rows_of("rare", 6))], "doc_id long, text string, lang string")
+    model = language.fit_languages(docs, size=500)
+    assert [len(seen) for seen in model.seen] == [500, 500]
+    assert model.predict(rows_of("rare", 1)[0][1])[0] == "rare"
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     labels = spark.createDataFrame([], "doc_id long, quality int")

@@ -24,7 +24,10 @@ def made_vectors():
 
 def test_linked_vectors_equal_brute_force(spark):
     good, rows = made_vectors()
-    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_duplicates.link_vectors(spark.createDataFrame(rows, VECTORS)).collect()}
+    rows += rows[:5] + rows[3:4]  # repeated rows change nothing
+    links = vector_duplicates.link_vectors(spark.createDataFrame(rows, VECTORS)).collect()
+    got = {r.vec_id: (r.n_links, r.component_id) for r in links}
+    assert len(links) == len(got)
     unit, label = good / np.linalg.norm(good, axis=1)[:, None], np.arange(len(good)) % 2
     linked = (unit @ unit.T >= 0.93) & (label[:, None] == label[None, :])
     np.fill_diagonal(linked, False)
@@ -34,7 +37,8 @@ def test_linked_vectors_equal_brute_force(spark):
 
 def test_search_equals_brute_force(spark):
     good, rows = made_vectors()
-    table = spark.createDataFrame(rows, VECTORS)
+    short = [(3000 + 50 * i, 0, [float(i), 1.0], 1) for i in range(3)]
+    table = spark.createDataFrame(rows + rows[:60] + rows[:1] + short, VECTORS)
     got = sorted(map(tuple, vector_search.top_k(table, F.col("vec_id") % 50 == 0).collect()))
     ids = np.array([*range(len(good)), 1001, 2000])
     whole = np.floor(256 * np.vstack([good, np.zeros((1, 8)), good[:1]]))
@@ -43,6 +47,8 @@ def test_search_equals_brute_force(spark):
         scores = whole @ whole[q]
         best = [i for i in np.lexsort((ids, -scores)) if i != q][:5]
         expected += [(ids[q], rank + 1, ids[i], int(scores[i])) for rank, i in enumerate(best)]
+    # The three short vectors, whose products are 65536 (j k + 1), find only each other.
+    expected += [(3000 + 50 * i, n + 1, 3000 + 50 * j, 65536 * (i * j + 1)) for i, best in enumerate([(1, 2), (2, 0), (1, 0)]) for n, j in enumerate(best)]
     assert got == sorted(expected)
     assert vector_search.top_k(table.limit(0), F.lit(True)).count() == 0
 
