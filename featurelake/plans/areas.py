@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelake.operators import spatial as S
 from featurelake.operators.attributes import trail_expr
 from featurelake.plans.common import areas as read_areas
-from featurelake.plans.common import current_features, current_release
+from featurelake.plans.common import STUDY_RELEASE, catalog_files, current_features, current_release
 from featurelake.plans.quality import changed_places
+from featurelake.sources import catalog
 from featurelake.sources.sinks import new_output_dir, write_features
 from featurelake.sources.stored import stored
-from featurelake.sources.tables import read_features
+from featurelake.sources.tables import FEATURE_TABLES, read_features
 
 
 def area_envelopes(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,3 +109,25 @@ def extract_by_area(spark: SparkSession, folder: str, release: str | None = None
         inside = S.bbox_filter(places, window, validate=False)
         kept = S.semi_join_areas(inside, _pieces(spark, folder))
     return write_features(kept.drop("release"), new_output_dir(spark, "extract_by_area"))
+
+
+def area_packages(spark: SparkSession, folder: str, release: str | None = STUDY_RELEASE) -> DataFrame:
+    """Store for every area of interest a package of the places, segments and buildings of one release that meet it.
+
+    Packages keep the features' own columns, in one folder for each type and area.  Without a release the current one is taken; one
+    without data files raises ValueError.  Returns area_id, type, id and version of what was stored.
+    """
+    files = catalog_files(spark, folder)
+    release = release or catalog.current_release(files)
+    if files.where(F.col("release") == release).isEmpty():
+        raise ValueError(f"release {release!r} has no data files")
+    pieces, target = _pieces(spark, folder), new_output_dir(spark, "area_packages")
+    contents = []
+    for name in FEATURE_TABLES:
+        features = current_features(spark, folder, name, release).dropDuplicates(["id"])
+        met = S.points_in_areas(features, pieces) if name == "place" else S.shapes_in_areas(features, pieces, polygons=name == "building")
+        path = f"{target}/type={name}"
+        met.write.partitionBy("area_id").parquet(path)
+        stored_rows = spark.read.schema(met.schema).parquet(path)
+        contents.append(stored_rows.select("area_id", F.lit(name).alias("type"), "id", "version"))
+    return reduce(DataFrame.unionByName, contents)

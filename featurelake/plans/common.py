@@ -17,6 +17,8 @@ from featurelake.sources.taxonomy import parse_taxonomy
 
 # Default bounding window of the window jobs: (xmin, ymin, xmax, ymax) in degrees.
 STUDY_WINDOW = (9.55, 44.35, 9.70, 44.47)
+# Default release of jobs that package a chosen one.
+STUDY_RELEASE = "2026-02-18.10"
 
 
 def catalog_files(spark: SparkSession, folder: str) -> DataFrame:

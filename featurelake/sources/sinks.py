@@ -15,13 +15,16 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelake.operators.nested import nested_to_json
 
 # Empty file that marks a finished version.
 FINISHED = "_FINISHED"
+# Folder beside stored features with each file's envelope.
+FILE_ENVELOPES = "_envelopes"
+ENVELOPE = "xmin float, xmax float, ymin float, ymax float"
 
 GEOMETRY_METADATA_WKB = {"encoding": "WKB", "crs": "EPSG:4326", "srid": 4326}
 
@@ -105,14 +108,45 @@ def flat_features(df: DataFrame, geometry: str = "geometry") -> DataFrame:
     )
 
 
-def write_features(df: DataFrame, path: str, geometry: str = "geometry", mode: str = "errorifexists") -> DataFrame:
+def write_features(df: DataFrame, path: str, geometry: str = "geometry") -> DataFrame:
     """Store a feature table as flat features and return the stored dataset.
 
-    An empty input still writes a dataset with the full schema.
+    Features with a ``bbox`` are laid out so that neighbours share a file, and the files' envelopes are kept beside them, for
+    ``read_stored_window``.  An empty input still writes a dataset with the full schema.
     """
-    out = flat_features(df, geometry)
-    out.write.mode(mode).parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    if "bbox" not in df.columns:
+        flat_features(df, geometry).write.parquet(path)
+        return spark.read.parquet(path)
+    order = [along_curve("bbox"), F.xxhash64(geometry)]
+    flat_features(df.repartitionByRange(*order).sortWithinPartitions(*order), geometry).write.parquet(path)
+    stored = spark.read.parquet(path)
+    box = F.from_json("bbox", ENVELOPE)
+    sides = [f(box[c]).alias(c) for f, c in ((F.min, "xmin"), (F.max, "xmax"), (F.min, "ymin"), (F.max, "ymax"))]
+    stored.groupBy(F.col("_metadata.file_path").alias("file")).agg(*sides).coalesce(1).write.parquet(f"{path}/{FILE_ENVELOPES}")
+    return stored
+
+
+def along_curve(bbox: str) -> Column:
+    """Place of an envelope's centre on a curve that fills the map: its coordinates in 65,536 steps each, with their bits in turn."""
+    spread = []
+    for low, high, least, extent in (("xmin", "xmax", -180, 360), ("ymin", "ymax", -90, 180)):
+        middle = (F.col(f"{bbox}.{low}") + F.col(f"{bbox}.{high}")) / 2
+        bits = F.least(F.greatest(F.floor((middle - least) / extent * 65536), F.lit(0)), F.lit(65535))
+        for shift, mask in ((8, 0x00FF00FF), (4, 0x0F0F0F0F), (2, 0x33333333), (1, 0x55555555)):
+            bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(F.lit(mask).cast("long"))
+        spread.append(bits)
+    return spread[0].bitwiseOR(F.shiftleft(spread[1], 1))
+
+
+def read_stored_window(spark: SparkSession, path: str, window: tuple[float, float, float, float]) -> DataFrame:
+    """Features stored by ``write_features`` whose envelope strictly overlaps the window; only files that can hold some are opened."""
+    xmin, ymin, xmax, ymax = window
+    inside = lambda b: (b("xmin") < xmax) & (b("xmax") > xmin) & (b("ymin") < ymax) & (b("ymax") > ymin)
+    files = [r["file"] for r in spark.read.parquet(f"{path}/{FILE_ENVELOPES}").where(inside(F.col)).collect()]
+    rows = spark.read.schema(spark.read.parquet(path).schema).parquet(*files) if files else spark.read.parquet(path).limit(0)
+    box = F.from_json("bbox", ENVELOPE)
+    return rows.where(inside(lambda side: box[side]))
 
 
 def write_published(df: DataFrame, target: str) -> bool:

@@ -342,3 +342,23 @@ def test_places_in_buildings_match_brute_force(spark, odd):
         expected |= found or {(i, None, None, None)}
     got = list(map(tuple, areas.places_in_buildings(spark, odd).collect()))
     assert len(got) == len(set(got)) and set(got) == expected
+
+
+def test_trails_per_area_match_brute_force(spark, odd):
+    side = lambda p, q, r: (q[0] - p[0]) * (r[1] - p[1]) - (q[1] - p[1]) * (r[0] - p[0])
+    within = lambda p, q, r: min(p[0], q[0]) <= r[0] <= max(p[0], q[0]) and min(p[1], q[1]) <= r[1] <= max(p[1], q[1])
+
+    def meet(a, b, c, d):
+        if side(a, b, c) * side(a, b, d) < 0 and side(c, d, a) * side(c, d, b) < 0:
+            return True
+        return any(side(p, q, r) == 0 and within(p, q, r) for p, q, r in ((a, b, c), (a, b, d), (c, d, a), (c, d, b)))
+
+    current = catalog_reports.current_release(spark, odd).collect()[0]["release"]
+    rows = spark.read.parquet(f"{odd}/segment_features.parquet").where(f"release = '{current}' AND class IN ('track', 'path', 'footway', 'trail', 'cycleway')").collect()
+    lines = [list(zip(*m[0], strict=True)) for r in rows for m in _shape(r["geometry"]) or []]
+    outlines = {a: [[list(zip(*ring, strict=True)) for ring in m] for m in members] for a, members in _area_shapes(spark, odd).items()}
+    shapes = _area_shapes(spark, odd)
+    crosses = lambda line, a: any(meet(p, q, r[i - 1], r[i]) for p, q in zip(line, line[1:], strict=False) for m in outlines[a] for r in m for i in range(len(r)))
+    expected = {a: sum(any(_inside(*line[0], m) for m in shapes[a]) or crosses(line, a) for line in lines) for a in shapes}
+    assert {r["area_id"]: r["n_trails"] for r in areas.trail_segments_per_area(spark, odd).collect()} == expected
+    assert sum(expected.values()) > 0

@@ -7,7 +7,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from featurelake.plans import access_reports, areas, attribute_reports, extracts
+from featurelake.functions.flat import parse_wkb
+from featurelake.plans import access_reports, areas, attribute_reports, extracts, taxonomy_reports
 from featurelake.plans.common import STUDY_WINDOW, current_release
 from featurelake.sources.tables import read_features, read_table
 from featurelake.streaming import jobs
@@ -75,3 +76,49 @@ def test_text_and_streamed_attributes(spark, odd):
         expected = query(spark, odd)
         assert expected.exceptAll(streamed.select(*expected.columns)).isEmpty()
     assert streamed.count() == read_features(spark, odd, "place").count()
+
+
+def test_category_ancestry_from_text(spark, odd):
+    def code(text):
+        try:
+            value = json.loads(text)
+        except (TypeError, ValueError):
+            return None
+        return value.get("primary") if isinstance(value, dict) else None
+
+    levels = taxonomy_reports.taxonomy_levels(spark, odd)
+    names = [c for c in levels.columns if c.startswith("category_")]
+    path = {r[0]: tuple(r[c] for c in names if c != "category_code") for r in levels.collect()}
+    got = {r["object_id"]: tuple(r)[1:] for r in taxonomy_reports.taxonomy_join_from_text(spark, odd).collect()}
+    stored = read_table(spark, odd, "place_exports").collect()
+    assert got.keys() == {r["object_id"] for r in stored}
+    known = {r["object_id"]: code(r["categories"]) for r in stored if code(r["categories"]) in path}
+    assert known and all(got[i] == (c, *path[c]) for i, c in known.items())
+
+
+def test_segments_are_enriched_with_their_own_values(spark, odd):
+    rows = extracts.enrich_segments(spark, odd)
+    release = current_release(spark, odd)
+    keys = access_reports.access_keys(spark, odd).where(F.col("release") == release).select("id", "version", "access_keys")
+    assert rows.count() == keys.count() and rows.select("id", "version", "access_keys").exceptAll(keys).isEmpty()
+    trails = ("track", "path", "footway", "trail", "cycleway")
+    current = {r["id"]: r for r in current_rows(spark, odd, "segment")}
+    for r in rows.collect():
+        assert r["trail"] == (1 if current[r["id"]]["class"] in trails else None)
+        name = current[r["id"]]["names"] and current[r["id"]]["names"]["primary"]
+        assert r["primary_name"] in (name, None) and (r["primary_name"] == name or name.strip().lower() in ("", "none", "null"))
+
+
+def test_spatial_frame_holds_the_decoded_points(spark, odd):
+    def parts(wkb):
+        try:
+            return [[list(zip(*[axis.tolist() for axis in ring], strict=True)) for ring in m] for m in parse_wkb(bytes(wkb))[1]] if wkb is not None else None
+        except ValueError:
+            return None
+
+    frame = extracts.to_spatial_frame(spark, odd)
+    stored = read_features(spark, odd, "place")
+    assert frame.columns == stored.columns
+    shape = lambda g: g and [[[(p["x"], p["y"]) for p in ring] for ring in m] for m in g["parts"]]
+    got = Counter((r["id"], r["release"], str(shape(r["geometry"]))) for r in frame.collect())
+    assert got == Counter((r["id"], r["release"], str(parts(r["geometry"]))) for r in stored.collect())
