@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import heapq
 import math
+import random
 import struct
 
 import pytest
 
+from featurelake.operators.driving import drive_distances
 from featurelake.operators.roads import road_edges
 from featurelake.plans import roads
 from featurelake.plans.common import current_release
@@ -76,3 +79,47 @@ def test_length_and_denied_directions(spark):
     assert denied == {("r", 1): (True, False), ("r", 2): (True, True), ("s", 1): (False, False), ("t", 1): (True, True)}
     assert got["r", 1]["length_m"] == pytest.approx(6371008.8 * math.pi / 360)
     assert got["s", 1]["length_m"] is None and got["t", 1]["length_m"] is None
+
+
+def plain_distances(edges, ends):
+    """Shortest drives over the whole network at once."""
+    into = {}
+    for a, b, length, forward, backward in edges:
+        if length is not None:
+            into.setdefault(b, []).extend([(a, length)] * (not forward))
+            into.setdefault(a, []).extend([(b, length)] * (not backward))
+    best, queue = dict.fromkeys(ends, 0.0), [(0.0, e) for e in ends]
+    while queue:
+        far, at = heapq.heappop(queue)
+        for start, length in into.get(at, []) if far == best[at] else []:
+            if far + length < best.get(start, math.inf):
+                best[start] = far + length
+                heapq.heappush(queue, (far + length, start))
+    return {c: best.get(c) for e in edges for c in e[:2]}
+
+
+@pytest.mark.parametrize("per_tile", [7, 10_000])
+def test_drives_across_tiles_equal_one_search(spark, per_tile):
+    made = random.Random(per_tile)
+    edges = []
+    for i in range(14):
+        for j in range(14):
+            for k, m in ((i + 1, j), (i, j + 1)):
+                if made.random() < 0.8:
+                    edges.append((f"{i}-{j}", f"{k}-{m}", made.choice([None, 1.0, made.uniform(0, 9)]) if made.random() < 0.5 else 2.0, made.random() < 0.2, made.random() < 0.2, 14 * i + j))
+    ends = [("0-0", "s1"), ("0-0", "s0"), ("9-9", "s2"), ("elsewhere", "s3")]
+    table = spark.createDataFrame(edges + edges[:5], "from_connector string, to_connector string, length_m double, forward_denied boolean, backward_denied boolean, place long")
+    got = drive_distances(table, spark.createDataFrame(ends, "junction string, end string"), per_tile).collect()
+    expected = plain_distances([e[:5] for e in edges], {j for j, _ in ends})
+    assert {r["connector_id"]: r["distance_m"] for r in got} == {c: d if d is None else pytest.approx(d, abs=1e-3) for c, d in expected.items()}
+    assert {r["end"] for r in got} <= {"s0", "s2", None} and all((r["end"] is None) == (r["distance_m"] is None) for r in got)
+
+
+def test_shops_by_road_equal_one_search(spark, odd):
+    edges = [(r["segment_id"], r["from_connector"], r["to_connector"], r["length_m"], r["forward_denied"], r["backward_denied"]) for r in roads.road_graph(spark, odd).collect()]
+    release = current_release(spark, odd)
+    shops = {r["id"] for r in read_features(spark, odd, "place").where("categories.primary = 'coffee_shop'").collect() if r["release"] == release}
+    at = {r["segment_id"] for r in roads.nearest_road_per_place(spark, odd).collect() if r["id"] in shops}
+    expected = plain_distances([e[1:] for e in edges], {c for e in edges if e[0] in at for c in e[1:3]})
+    got = {r["connector_id"]: r["distance_m"] for r in roads.nearest_shop_by_road(spark, odd).collect()}
+    assert got == {c: d if d is None else pytest.approx(d, abs=1e-3) for c, d in expected.items()} and any(d for d in got.values())
