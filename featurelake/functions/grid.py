@@ -78,7 +78,7 @@ class Pieces:
     edges: np.ndarray
 
 
-def area_levels(shapes: FlatShapes, row: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def area_levels(shapes: FlatShapes, row: np.ndarray, ends: np.ndarray, coarsest: int, finest: int) -> np.ndarray:
     """For each row, the grid level on which an outline with n edges spans about sqrt(n) cells each way, but 2 to 64."""
     n = len(shapes.kind)
     low, high = np.full((n, 2), np.inf), np.full((n, 2), -np.inf)
@@ -87,11 +87,11 @@ def area_levels(shapes: FlatShapes, row: np.ndarray, ends: np.ndarray) -> np.nda
     extent = np.maximum((high - low).max(1, initial=0), 2.0**-40)
     cells = np.clip(np.sqrt(np.bincount(row, minlength=n)), 2, 64)
     level = np.floor(np.log2(cells / extent) / 2) * 2
-    return np.clip(level, COARSEST, FINEST).astype(np.int64)
+    return np.clip(level, coarsest, finest).astype(np.int64)
 
 
-def cut_areas(shapes: FlatShapes) -> Pieces:
-    """Cut the outlines of a batch of polygons.
+def cut_areas(shapes: FlatShapes, coarsest: int = COARSEST, finest: int = FINEST) -> Pieces:
+    """Cut the outlines of a batch of polygons, each on the grid level that suits it.
 
     Whether a cell's corner lies inside a member is told by the edges to its right, as for any point (even-odd rule).
     """
@@ -99,7 +99,7 @@ def cut_areas(shapes: FlatShapes) -> Pieces:
     row, member = shapes.row_of_ring[ring], np.repeat(np.arange(len(shapes.rings) - 1), np.diff(shapes.rings))[ring]
     broken = np.bincount(row, ~(np.abs(ends) <= MOST_DEGREES).all(1), len(shapes.kind)) > 0
     row, member, ends = (a[~broken[row]] for a in (row, member, ends))
-    levels = area_levels(shapes, row, ends)
+    levels = area_levels(shapes, row, ends, coarsest, finest)
     size = 2.0 ** -levels[row]
     edge, ex, ey = cells_of_edges(ends + np.tile(GRID_SHIFT, 2), size)
     # All cells of each member's envelope, line by line.

@@ -184,12 +184,15 @@ def area_extent(areas: DataFrame, geometry: str = "geometry", srid: str = "srid"
 EDGE = "struct<ax: double, ay: double, bx: double, by: double>"
 
 
-def area_pieces(areas: DataFrame, key: str = "area_id", geometry: str = "geometry", srid: str = "srid") -> DataFrame:
+def area_pieces(
+    areas: DataFrame, key: str = "area_id", geometry: str = "geometry", srid: str = "srid", equal_area: bool = False, coarsest: int = COARSEST, finest: int = FINEST
+) -> DataFrame:
     """The outlines of ``areas`` cut by grid cell, to be stored and joined with: key, level, cx, cy, inner, members.
 
     ``inner`` cells lie wholly inside the area; the others have the edges of each ``members`` entry that pass through them, and whether
     the cell's corner lies inside it.  Outlines with more edges are cut into more cells.  Areas with NULL or undecodable
     geometry are left out; one without an outline has a row without a cell.  An srid other than 4326 or 3857 fails the job.
+    With ``equal_area``, latitudes are replaced by their sines (as degrees), which keeps sizes in proportion.
     """
     kind = areas.schema[key].dataType.simpleString()
 
@@ -201,7 +204,9 @@ def area_pieces(areas: DataFrame, key: str = "area_id", geometry: str = "geometr
             shapes.x, shapes.y = shapes.x.copy(), shapes.y.copy()
             shapes.x[mine] = np.degrees(shapes.x[mine] / G.EARTH_RADIUS_M)
             shapes.y[mine] = np.degrees(2 * np.arctan(np.exp(shapes.y[mine] / G.EARTH_RADIUS_M)) - np.pi / 2)
-            found = cut_areas(shapes)
+            if equal_area:
+                shapes.y = np.degrees(np.sin(np.radians(shapes.y)))
+            found = cut_areas(shapes, coarsest, finest)
             edges = pa.StructArray.from_arrays([pa.array(c) for c in found.edges.T], names=["ax", "ay", "bx", "by"])
             edges = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(found.counts)), pa.int32()), edges)
             members = pa.StructArray.from_arrays([pa.array(found.corner), edges], names=["corner", "edges"])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from featurelake.operators import spatial as S
 from featurelake.operators.attributes import trail_expr
+from featurelake.operators.coverage import covered_ground
 from featurelake.plans.common import areas as read_areas
 from featurelake.plans.common import STUDY_RELEASE, catalog_files, current_features, current_release
 from featurelake.plans.quality import changed_places
@@ -131,3 +132,9 @@ def area_packages(spark: SparkSession, folder: str, release: str | None = STUDY_
         stored_rows = spark.read.schema(met.schema).parquet(path)
         contents.append(stored_rows.select("area_id", F.lit(name).alias("type"), "id", "version"))
     return reduce(DataFrame.unionByName, contents)
+
+
+def built_up_area(spark: SparkSession, folder: str, release: str | None = None) -> DataFrame:
+    """Per area, its size and how much of it the buildings of a release (by default the current one) cover, in square metres."""
+    buildings = current_features(spark, folder, "building", release).select("geometry", F.lit(4326).alias("srid"))
+    return covered_ground(read_areas(spark, folder), buildings)
