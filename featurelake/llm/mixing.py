@@ -21,6 +21,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from featurelake.sources.stored import stored
 from featurelake.sources.tables import read_table
 
 WEIGHTS, SHARE, MOST_REPEATS = (5, 2, 1), 1.5, 2
@@ -86,9 +87,8 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, shards:
     (words, shard, place), one for each time that its block is drawn and the document taken.  By default, shards and
     blocks follow the number of words; blocks grow with its root, so that neither a source's blocks nor a block's documents outgrow a task.
     """
-    sized = docs.select(
-        "doc_id", "source", F.xxhash64("text").alias("text_hash"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
-    )
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    sized = stored(docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), size.alias("size")), "document-sizes")
     sizes = {r.source: r.size for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}  # one row per source
     targets = target_sizes(sizes, weights, share)
     words = sum(sizes.values())
