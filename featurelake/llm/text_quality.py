@@ -8,6 +8,7 @@ did not see give the isotonic map from score to probability.
 
 A null text counts as the empty text, which has statistics, and so a score, like any other.
 Labels other than 0 and 1 are left out; without labels every score is 0.5.
+Repeated rows are scored each, and labelled ones count as often as they occur.
 """
 
 from __future__ import annotations

@@ -10,7 +10,8 @@ each continuation with examples counts once: a rule for one section of a host sa
 rules for many say more.
 
 Everything runs as DataFrame operations.  A null URL, or one without ``://``, has an empty host and path,
-which no rule fits, and is allowed unless examples say otherwise.
+which no rule fits, and is allowed unless examples say otherwise.  Repeated rows are judged each, and each counts
+as an example.
 """
 
 from __future__ import annotations

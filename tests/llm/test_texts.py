@@ -75,6 +75,15 @@ def test_repeated_passages_equal_brute_force(spark, texts, together, monkeypatch
         assert r[1:] == (len(data), bytes(np.frombuffer(data, np.uint8)[keep])), r[0]
 
 
+def test_repeats_in_texts_longer_than_one_hashing_segment(spark):
+    made = random.Random(2)
+    long_one = "".join(made.choices("abcdefghijklmnop ", k=2 * repeated_passages.SEGMENT + 500))
+    border = long_one[repeated_passages.SEGMENT - 300 : repeated_passages.SEGMENT + 300]
+    docs = spark.createDataFrame(rows([long_one + border, "x" + border + "y" * 99, long_one[-700:] + "end"]), DOCS)
+    kept = {r.doc_id: bytes(r.kept).decode() for r in repeated_passages.remove_repeated(docs).collect()}
+    assert kept == {0: long_one, 1: "x" + "y" * 99, 2: "end"}
+
+
 def test_different_surroundings_of_one_line_are_no_copies(spark):
     # Made-up texts, found by search: the hashes of the two surroundings agree in their upper 32 bits.
     line = "cbaxkuwistwkbgubostlzhlvvgvvqgfb"
@@ -190,3 +199,4 @@ def test_empty_tables(spark):
     assert repeated_passages.remove_repeated(docs).count() == 0
     assert private_data.redact_private_data(docs).count() == 0
     assert mixing.mixed_documents(docs).count() == 0
+    assert sentencepiece_codec.encode_documents(docs, sentencepiece_codec.model_bytes()).count() == 0

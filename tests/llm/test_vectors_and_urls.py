@@ -53,6 +53,11 @@ def test_search_equals_brute_force(spark):
     assert vector_search.top_k(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_empty_vector_and_page_tables(spark):
+    assert vector_duplicates.link_vectors(spark.createDataFrame([], VECTORS)).count() == 0
+    assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r.component for r in connected_components(links).collect()} == {0}
