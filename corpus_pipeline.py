@@ -3,7 +3,7 @@
 ``STAGES`` lists the steps in order.  Each takes (spark, docs, folder) and returns the documents that
 the next one works on; the last returns the token ids.  ``run`` applies them to the folder's documents
 and writes the result of each stage to the session's shared folder before the next one starts, so a lost
-executor costs at most the stage at work.
+executor costs at most the stage at work.  A stage's result is removed once the next one is written.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from featurelake.llm.mixing import mixed_documents
 from featurelake.llm.private_data import redact_private_data
 from featurelake.llm.sentencepiece_codec import encode_documents, model_bytes
 from featurelake.llm.text_quality import fit_quality, quality_score
-from featurelake.sources.stored import stored
+from featurelake.sources.stored import Stored
 from featurelake.sources.tables import read_table
 
 LEAST_QUALITY = 0.5
@@ -59,7 +59,10 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the folder's documents."""
-    docs = read_table(spark, folder, "documents")
+    docs, before = read_table(spark, folder, "documents"), None
     for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, folder), f"pipeline-{name}")
+        written = Stored(stage(spark, docs, folder), f"pipeline-{name}")
+        if before:
+            before.drop()
+        docs, before = written.rows, written
     return STAGES[-1][1](spark, docs, folder)
