@@ -9,6 +9,7 @@ from __future__ import annotations
 from featurelake.plans import attribute_reports as A
 from featurelake.plans import catalog_reports as C
 from featurelake.plans import extracts as X
+from featurelake.plans import history as H
 from featurelake.plans import quality as Q
 from featurelake.plans import taxonomy_reports as T
 from featurelake.streaming import jobs as J
@@ -46,6 +47,7 @@ def oracle_queries() -> dict[str, str]:
         "segment_class_counts_in_window": X.SEGMENT_CLASS_COUNTS_IN_WINDOW_SQL,
         "split_by_value": X.SPLIT_BY_VALUE_SQL,
         "release_changes": Q.RELEASE_CHANGES_SQL,
+        "place_history": H.PLACE_HISTORY_SQL,
         "stream_split_by_class": J.STREAM_SPLIT_BY_CLASS_SQL,
         "stream_complete_releases": J.STREAM_COMPLETE_RELEASES_SQL,
     }

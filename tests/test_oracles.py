@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from featurelake.plans import attribute_reports, catalog_reports, extracts, quality, taxonomy_reports
+from featurelake.plans import attribute_reports, catalog_reports, extracts, history, quality, taxonomy_reports
 from featurelake.plans.oracles import oracle_queries
 from featurelake.streaming import jobs as streaming
 from tests.compare import assert_same
@@ -40,6 +40,7 @@ QUERIES = {
     "segment_class_counts_in_window": extracts.segment_class_counts_in_window,
     "split_by_value": extracts.split_by_value,
     "release_changes": quality.release_changes,
+    "place_history": history.place_history,
     "stream_split_by_class": streaming.stream_split_by_class,
     "stream_complete_releases": streaming.stream_complete_releases,
 }
