@@ -234,6 +234,52 @@ def corners(cx: np.ndarray, cy: np.ndarray, level: np.ndarray) -> tuple[np.ndarr
     return cx * width - GRID_SHIFT[0], cy * width - GRID_SHIFT[1], width
 
 
+def split_pieces(cx: np.ndarray, cy: np.ndarray, level: int, members: pa.Array, steps: int) -> Pieces:
+    """Cut pieces that border an area again, on the grid that is ``steps`` levels finer; each member gets cells of its own."""
+    own = CellMembers.unpack(members)
+    fine, wide = level + steps, 2**steps
+    row, n = own.row[own.of_edge], len(own.row)
+    left, bottom, _ = corners(cx[row], cy[row], np.full(len(row), level))
+    ax, ay, bx, by = own.edges
+    # On the way from the piece's corner up and then right to a finer cell's corner, every edge that is crossed changes the side.
+    corner = np.empty((n, wide, wide), bool)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        height = (by - ay) * (left - ax) / (bx - ax) + ay
+        for line in range(wide):
+            y = (cy[row] * wide + line) * 2.0**-fine - GRID_SHIFT[1]
+            reach = (bx - ax) * (y - ay) / (by - ay) + ax
+            up = ((ax > left) != (bx > left)) & ((height > bottom) != (height > y))
+            for column in range(wide):
+                x = (cx[row] * wide + column) * 2.0**-fine - GRID_SHIFT[0]
+                right = ((ay > y) != (by > y)) & ((reach > left) != (reach > x))
+                corner[:, line, column] = np.bincount(own.of_edge, up.astype(int) + right, n) % 2 == 1
+    corner = (corner != own.corner[:, None, None]).ravel()
+    edge, ex, ey = cells_of_edges(own.edges.T + np.tile(GRID_SHIFT, 2), 2.0**-fine)
+    column, line = ex - cx[row[edge]] * wide, ey - cy[row[edge]] * wide
+    here = (column >= 0) & (column < wide) & (line >= 0) & (line < wide)
+    edge, cell = edge[here], (own.of_edge[edge] * wide**2 + line * wide + column)[here]
+    counts = np.bincount(cell, minlength=len(corner))
+    kept = np.flatnonzero((counts > 0) | corner)
+    of, place = kept // wide**2, kept % wide**2
+    bordering = kept[counts[kept] > 0]
+    return Pieces(
+        own.row[of], np.full(len(kept), fine), cx[own.row[of]] * wide + place % wide, cy[own.row[of]] * wide + place // wide, counts[kept] == 0,
+        (counts[kept] > 0).astype(np.int64), corner[bordering], counts[bordering], own.edges.T[edge[np.argsort(cell, kind="stable")]],
+    )
+
+
+def cells_in_pieces(cx: pa.Array, cy: pa.Array, level: pa.Array, wider_cx: pa.Array, wider_cy: pa.Array, wider_level: pa.Array, inner: pa.Array, members: pa.Array) -> pa.Array:
+    """Whether each cell lies in the area of the piece in whose equal or wider cell it is: wholly, not at all, or NULL if an edge passes through."""
+    places = [tuple(c.to_numpy(zero_copy_only=False) for c in cell) for cell in ((cx, cy, level), (wider_cx, wider_cy, wider_level))]
+    (left, bottom, width), (wider_left, wider_bottom, _) = (corners(*p) for p in places)
+    own, whole = CellMembers.unpack(members), inner.to_numpy(zero_copy_only=False).astype(bool)
+    row = own.row[own.of_edge]
+    passed = np.zeros(len(left), bool)
+    passed[row[edges_meet_boxes(own.edges, left[row], bottom[row], width[row])]] = True
+    half = width / 2
+    return pa.array(whole | own.hold(left + half, bottom + half, wider_left, wider_bottom), mask=passed & ~whole)
+
+
 def points_meet_pieces(px: pa.Array, py: pa.Array, cx: pa.Array, cy: pa.Array, level: pa.Array, inner: pa.Array, members: pa.Array) -> pa.Array:
     """Whether each point lies inside or on the area of the piece whose cell holds it."""
     x, y, cx, cy, level = (c.to_numpy(zero_copy_only=False) for c in (px, py, cx, cy, level))

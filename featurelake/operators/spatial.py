@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from featurelake.functions import geometry as G
 from featurelake.functions.flat import flat_shapes
-from featurelake.functions.grid import COARSEST, FINEST, GRID_SHIFT, cut_areas, edges_meet_pieces, points_meet_pieces
+from featurelake.functions.grid import COARSEST, FINEST, GRID_SHIFT, Pieces, cut_areas, edges_meet_pieces, points_meet_pieces, split_pieces
 from featurelake.functions.wkb import decode_wkb, wkb_centroid, wkb_line_centroid, wkb_type
 from featurelake.operators.edges import line_edges
 from featurelake.sources.stored import stored
@@ -182,6 +182,16 @@ def area_extent(areas: DataFrame, geometry: str = "geometry", srid: str = "srid"
 # ---------------------------------------------------------------- area joins
 
 EDGE = "struct<ax: double, ay: double, bx: double, by: double>"
+PIECE = f"level int, cx bigint, cy bigint, inner boolean, members array<struct<corner: boolean, edges: array<{EDGE}>>>"
+
+
+def _piece_columns(found: Pieces) -> list[pa.Array]:
+    """level, cx, cy, inner and members of cut outlines."""
+    edges = pa.StructArray.from_arrays([pa.array(c) for c in found.edges.T], names=["ax", "ay", "bx", "by"])
+    edges = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(found.counts)), pa.int32()), edges)
+    members = pa.StructArray.from_arrays([pa.array(found.corner), edges], names=["corner", "edges"])
+    members = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(found.members)), pa.int32()), members)
+    return [pa.array(found.level, pa.int32()), pa.array(found.cx), pa.array(found.cy), pa.array(found.inner), members]
 
 
 def area_pieces(
@@ -207,19 +217,25 @@ def area_pieces(
             if equal_area:
                 shapes.y = np.degrees(np.sin(np.radians(shapes.y)))
             found = cut_areas(shapes, coarsest, finest)
-            edges = pa.StructArray.from_arrays([pa.array(c) for c in found.edges.T], names=["ax", "ay", "bx", "by"])
-            edges = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(found.counts)), pa.int32()), edges)
-            members = pa.StructArray.from_arrays([pa.array(found.corner), edges], names=["corner", "edges"])
-            members = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(found.members)), pa.int32()), members)
-            columns = [pa.array(found.level, pa.int32()), pa.array(found.cx), pa.array(found.cy), pa.array(found.inner), members]
+            columns = _piece_columns(found)
             names = [key, "level", "cx", "cy", "inner", "members"]
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(found.row)), *columns], names=names)
             empty = np.setdiff1d(np.flatnonzero(shapes.kind), found.row)
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(empty)), *[pa.nulls(len(empty), c.type) for c in columns]], names=names)
 
     known = areas.select(key, G.check_srid(F.col(srid)).cast("int").alias("srid"), geometry)
-    members = f"array<struct<corner: boolean, edges: array<{EDGE}>>>"
-    return known.mapInArrow(cut, f"`{key}` {kind}, level int, cx bigint, cy bigint, inner boolean, members {members}")
+    return known.mapInArrow(cut, f"`{key}` {kind}, {PIECE}")
+
+
+def finer_pieces(pieces: DataFrame, level: int, steps: int) -> DataFrame:
+    """Pieces of ``level``, none of them ``inner``, cut again ``steps`` levels finer: level, cx, cy, inner, members."""
+
+    def cut(batches):
+        for batch in batches:
+            found = split_pieces(*(batch.column(i).to_numpy() for i in (0, 1)), level, batch.column(2), steps)
+            yield pa.RecordBatch.from_arrays(_piece_columns(found), names=["level", "cx", "cy", "inner", "members"])
+
+    return pieces.select("cx", "cy", "members").mapInArrow(cut, PIECE)
 
 
 def _cell(c: Column, axis: str, level: Column) -> Column:

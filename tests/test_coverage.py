@@ -9,6 +9,7 @@ import struct
 import pytest
 
 from featurelake.functions.flat import parse_wkb
+from featurelake.operators import coverage
 from featurelake.operators.coverage import covered_ground
 from featurelake.plans import areas, catalog_reports
 
@@ -60,6 +61,21 @@ def test_slanting_polygons_and_holes(spark):
     assert around["built_m2"] == pytest.approx(around["area_m2"], rel=1e-6) == pytest.approx(size(inside), rel=1e-6)
 
 
+def test_crowded_ground_is_compared_in_small_groups(spark):
+    made = random.Random(5)
+    rectangle = lambda: (x := 10 + made.random() / 2000, y := 44 + made.random() / 2000, x + made.random() / 3000, y + made.random() / 3000)
+    built = [rectangle() for _ in range(150)]
+    table = lambda rows: spark.createDataFrame([(i, 4326, polygon(box(*r))) for i, r in enumerate(rows)], "area_id int, srid int, geometry binary")
+    cells = coverage._covered_cells(table(built).withColumnRenamed("area_id", "id")).collect()
+    assert max(len(r["all"] or []) for r in cells) <= 30 and any(r["full"] for r in cells)
+    xs, ys = (sorted({r[k] for r in built for k in axis}) for axis in ((0, 2), (1, 3)))
+    steps = [(a, b, c, d) for a, c in zip(xs, xs[1:], strict=False) for b, d in zip(ys, ys[1:], strict=False)]
+    flat = lambda a, b, c, d: R * math.radians(c - a) * R * (math.sin(math.radians(d)) - math.sin(math.radians(b)))
+    expected = sum(flat(*s) for s in steps if any(r[0] <= s[0] and r[1] <= s[1] and r[2] >= s[2] and r[3] >= s[3] for r in built))
+    got = covered_ground(table([(9.9, 43.9, 10.1, 44.1), (10, 44, 10.001, 44.001)]), table(built)).collect()
+    assert [r["built_m2"] for r in got] == pytest.approx([expected] * 2, rel=1e-6)
+
+
 def test_no_more_is_built_than_there_is(spark, odd):
     rows = areas.built_up_area(spark, odd).collect()
     assert len(rows) == len({r["area_id"] for r in rows}) == areas._pieces(spark, odd).select("area_id").distinct().count()
