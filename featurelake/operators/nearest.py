@@ -1,8 +1,9 @@
 """Nearest-neighbour join of points with lines.
 
 Lines are cut into edges, and the edges entered into a grid whose cells hold a few lines each.  A point first looks into its own
-cell and the ring of cells around it.  If its nearest edge there is closer than anything outside that ring can be, it is done.
-The others, far from all lines, search from above: the occupied cells of a coarse grid are split step by step, and of the smaller cells only
+cell, and then into those cells around it that can hold something closer.  If its nearest edge there is closer than anything outside
+that ring can be, it is done.  The others do the same on a coarser grid, which suits places with few lines.
+Those still left, far from all lines, search from above: the occupied cells of a coarse grid are split step by step, and of the smaller cells only
 those stay whose nearest corner is not farther than some other cell's farthest one.  So neither step compares a
 point with lines that are out of the question, however far its nearest one is.
 
@@ -12,6 +13,7 @@ Distances are planar metres around the point: degrees of longitude are scaled by
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,10 @@ METRES_PER_DEGREE = 6371008.8 * math.pi / 180
 TOLERANCE_M = 0.001
 # Each coarser grid has cells 2 ** STEP times as wide.
 STEP = 2
+# The second grid for sparse places has cells 2 ** SPARSER times as wide.
+SPARSER = 3
 POINT = ["x", "y", "narrowing"]
+ENDS = ["ax", "ay", "bx", "by"]
 
 
 def in_cells(edges: DataFrame, level: int) -> DataFrame:
@@ -79,6 +84,38 @@ def nearest_in_cells(visits: DataFrame, edges: DataFrame, size: float) -> DataFr
     return near.groupBy(*POINT).agg(F.min("distance").alias("distance"), F.min("line_id").alias("line_id"))
 
 
+def _around(size: float) -> Column:
+    """The cells (cx, cy) around the point, its own among them."""
+    own = [F.floor(F.col(c) / size) for c in "xy"]
+    return F.inline(F.array(*[F.struct((own[0] + i).alias("cx"), (own[1] + j).alias("cy")) for i in (-1, 0, 1) for j in (-1, 0, 1)]))
+
+
+def distances_around(places: DataFrame, edges: DataFrame, size: float) -> DataFrame:
+    """The distance of each point to the nearest edge in the cells around it, and whether none outside can be as near (``final``)."""
+    own = [F.floor(F.col(c) / size) for c in "xy"]
+    ends = edges.select(*ENDS, "cx", "cy")
+    here = places.select(*POINT, own[0].alias("cx"), own[1].alias("cy")).join(ends, ["cx", "cy"], "left")
+    first = Stored(here.groupBy("cx", "cy", *POINT).agg(F.min(edge_distance()).alias("distance")).select(*POINT, "distance"), "near")
+    # Only cells that may hold something closer are worth a visit.
+    visits = first.rows.select(*POINT, "distance", _around(size)).where((F.col("cx") != own[0]) | (F.col("cy") != own[1]))
+    visits = visits.where(F.col("distance").isNull() | (cell_distance(size, False) < F.col("distance"))).drop("distance")
+    others = visits.join(ends, ["cx", "cy"]).groupBy(*POINT).agg(F.min(edge_distance()).alias("distance"))
+    least = first.rows.union(others).groupBy(*POINT).agg(F.min("distance").alias("distance"))
+    # From the point to the nearest place outside the ring.
+    gaps = [F.least(F.col(c) - (o - 1) * size, (o + 2) * size - F.col(c)) for c, o in zip("xy", own, strict=True)]
+    reach = F.least(gaps[0] * F.col("narrowing"), gaps[1]) * METRES_PER_DEGREE
+    found = Stored(least.withColumn("final", F.coalesce(F.col("distance") + 2 * TOLERANCE_M <= reach, F.lit(False))), "near")
+    first.drop()
+    return found.rows
+
+
+def lines_at_distance(places: DataFrame, edges: DataFrame, size: float) -> DataFrame:
+    """Points with their least distance, and the smallest line_id of the edges that are so near, all in the cells around."""
+    visits = places.select(*POINT, "distance", _around(size)).where(cell_distance(size, False) <= F.col("distance") + 2 * TOLERANCE_M)
+    near = visits.join(edges, ["cx", "cy"]).where(edge_distance() <= F.col("distance") + TOLERANCE_M)
+    return near.groupBy(*POINT).agg(F.min("distance").alias("distance"), F.min("line_id").alias("line_id"))
+
+
 def cells_from_above(points: DataFrame, edges: DataFrame, level: int) -> DataFrame:
     """The occupied cells of ``level`` that may hold the nearest line of each point, whose ``distance`` is a bound or null."""
     top = level
@@ -117,19 +154,17 @@ def nearest_lines(points: DataFrame, lines: DataFrame, key: str = "id", geometry
     located = Stored(points.select(key, spot.alias("at")).select(key, "at.x", "at.y").withColumn("narrowing", F.abs(F.cos(F.radians("y")))), "points")
     whole = Stored(line_edges(lines, key, geometry), "edges")
     level = grid_level(whole.rows)
-    size = 2.0**-level
-    edges = Stored(in_cells(whole.rows, level), "edge-cells")
-    whole.drop()
     # Points at one place are searched for once.
-    places = located.rows.where((F.abs("x") < float("inf")) & (F.abs("y") < float("inf"))).select(*POINT).distinct()
-    own = [F.floor(F.col(c) / size) for c in "xy"]
-    around = [F.explode(F.sequence(c - 1, c + 1)) for c in own]
-    ring = places.withColumn("cx", around[0]).withColumn("cy", around[1])
-    # From the point to the nearest place outside the ring.
-    gaps = [F.least(F.col(c) - (o - 1) * size, (o + 2) * size - F.col(c)) for c, o in zip("xy", own, strict=True)]
-    reach = F.least(gaps[0] * F.col("narrowing"), gaps[1]) * METRES_PER_DEGREE
-    near = Stored(places.join(nearest_in_cells(ring, edges.rows, size), POINT, "left").withColumn("final", F.coalesce(F.col("distance") + 2 * TOLERANCE_M <= reach, F.lit(False))), "near")
-    far = nearest_in_cells(cells_from_above(near.rows.where("NOT final"), edges.rows, level), edges.rows, size)
-    found = near.rows.where("final").select(*POINT, "distance", "line_id").unionByName(far)
+    left = located.rows.where((F.abs("x") < float("inf")) & (F.abs("y") < float("inf"))).select(*POINT).distinct()
+    found = []
+    for level in (level, level - SPARSER):
+        edges, size = stored(in_cells(whole.rows, level), "edge-cells"), 2.0**-level
+        near = distances_around(left, edges, size)
+        found.append(lines_at_distance(near.where("final"), edges, size))
+        left = near.where("NOT final")
+    whole.drop()
+    if not left.isEmpty():
+        found.append(nearest_in_cells(cells_from_above(left, edges, level), edges, size))
+    found = reduce(DataFrame.unionByName, found)
     distance = F.when(F.col("distance") < TOLERANCE_M, 0.0).otherwise(F.col("distance"))
     return located.rows.join(found, POINT, "left").select(key, "line_id", distance.alias("distance_m"))

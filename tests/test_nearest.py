@@ -73,3 +73,15 @@ def test_ties_long_lines_and_lone_vertices(spark):
     got = {r["id"]: (r["line_id"], r["distance_m"]) for r in nearest.nearest_lines(table(points), table(lines)).collect()}
     assert got == {i: nearest_of(w, usable) for i, w in points}
     assert {tuple(r)[1:] for r in nearest.nearest_lines(table(points), table(lines[-1:]).limit(0)).collect()} == {(None, None)}
+
+
+def test_places_among_few_lines_need_no_search_from_above(spark, monkeypatch):
+    made = random.Random(4)
+    line = lambda x, y: struct.pack("<BII4d", 1, 2, 2, x, y, x + 0.01, y + 0.02)
+    lines = [(f"town{i}", line(made.uniform(2, 2.4), made.uniform(2, 2.4))) for i in range(300)]
+    lines += [(f"land{i}-{j}", line(1 + i / 5, 1 + j / 5)) for i in range(11) for j in range(11)]
+    points = [(str(i), struct.pack("<BIdd", 1, 1, made.uniform(1, 3), made.uniform(1, 3))) for i in range(60)]
+    table = lambda rows: spark.createDataFrame(rows, "id string, geometry binary")
+    monkeypatch.setattr(nearest, "cells_from_above", lambda *_: pytest.fail("searched from above"))
+    got = {r["id"]: (r["line_id"], r["distance_m"]) for r in nearest.nearest_lines(table(points), table(lines)).collect()}
+    assert got == {i: nearest_of(w, [(n, members(g)) for n, g in lines]) for i, w in points}
