@@ -22,6 +22,12 @@ def _great_circle(ax: Column, ay: Column, bx: Column, by: Column) -> Column:
     return 2 * EARTH_RADIUS_M * F.asin(F.least(F.lit(1.0), F.sqrt(half)))
 
 
+def _letter_pairs(name: str) -> Column:
+    """The pairs of successive letters in a column, ends included, as 64 bits; an edit changes at most four of them."""
+    framed = f"concat(' ', {name}, ' ')"
+    return F.expr(f"aggregate(sequence(1, length({name}) + 1), 0L, (bits, i) -> bits | shiftleft(1L, pmod(hash(substring({framed}, i, 2)), 64)))")
+
+
 def match_by_name(records: DataFrame, places: DataFrame, metres: float = 50, tolerance: float = 1 / 3) -> DataFrame:
     """``records`` with the place_id of the place that each means, and the number of ``edits`` between their names.
 
@@ -29,17 +35,33 @@ def match_by_name(records: DataFrame, places: DataFrame, metres: float = 50, tol
     most ``tolerance`` times the record's length in edits, ignoring case and white space at the ends.  The fewest
     edits win, then the shortest distance, then the smallest id; without a match both columns are NULL.  Records are searched for by name and
     position, equal ones once.  Each looks into the up to eight cells, twice as wide as the search, that its surroundings touch.
+
+    Where places lie densely, nearly all pairs are too far apart or have quite different names.  Straight distances and shared
+    pairs of letters tell so at little cost, so that few pairs need their exact distance and edits.
     """
     width = 2 * metres
     plain = F.lower(strip(F.col("name")))
-    wanted = records.select("name", "x", "y").distinct().withColumn("plain", plain)
-    for i, c in enumerate(_axes(F.col("x"), F.col("y"))):
-        wanted = wanted.withColumn(f"c{i}", F.explode(F.sequence(F.floor((c - metres) / width), F.floor((c + metres) / width))))
-    cells = [F.floor(c / width).alias(f"c{i}") for i, c in enumerate(_axes(F.col("x"), F.col("y")))]
-    there = places.select("id", plain.alias("other"), F.col("x").alias("px"), F.col("y").alias("py"), *cells).distinct()
-    near = wanted.join(there, ["c0", "c1", "c2"]).withColumn("far", _great_circle(F.col("x"), F.col("y"), F.col("px"), F.col("py"))).where(F.col("far") <= metres)
-    # A name can differ by no fewer edits than its length does, which spares most comparisons.
-    most = F.length("plain") * tolerance + 1e-9
-    alike = near.where(F.abs(F.length("plain") - F.length("other")) <= most).withColumn("edits", F.levenshtein("plain", "other")).where(F.col("edits") <= most)
-    best = alike.groupBy("name", "x", "y").agg(F.min(F.struct("edits", "far", "id")).alias("best"))
-    return records.join(best, ["name", "x", "y"], "left").select(*records.columns, F.col("best.id").alias("place_id"), F.col("best.edits").alias("edits"))
+    wanted = records.select(plain.alias("plain"), "x", "y").distinct()
+    # A name can differ by no fewer edits than its length does.
+    wanted = wanted.withColumn("most", F.floor(F.length("plain") * tolerance + 1e-9).cast("int")).withColumn("pairs", _letter_pairs("plain"))
+    there = places.select("id", plain.alias("other"), F.col("x").alias("px"), F.col("y").alias("py")).distinct().withColumn("other_pairs", _letter_pairs("other"))
+    for i, (c, d) in enumerate(zip(_axes(F.col("x"), F.col("y")), _axes(F.col("px"), F.col("py")), strict=True)):
+        wanted = wanted.withColumn(f"a{i}", c.cast("float")).withColumn(f"c{i}", F.explode(F.sequence(F.floor((c - metres) / width), F.floor((c + metres) / width))))
+        there = there.withColumn(f"b{i}", d.cast("float")).withColumn(f"d{i}", F.floor(d / width))
+    # Positions as floats are off by less than half a metre on each axis.
+    apart = [F.col(f"a{i}") - F.col(f"b{i}") for i in range(3)]
+    far, edits = _great_circle(F.col("x"), F.col("y"), F.col("px"), F.col("py")), F.expr("levenshtein(plain, other, most)")
+    alike = wanted.join(
+        there,
+        [F.col(f"c{i}") == F.col(f"d{i}") for i in range(3)]
+        + [
+            apart[0] * apart[0] + apart[1] * apart[1] + apart[2] * apart[2] <= (metres + 2) ** 2,
+            # Without the coalesce, Spark works the bits out once more to leave out NULLs.
+            F.coalesce(F.bit_count(F.col("pairs").bitwiseXOR(F.col("other_pairs"))), F.lit(0)) <= 4 * F.col("most"),
+            far <= metres,
+            edits >= 0,
+        ],
+    )
+    best = alike.groupBy("plain", "x", "y").agg(F.min(F.struct(edits.alias("edits"), far.alias("far"), "id")).alias("best"))
+    found = records.withColumn("plain", plain).join(best, ["plain", "x", "y"], "left")
+    return found.select(*records.columns, F.col("best.id").alias("place_id"), F.col("best.edits").alias("edits"))

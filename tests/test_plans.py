@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from featurelake.operators.matching import match_by_name
 from featurelake.plans import access_reports, areas, extracts, taxonomy_reports
 
 
@@ -42,3 +43,10 @@ def test_geometry_is_decoded_once_per_side(spark, sf001):
     assert plan.count("ArrowEvalPython") <= 3  # the places, and the cached areas in the index and as outlines
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_matching_tries_cheap_tests_first(spark):
+    places = spark.createDataFrame([("a", "Bar", 9.0, 44.0)], "id string, name string, x double, y double")
+    plan = physical(match_by_name(places.select("name", "x", "y"), places))
+    join = next(line for line in plan.splitlines() if "Join" in line and "levenshtein" in line)
+    assert join.index("bit_count") < join.index("ASIN") < join.index("levenshtein")
