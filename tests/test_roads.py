@@ -7,9 +7,10 @@ import math
 import random
 import struct
 
+import pandas as pd
 import pytest
 
-from featurelake.operators.driving import drive_distances
+from featurelake.operators.driving import _drives_in_tile, drive_distances
 from featurelake.operators.roads import road_edges
 from featurelake.plans import roads
 from featurelake.plans.common import current_release
@@ -115,6 +116,15 @@ def test_drives_across_tiles_equal_one_search(spark, per_tile):
     assert {r["end"] for r in got} <= {"s0", "s2", None} and all((r["end"] is None) == (r["distance_m"] is None) for r in got)
 
 
+def test_rounds_pass_on_only_what_got_closer_on_the_border():
+    links = pd.DataFrame([(3, f"j{i + 1}", f"j{i}", 1.0) for i in range(9)], columns=["tile", "start", "stop", "length"])
+    known = pd.DataFrame(
+        [("j0", 0.0, "shop", False), ("j4", 9.0, "far", True), ("j6", None, None, True), ("j8", 2.0, "near", True)], columns=["junction", "distance", "end", "border"]
+    )
+    assert _drives_in_tile(links, known, True).values.tolist() == [[3, "j4", 4.0, "shop"], [3, "j6", 6.0, "shop"]]
+    assert dict(_drives_in_tile(links, known, False)[["junction", "distance"]].values) == {**{f"j{i}": i for i in range(8)}, "j8": 2, "j9": 3}
+
+
 def test_shops_by_road_equal_one_search(spark, odd):
     edges = [(r["segment_id"], r["from_connector"], r["to_connector"], r["length_m"], r["forward_denied"], r["backward_denied"]) for r in roads.road_graph(spark, odd).collect()]
     release = current_release(spark, odd)
