op1_vector_duplicates: compare only the pairs that have to meet in a tile

Symptom: Linking near-duplicate vectors spends most of its CPU time in Python, comparing vectors.
Evidence: The stage that compares tiles took 21 of about 40 task seconds over 51,282 vectors. Each tile compared all its rows both ways, then threw away pairs of two guests and, in tiles of two parts, pairs within a part.
Fix: A tile now works out only the pairs it keeps, each once, and looks for connected rows only among those that have a link.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 465 -> 341 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 8115 -> 2842 s, shuffle 38.69 -> 38.69 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 78 -> 89 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 0.6 GB of input CPU 405 -> 341 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -14,6 +14,8 @@ A repeated vec_id counts as one vector: the row with the least label and compone
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,7 @@ from featurelake.sources.stored import stored
 from featurelake.sources.tables import read_table
 
 COSINE = 0.93
-TILE, AXES_AT_ONCE = 1024, 16
+TILE, AXES_AT_ONCE, ROWS_AT_ONCE = 1024, 16, 256
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -41,15 +43,32 @@ def principal_axes(vectors: np.ndarray) -> np.ndarray:
     return np.linalg.eigh(vectors.T @ vectors)[1][:, ::-1].copy()
 
 
-def linked_pairs(vectors: np.ndarray, axes: np.ndarray, threshold: float) -> np.ndarray:
-    """Which rows have a cosine of at least ``threshold``, as a matrix without its diagonal."""
+def blocks_to_compare(home: np.ndarray, part: np.ndarray, whole: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of a tile, and those to compare them with, so that each pair that has to meet here does so in one block.
+
+    Two guests are compared where one of them is at home.  A tile of two parts leaves pairs within a part to the ``whole`` tile of that part.
+    """
+    if whole:
+        order, last = np.argsort(~home, kind="stable"), np.count_nonzero(home)
+        for start in range(0, last, ROWS_AT_ONCE):
+            yield order[start : min(start + ROWS_AT_ONCE, last)], order[start:]
+        return
+    one = part == part[0]
+    for some, others in ((one & home, ~one), (one & ~home, ~one & home)):
+        rows, columns = np.flatnonzero(some), np.flatnonzero(others)
+        if len(columns):
+            for start in range(0, len(rows), ROWS_AT_ONCE):
+                yield rows[start : start + ROWS_AT_ONCE], columns
+
+
+def linked_pairs(vectors: np.ndarray, blocks: Iterable[tuple[np.ndarray, np.ndarray]], axes: np.ndarray, threshold: float) -> np.ndarray:
+    """Which pairs of ``blocks`` have a cosine of at least ``threshold``, as a symmetric matrix without its diagonal."""
     rotated = unit(vectors) @ axes if len(axes) == vectors.shape[1] else unit(vectors)
     n, width = rotated.shape
     left = np.sqrt(np.maximum((rotated[:, ::-1] ** 2).cumsum(1)[:, ::-1], 0))  # norm of the axes from each one on
     linked = np.zeros((n, n), bool)
-    for start in range(0, n, 256):
-        rows, columns = np.arange(start, min(start + 256, n)), np.arange(n)
-        product = np.zeros((len(rows), n))
+    for rows, columns in blocks:
+        product = np.zeros((len(rows), len(columns)))
         for axis in range(0, width, AXES_AT_ONCE):
             some = slice(axis, axis + AXES_AT_ONCE)
             product += rotated[rows, some] @ rotated[columns, some].T
@@ -67,6 +86,7 @@ def linked_pairs(vectors: np.ndarray, axes: np.ndarray, threshold: float) -> np.
                 x, y = vectors[rows[i]], vectors[columns[j]]
                 found[i, j] = x @ y / (np.linalg.norm(x) * np.linalg.norm(y)) >= threshold
             linked[np.ix_(rows, columns)] = found
+            linked[np.ix_(columns, rows)] = found.T
     np.fill_diagonal(linked, False)
     return linked
 
@@ -108,13 +128,11 @@ def link_vectors(vectors: DataFrame, threshold: float = COSINE) -> DataFrame:
             home, part = rows.column("home").to_numpy(), rows.column("part").to_numpy()
             if rows.num_rows < 2 or not home.any():
                 continue
-            linked = linked_pairs(matrix(rows.column("embedding")), axes, threshold)
-            linked &= home[:, None] | home[None, :]
-            if rows.column("low")[0] != rows.column("high")[0]:
-                linked &= part[:, None] != part[None, :]
-            found, ids = np.flatnonzero(linked.any(1)), rows.column("vec_id").to_numpy()
-            links = linked[found] @ rows.column("copies").to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(links), pa.array(ids[roots(linked)[found]])], names=["vec_id", "links", "root"])
+            blocks = blocks_to_compare(home, part, rows.column("low")[0] == rows.column("high")[0])
+            linked = linked_pairs(matrix(rows.column("embedding")), blocks, axes, threshold)
+            found = np.flatnonzero(linked.any(1))
+            linked, ids, copies = linked[np.ix_(found, found)], *(rows.column(c).to_numpy()[found] for c in ("vec_id", "copies"))
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(linked @ copies), pa.array(ids[roots(linked)])], names=["vec_id", "links", "root"])
 
     links = stored(tiles.mapInArrow(run, "vec_id long, links long, root long"), "vector-links")
     components = connected_components(links.select(F.col("vec_id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("id", "vec_id")

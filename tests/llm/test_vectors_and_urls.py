@@ -35,6 +35,35 @@ def test_linked_vectors_equal_brute_force(spark):
     assert got == {i: (linked[i].sum(), first[i]) for i in range(len(good)) if linked[i].any()}
 
 
+def test_tiles_compare_each_pair_once_and_no_two_guests():
+    random = np.random.default_rng(3)
+    home, part = random.random(900) < 0.6, random.integers(0, 2, 900)
+    for whole in (True, False):
+        met = np.zeros((900, 900), int)
+        for rows, columns in vector_duplicates.blocks_to_compare(home, part, whole):
+            met[np.ix_(rows, columns)] += 1
+            both = np.intersect1d(rows, columns)
+            met[np.ix_(both, both)] = np.triu(np.ones((len(both), len(both)), int))
+        wanted = (home[:, None] | home[None, :]) & (whole | (part[:, None] != part[None, :]))
+        np.fill_diagonal(met, 0)
+        np.fill_diagonal(wanted, False)
+        assert (met + met.T == wanted).all()
+
+
+def test_vectors_in_many_tiles_and_of_any_length(spark, monkeypatch):
+    monkeypatch.setattr(vector_duplicates, "TILE", 16)
+    good, rows = made_vectors()
+    rows = [(i, 0, v, c) for i, _, v, c in rows[:300]]
+    rows += [(3000, 0, [2.0], 1), (3001, 0, [5.0], 1), (3002, 0, [-1.0], 1), (3003, 0, [1.0, 0.0], 1), (3004, 0, [1.0, 0.1], 1), (3005, 0, [], 1)]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_duplicates.link_vectors(spark.createDataFrame(rows, VECTORS)).collect()}
+    unit = good / np.linalg.norm(good, axis=1)[:, None]
+    linked = unit @ unit.T >= 0.93
+    np.fill_diagonal(linked, False)
+    first = roots(linked)
+    expected = {i: (linked[i].sum(), first[i]) for i in range(len(good)) if linked[i].any()}
+    assert got == expected | {3000: (1, 3000), 3001: (1, 3000), 3003: (1, 3003), 3004: (1, 3003)}
+
+
 def test_search_equals_brute_force(spark):
     good, rows = made_vectors()
     short = [(3000 + 50 * i, 0, [float(i), 1.0], 1) for i in range(3)]
