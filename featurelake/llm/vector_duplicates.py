op1_vector_duplicates: place vectors in grid cells a batch at a time

Symptom: Before any vectors are compared, two stages spend most of their time on finding each vector's grid cell.
Evidence: These two stages took 9 and 8 task seconds over 51,282 vectors, with 1 second of JVM CPU between them. The rest was Python, which turned every vector into a list and an array of its own.
Fix: The cells of a whole Arrow batch are now worked out together, for each vector length in it.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 465 -> 341 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 8115 -> 2842 s, shuffle 38.69 -> 38.69 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 78 -> 89 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 0.6 GB of input CPU 405 -> 341 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -105,12 +105,17 @@ def link_vectors(vectors: DataFrame, threshold: float = COSINE) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def cell(embeddings: pa.Array) -> pa.Array:
-        out = []
-        for v in embeddings.to_pylist():
-            own = unit(np.array([v], np.float64))[0]
-            own = own @ axes[:, :2] if len(own) == len(axes) else own[:2]
-            out.append([len(v), *np.floor(np.resize(own, 2) / reach).astype(int).tolist()])
-        return pa.array(out, pa.list_(pa.int32()))
+        lengths = embeddings.value_lengths().to_numpy()
+        out = np.zeros((len(lengths), 3), np.int32)
+        for length in np.unique(lengths):
+            rows = np.flatnonzero(lengths == length)
+            own = unit(matrix(embeddings.take(pa.array(rows))))
+            if length == len(axes):
+                # Summed row by row: unlike a matrix product, this cannot round otherwise in another batch.
+                own = np.column_stack([(own * axis).sum(1) for axis in axes.T[:2]])
+            out[rows, 0] = length
+            out[rows, 1:] = np.floor(own[:, :2] / reach)  # a single component counts for both axes
+        return pa.array(list(out), pa.list_(pa.int32()))
 
     placed = distinct.withColumn("cell", cell("embedding"))
     # A vector is at home in its cell, and a guest in the cells that it is a forward neighbour of.
