match_own_places: look only into cells that can hold a match

Symptom: Matching a place list by name and position shuffles several times what it reads.
Evidence: Over 0.05 GB, 183 of 341 MB shuffled were 443,678 records, each sent to all eight cells around it. Cells are cubes, and most of the eight lay above or below the ground or out of reach.
Fix: Cells are three times as wide as the search instead of twice, and a record is sent only to those that come near it and meet the earth's surface.
Effect: at 1 GB of input CPU 832 -> 950 s, shuffle 3.83 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 241 -> 210 MB; at 6 GB of input CPU 8715 -> 8861 s, shuffle 23.38 -> 16.24 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 4.41 GB, longest task 62 -> 85 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 856 -> 876 s, shuffle 3.83 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 241 -> 210 MB.

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurelake.functions.text import strip
 
 EARTH_RADIUS_M = 6371008.8
+# Cells are so many times as wide as the search.
+CELL = 3
 
 
 def _axes(x: Column, y: Column) -> list[Column]:
@@ -22,6 +28,26 @@ def _great_circle(ax: Column, ay: Column, bx: Column, by: Column) -> Column:
     return 2 * EARTH_RADIUS_M * F.asin(F.least(F.lit(1.0), F.sqrt(half)))
 
 
+def _squares(sides: Iterable[Column]) -> Column:
+    return reduce(add, [side * side for side in sides])
+
+
+def cells_around(records: DataFrame, metres: float) -> DataFrame:
+    """``records`` with their position a0, a1, a2 as floats, and a row for each cell c0, c1, c2 that may hold a place within ``metres``.
+
+    Cells are cubes.  Most of those around a record lie above or below the ground, or only touch a corner of the search.
+    """
+    width = CELL * metres
+    for i, c in enumerate(_axes(F.col("x"), F.col("y"))):
+        records = records.withColumn(f"a{i}", c.cast("float")).withColumn(f"c{i}", F.explode(F.sequence(F.floor((c - metres) / width), F.floor((c + metres) / width))))
+    lows, at = [F.col(f"c{i}") * width for i in range(3)], [F.col(f"a{i}") for i in range(3)]
+    apart = _squares(F.greatest(low - a, a - low - width, F.lit(0.0)) for low, a in zip(lows, at, strict=True))
+    lowest = _squares(F.greatest(low, -low - width, F.lit(0.0)) for low in lows)
+    highest = _squares(F.greatest(-low, low + width) for low in lows)
+    # A metre more than enough, for rounding.
+    return records.where((apart <= (metres + 1) ** 2) & (lowest <= (EARTH_RADIUS_M + 1) ** 2) & (highest >= (EARTH_RADIUS_M - 1) ** 2))
+
+
 def _letter_pairs(name: str) -> Column:
     """The pairs of successive letters in a column, ends included, as 64 bits; an edit changes at most four of them."""
     framed = f"concat(' ', {name}, ' ')"
@@ -34,24 +60,22 @@ def match_by_name(records: DataFrame, places: DataFrame, metres: float = 50, tol
     Both tables have name, x and y in degrees; places have an id.  Places within ``metres`` are considered whose name takes at
     most ``tolerance`` times the record's length in edits, ignoring case and white space at the ends.  The fewest
     edits win, then the shortest distance, then the smallest id; without a match both columns are NULL.  Records are searched for by name and
-    position, equal ones once.  Each looks into the up to eight cells, twice as wide as the search, that its surroundings touch.
+    position, equal ones once.  Each looks into the cells that hold ground near it, about four on average.
 
     Where places lie densely, nearly all pairs are too far apart or have quite different names.  Straight distances and shared
     pairs of letters tell so at little cost, so that few pairs need their exact distance and edits.
     """
-    width = 2 * metres
     plain = F.lower(strip(F.col("name")))
     wanted = records.select(plain.alias("plain"), "x", "y").distinct()
     # A name can differ by no fewer edits than its length does.
     wanted = wanted.withColumn("most", F.floor(F.length("plain") * tolerance + 1e-9).cast("int")).withColumn("pairs", _letter_pairs("plain"))
     there = places.select("id", plain.alias("other"), F.col("x").alias("px"), F.col("y").alias("py")).distinct().withColumn("other_pairs", _letter_pairs("other"))
-    for i, (c, d) in enumerate(zip(_axes(F.col("x"), F.col("y")), _axes(F.col("px"), F.col("py")), strict=True)):
-        wanted = wanted.withColumn(f"a{i}", c.cast("float")).withColumn(f"c{i}", F.explode(F.sequence(F.floor((c - metres) / width), F.floor((c + metres) / width))))
-        there = there.withColumn(f"b{i}", d.cast("float")).withColumn(f"d{i}", F.floor(d / width))
+    for i, d in enumerate(_axes(F.col("px"), F.col("py"))):
+        there = there.withColumn(f"b{i}", d.cast("float")).withColumn(f"d{i}", F.floor(d / (CELL * metres)))
     # Positions as floats are off by less than half a metre on each axis.
     apart = [F.col(f"a{i}") - F.col(f"b{i}") for i in range(3)]
     far, edits = _great_circle(F.col("x"), F.col("y"), F.col("px"), F.col("py")), F.expr("levenshtein(plain, other, most)")
-    alike = wanted.join(
+    alike = cells_around(wanted, metres).join(
         there,
         [F.col(f"c{i}") == F.col(f"d{i}") for i in range(3)]
         + [

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from featurelake.operators import history as H
-from featurelake.operators.matching import match_by_name
+from featurelake.operators.matching import cells_around, match_by_name
 from featurelake.plans import areas, catalog_reports, extracts, history
 from featurelake.sources.sinks import read_stored_window, write_features
 from featurelake.sources.tables import read_features
@@ -99,6 +99,25 @@ def test_matches_equal_brute_force(spark):
     assert sum(p is not None for p, _ in expected.values()) > 20
 
 
+def test_records_look_into_few_cells_and_miss_no_place(spark):
+    made = random.Random(6)
+    records, places = [], []
+    for i in range(2000):
+        x, y = made.uniform(-180, 180), made.choice([math.degrees(math.asin(made.uniform(-1, 1))), 0.0, 90.0, -89.9999])
+        # A place about as far off as a match can be, in any direction.
+        way, off = made.uniform(0, 2 * math.pi), math.degrees(49.99 / 6371008.8)
+        north = min(90.0, max(-90.0, y + off * math.sin(way)))
+        east = x + off * math.cos(way) / max(math.cos(math.radians(y)), 1e-9) if abs(y) < 89 else x
+        records.append((i, f"name {i}", x, y))
+        places.append((str(i), f"name {i}", east, north))
+    records = spark.createDataFrame(records, "record int, name string, x double, y double")
+    got = match_by_name(records, spark.createDataFrame(places, "id string, name string, x double, y double"))
+    assert all(r["place_id"] == str(r["record"]) for r in got.collect())
+    assert cells_around(records, 50).count() < 5 * 2000
+    odd = spark.createDataFrame([(0, "a", float("nan"), 1.0), (1, "a", None, 1.0)], records.schema)
+    assert [r["place_id"] for r in match_by_name(odd, odd.withColumn("id", odd.name)).collect()] == [None, None]
+
+
 def test_stored_windows_open_only_files_that_overlap(spark, sf001, tmp_path):
     places = read_features(spark, sf001, "place").where("bbox IS NOT NULL")
     window = (10.2, 44.7, 10.45, 44.95)
