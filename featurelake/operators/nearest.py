@@ -91,22 +91,23 @@ def _around(size: float) -> Column:
 
 
 def distances_around(places: DataFrame, edges: DataFrame, size: float) -> DataFrame:
-    """The distance of each point to the nearest edge in the cells around it, and whether none outside can be as near (``final``)."""
+    """The distance of each point to the nearest edge in the cells around it, and whether none outside can be as near (``final``).
+
+    Both looks into the cells are one query, in which Spark reads and shuffles the edges, and the distances of the first look, only once.
+    """
     own = [F.floor(F.col(c) / size) for c in "xy"]
     ends = edges.select(*ENDS, "cx", "cy")
     here = places.select(*POINT, own[0].alias("cx"), own[1].alias("cy")).join(ends, ["cx", "cy"], "left")
-    first = Stored(here.groupBy("cx", "cy", *POINT).agg(F.min(edge_distance()).alias("distance")).select(*POINT, "distance"), "near")
+    first = here.groupBy(*POINT).agg(F.min(edge_distance()).alias("distance"))
     # Only cells that may hold something closer are worth a visit.
-    visits = first.rows.select(*POINT, "distance", _around(size)).where((F.col("cx") != own[0]) | (F.col("cy") != own[1]))
+    visits = first.select(*POINT, "distance", _around(size)).where((F.col("cx") != own[0]) | (F.col("cy") != own[1]))
     visits = visits.where(F.col("distance").isNull() | (cell_distance(size, False) < F.col("distance"))).drop("distance")
     others = visits.join(ends, ["cx", "cy"]).groupBy(*POINT).agg(F.min(edge_distance()).alias("distance"))
-    least = first.rows.union(others).groupBy(*POINT).agg(F.min("distance").alias("distance"))
+    least = first.union(others).groupBy(*POINT).agg(F.min("distance").alias("distance"))
     # From the point to the nearest place outside the ring.
     gaps = [F.least(F.col(c) - (o - 1) * size, (o + 2) * size - F.col(c)) for c, o in zip("xy", own, strict=True)]
     reach = F.least(gaps[0] * F.col("narrowing"), gaps[1]) * METRES_PER_DEGREE
-    found = Stored(least.withColumn("final", F.coalesce(F.col("distance") + 2 * TOLERANCE_M <= reach, F.lit(False))), "near")
-    first.drop()
-    return found.rows
+    return stored(least.withColumn("final", F.coalesce(F.col("distance") + 2 * TOLERANCE_M <= reach, F.lit(False))), "near")
 
 
 def lines_at_distance(places: DataFrame, edges: DataFrame, size: float) -> DataFrame:

@@ -85,3 +85,19 @@ def test_places_among_few_lines_need_no_search_from_above(spark, monkeypatch):
     monkeypatch.setattr(nearest, "cells_from_above", lambda *_: pytest.fail("searched from above"))
     got = {r["id"]: (r["line_id"], r["distance_m"]) for r in nearest.nearest_lines(table(points), table(lines)).collect()}
     assert got == {i: nearest_of(w, [(n, members(g)) for n, g in lines]) for i, w in points}
+
+
+def test_both_looks_into_the_cells_share_their_shuffles(spark, monkeypatch):
+    made = random.Random(3)
+    spot = lambda: made.uniform(0, 4)
+    edges = [(x, y, x + 0.3, y + 0.1, int(x), int(y)) for x, y in ((spot(), spot()) for _ in range(200))]
+    points = [(spot(), spot(), 1.0) for _ in range(100)] + [(50.0, 50.0, 1.0)]
+    monkeypatch.setattr(nearest, "stored", lambda df, job: df)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = nearest.distances_around(spark.createDataFrame(points, "x double, y double, narrowing double"), spark.createDataFrame(edges, "ax double, ay double, bx double, by double, cx long, cy long"), 1.0)
+        assert len(found.collect()) == len(points)
+        plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("ReusedExchange") >= 2  # the edges, and the distances within each point's own cell
